@@ -20,7 +20,7 @@ LABEL_SEPARATOR = " && "
 def dedup_keep_first(df: DataFrame, keys=("source_identifier",), order: str = ORDER_COLUMN,
                      columns=None) -> DataFrame:
     """The whole first row (lowest ``order``) of each key, nulls included."""
-    columns = [c for c in (columns or df.columns) if c != order]
+    columns = list(columns) if columns else [c for c in df.columns if c != order]
     first = F.min_by(F.struct(*columns), F.col(order)).alias("_first")
     return df.groupBy(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]).agg(first) \
         .select("_first.*")

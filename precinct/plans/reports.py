@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from precinct.functions.dates import date_from_text
 from precinct.functions.text import nullify, parse_double, strip
 from precinct.operators import proximity, reports
+from precinct.plans import sqltext
 from precinct.session import use_utc
 from precinct.sources.tables import read_table
 
@@ -151,3 +152,152 @@ def nearest_site_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_table(spark, data_dir, "york_occurrences").select(
         "row_id", parse_double(nullify("x")).alias("x"), parse_double(nullify("y")).alias("y"))
     return proximity.nearest_site(raw, read_table(spark, data_dir, "sites"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names).
+# ---------------------------------------------------------------------------
+
+PREPARE_OCCURRENCES_SQL = f"""WITH {sqltext.york_prepared(NEAR_SITE_RADIUS)}
+SELECT row_id, year, municipality FROM york"""
+
+FLAG_NEAR_SITES_SQL = f"""WITH {sqltext.york_prepared(NEAR_SITE_RADIUS)}
+SELECT row_id, near_site FROM york"""
+
+EXCLUDE_NEAR_SITES_SQL = f"""WITH {sqltext.york_prepared(NEAR_SITE_RADIUS)}
+SELECT row_id FROM york WHERE NOT near_site"""
+
+
+def _in_list(values) -> str:
+    return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
+
+
+# Rows per variant with their property / person / other group.
+_GROUPED_CTE = f"""vg AS (
+  SELECT *, CASE WHEN occurrence_type IN ({_in_list(reports.PROPERTY_TYPES)}) THEN 'Property'
+    WHEN occurrence_type IN ({_in_list(reports.PERSON_TYPES)}) THEN 'Person'
+    ELSE 'Other' END AS crime_group
+  FROM v
+)"""
+
+
+def _yearly_sql(where: str = "TRUE", extra: list[str] | None = None, pre: str = "",
+                src: str = "v") -> str:
+    extra = extra or []
+    keys = ["municipality", *extra]
+    key_list = ", ".join(keys)
+    not_null = " AND ".join(f"{k} IS NOT NULL" for k in [*keys, "year"])
+    pre = f"{pre},\n" if pre else ""
+    return f"""WITH {sqltext.york_prepared(NEAR_SITE_RADIUS)},
+{pre}c AS (
+  SELECT variant, {key_list}, year, count(*) AS n FROM {src}
+  WHERE {not_null} AND ({where})
+  GROUP BY variant, {key_list}, year
+),
+{sqltext.crosstab('c', keys, 'year')}
+SELECT variant, {key_list}, CAST(year AS INTEGER) AS year, incidents, total FROM tab"""
+
+
+INCIDENTS_BY_MUNICIPALITY_SQL = _yearly_sql()
+INCIDENTS_BY_TYPE_SQL = _yearly_sql(extra=["occurrence_type"])
+VIOLENT_COUNTS_SQL = _yearly_sql("special_grouping = 'Violent Crime'")
+SHOOTINGS_BY_YEAR_SQL = _yearly_sql("shooting = 'Shootings'")
+HATE_CRIMES_BY_YEAR_SQL = _yearly_sql("hate_crime = 'Hate Crime'")
+
+
+def _rate_sql(counts_sql: str) -> str:
+    rate = sqltext.round_half_even("CAST(q.incidents AS DOUBLE) / p.population * 1000", 2)
+    total_rate = sqltext.round_half_even("CAST(q.total AS DOUBLE) / p.population * 1000", 2)
+    return f"""WITH q AS ({counts_sql})
+SELECT q.variant, q.municipality, q.year,
+  CASE WHEN p.population IS NULL OR p.population = 0 THEN 0.0 ELSE {rate} END AS rate,
+  CASE WHEN p.population IS NULL OR p.population = 0 THEN 0.0 ELSE {total_rate} END AS total_rate
+FROM q LEFT JOIN municipalities p ON p.municipality = q.municipality"""
+
+
+PER_CAPITA_RATE_SQL = _rate_sql(INCIDENTS_BY_MUNICIPALITY_SQL)
+VIOLENT_RATE_SQL = _rate_sql(VIOLENT_COUNTS_SQL)
+
+YOY_CHANGE_SQL = f"""WITH q AS ({INCIDENTS_BY_MUNICIPALITY_SQL}),
+l AS (
+  SELECT variant, municipality, year, incidents,
+    lag(year) OVER (PARTITION BY variant, municipality ORDER BY year) AS from_year,
+    lag(incidents) OVER (PARTITION BY variant, municipality ORDER BY year) AS from_count
+  FROM q
+)
+SELECT variant, municipality, CAST(from_year AS INTEGER) AS from_year, year AS to_year,
+  CASE WHEN from_count = 0 THEN NULL ELSE
+    {sqltext.round_half_even('CAST(incidents - from_count AS DOUBLE) / from_count * 100', 1)}
+  END AS change_pct
+FROM l WHERE from_year IS NOT NULL"""
+
+STATUS_BREAKDOWN_SQL = f"""WITH {sqltext.york_prepared(NEAR_SITE_RADIUS)},
+c AS (
+  SELECT variant, municipality, status, count(*) AS n FROM v
+  WHERE municipality IS NOT NULL AND status IS NOT NULL
+  GROUP BY variant, municipality, status
+),
+{sqltext.crosstab('c', ['municipality'], 'status')},
+s AS (
+  SELECT *,
+    SUM(CASE WHEN status = 'Solved' THEN incidents ELSE 0 END)
+      OVER (PARTITION BY variant, municipality) AS solved,
+    MAX(CASE WHEN status = 'Solved' THEN 1 ELSE 0 END) OVER (PARTITION BY variant) AS has_solved
+  FROM tab
+)
+SELECT variant, municipality, status, incidents, total,
+  CASE WHEN has_solved = 1 AND total <> 0 THEN
+    {sqltext.round_half_even('CAST(solved AS DOUBLE) / total * 100', 1)} END AS solved_pct
+FROM s"""
+
+LOCATION_DISTRIBUTION_SQL = f"""WITH {sqltext.york_prepared(NEAR_SITE_RADIUS)},
+c AS (
+  SELECT variant, municipality, location_code, count(*) AS n FROM v
+  WHERE municipality IS NOT NULL AND location_code IS NOT NULL
+  GROUP BY variant, municipality, location_code
+),
+{sqltext.crosstab('c', ['municipality'], 'location_code')}
+SELECT variant, municipality, location_code, incidents, total FROM tab"""
+
+PROPERTY_VS_PERSON_SQL = _yearly_sql(extra=["crime_group"], pre=_GROUPED_CTE, src="vg")
+
+NEAR_SITE_SUMMARY_SQL = f"""WITH {sqltext.york_prepared(NEAR_SITE_RADIUS)},
+c AS (
+  SELECT 'all' AS variant, municipality, year, count(*) AS n FROM york
+  WHERE near_site AND municipality IS NOT NULL AND year IS NOT NULL
+  GROUP BY municipality, year
+),
+{sqltext.crosstab('c', ['municipality'], 'year', value='near_incidents', total='near_total')},
+alltot AS (
+  SELECT municipality, count(*) AS all_total FROM york
+  WHERE municipality IS NOT NULL AND year IS NOT NULL GROUP BY municipality
+)
+SELECT t.municipality, CAST(t.year AS INTEGER) AS year, t.near_incidents, t.near_total,
+  {sqltext.round_half_even('CAST(t.near_total AS DOUBLE) / a.all_total * 100', 1)} AS pct_of_all
+FROM tab t JOIN alltot a USING (municipality)"""
+
+SITE_INCIDENT_COUNTS_SQL = f"""WITH p AS (
+  SELECT {sqltext.parse_double(sqltext.nullify('x'))} AS px,
+         {sqltext.parse_double(sqltext.nullify('y'))} AS py
+  FROM york_occurrences
+)
+SELECT s.site_name, s.site_kind, CAST(count(p.px) AS BIGINT) AS incidents
+FROM sites s LEFT JOIN p
+  ON p.px IS NOT NULL AND p.py IS NOT NULL
+ AND (CAST(s.x AS DOUBLE) - p.px) * (CAST(s.x AS DOUBLE) - p.px)
+   + (CAST(s.y AS DOUBLE) - p.py) * (CAST(s.y AS DOUBLE) - p.py) <= {NEAR_SITE_RADIUS ** 2}
+GROUP BY s.site_name, s.site_kind"""
+
+NEAREST_SITE_DISTANCE_SQL = f"""WITH p AS (
+  SELECT row_id, {sqltext.parse_double(sqltext.nullify('x'))} AS px,
+         {sqltext.parse_double(sqltext.nullify('y'))} AS py
+  FROM york_occurrences
+),
+d AS (
+  SELECT p.row_id, s.site_name,
+    (CAST(s.x AS DOUBLE) - p.px) * (CAST(s.x AS DOUBLE) - p.px)
+    + (CAST(s.y AS DOUBLE) - p.py) * (CAST(s.y AS DOUBLE) - p.py) AS d2
+  FROM p, sites s WHERE p.px IS NOT NULL AND p.py IS NOT NULL
+)
+SELECT row_id, arg_min(site_name, (d2, site_name)) AS site_name, sqrt(min(d2)) AS distance_m
+FROM d GROUP BY row_id"""
