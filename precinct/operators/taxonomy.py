@@ -53,11 +53,25 @@ def check_taxonomy(taxonomy: DataFrame) -> DataFrame:
     return taxonomy
 
 
+def taxonomy_lookup(taxonomy: DataFrame) -> DataFrame:
+    """The taxonomy as a join-ready lookup, broadcast once its size is checked.
+
+    Build it once per job and pass it to every ``with_category`` call, so the
+    size check runs once rather than once per feed.
+    """
+    if "_tax_label" in taxonomy.columns:
+        return taxonomy
+    return bounded_broadcast(taxonomy.select(F.col("label").alias("_tax_label"),
+                                             F.col("category").alias("_tax_category")))
+
+
 def with_category(df: DataFrame, label_col: str, taxonomy: DataFrame,
                   out_col: str = "mapped_crime_category") -> DataFrame:
-    """Add the taxonomy category of ``label_col`` (default ``Other``)."""
-    tax = bounded_broadcast(taxonomy.select(F.col("label").alias("_tax_label"),
-                                            F.col("category").alias("_tax_category")))
+    """Add the taxonomy category of ``label_col`` (default ``Other``).
+
+    ``taxonomy`` is the ``(label, category)`` table or a ``taxonomy_lookup``.
+    """
+    tax = taxonomy_lookup(taxonomy)
     key = F.when(~is_blank_or_nan(label_col), strip(label_col))
     return (df.withColumn("_tax_key", key)
             .join(tax, F.col("_tax_key") == F.col("_tax_label"), "left")

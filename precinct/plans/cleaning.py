@@ -36,9 +36,12 @@ def _taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "offence_taxonomy")
 
 
-def _normalized(spark: SparkSession, data_dir: str, table: str, spec: FeedSpec) -> DataFrame:
+def _normalized(spark: SparkSession, data_dir: str, table: str, spec: FeedSpec,
+                lookup: DataFrame | None = None) -> DataFrame:
     use_utc(spark)
-    return normalize(read_table(spark, data_dir, table), spec, _taxonomy(spark, data_dir))
+    if lookup is None:
+        lookup = taxonomy.taxonomy_lookup(_taxonomy(spark, data_dir))
+    return normalize(read_table(spark, data_dir, table), spec, lookup)
 
 
 def _public(df: DataFrame) -> DataFrame:
@@ -77,7 +80,8 @@ def normalize_york(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unified(spark: SparkSession, data_dir: str) -> DataFrame:
     """Union of all six normalised feeds, with the load-order struct."""
-    return union_parts([_normalized(spark, data_dir, t, s) for t, s in FEEDS.items()])
+    lookup = taxonomy.taxonomy_lookup(_taxonomy(spark, data_dir))
+    return union_parts([_normalized(spark, data_dir, t, s, lookup) for t, s in FEEDS.items()])
 
 
 def union_feeds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,7 +50,8 @@ def run_cleaning(spark: SparkSession, feeds: dict[str, DataFrame], taxonomy_df:
     if not allow_failures:
         for g in gates:
             quality.assert_gate(g)
-    parts = [normalize(raw, FEEDS[name], taxonomy_df) for name, raw in feeds.items()]
+    lookup = taxonomy.taxonomy_lookup(taxonomy_df)
+    parts = [normalize(raw, FEEDS[name], lookup) for name, raw in feeds.items()]
     unified = union_feeds(parts).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if unified.isEmpty():

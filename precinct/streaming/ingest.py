@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from precinct.functions.dates import date_from_text
 from precinct.functions.text import nullify, strip
 from precinct.operators.feeds import TORONTO_SNAPSHOTS, UNIFIED_COLUMNS, FeedSpec, normalize
+from precinct.operators.taxonomy import taxonomy_lookup
 
 
 def _stream(spark: SparkSession, landing_dir: str, schema: StructType,
@@ -41,8 +42,10 @@ def ingest_snapshots(spark: SparkSession, landing_dir: str, schema: StructType,
     Keeps no deduplication state: deduplication runs as a batch afterwards.
     Runs until every landed file is processed (``availableNow``).
     """
+    lookup = taxonomy_lookup(taxonomy)
+
     def normalise(batch: DataFrame) -> DataFrame:
-        return normalize(batch, spec, taxonomy).select("row_id", *UNIFIED_COLUMNS)
+        return normalize(batch, spec, lookup).select("row_id", *UNIFIED_COLUMNS)
 
     query = (_stream(spark, landing_dir, schema, max_files_per_trigger)
              .writeStream.foreachBatch(_batch_writer(output_dir, normalise))
