@@ -419,3 +419,56 @@ def geometry_bbox(geom: Column) -> Column:
     ys = F.transform(verts, lambda v: v["y"])
     return F.struct(F.array_min(xs).alias("min_x"), F.array_min(ys).alias("min_y"),
                     F.array_max(xs).alias("max_x"), F.array_max(ys).alias("max_y"))
+
+
+def geometry_edges(geom: Column) -> Column:
+    """Polygons -> rings -> edges ``struct(x1, y1, x2, y2)``, closing each ring.
+
+    Computing edges once per polygon keeps the per-point containment test to
+    plain arithmetic over a flat array.
+    """
+    def ring_edges(r):
+        n = F.size(r)
+        idx = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
+        return F.transform(idx, lambda i: F.struct(
+            r[i]["x"].alias("x1"), r[i]["y"].alias("y1"),
+            r[(i + 1) % n]["x"].alias("x2"), r[(i + 1) % n]["y"].alias("y2")))
+
+    return F.transform(geom, lambda poly: F.transform(poly, ring_edges))
+
+
+def _edge_crossings(edges: Column, px: Column, py: Column) -> Column:
+    def step(acc, e):
+        straddles = (e["y1"] > py) != (e["y2"] > py)
+        x_at = (e["x2"] - e["x1"]) * (py - e["y1"]) / (e["y2"] - e["y1"]) + e["x1"]
+        return acc + F.when(straddles & (px < x_at), F.lit(1)).otherwise(F.lit(0))
+    return F.aggregate(edges, F.lit(0), step)
+
+
+def _edge_touches(edges: Column, px: Column, py: Column) -> Column:
+    def on_edge(e):
+        cross = (e["x2"] - e["x1"]) * (py - e["y1"]) - (e["y2"] - e["y1"]) * (px - e["x1"])
+        return ((cross == 0)
+                & px.between(F.least(e["x1"], e["x2"]), F.greatest(e["x1"], e["x2"]))
+                & py.between(F.least(e["y1"], e["y2"]), F.greatest(e["y1"], e["y2"])))
+    return F.exists(edges, on_edge)
+
+
+def edges_contain(edge_geom: Column, px: Column, py: Column) -> Column:
+    """``geometry_contains`` over the output of ``geometry_edges``.
+
+    The edge (boundary) test only runs where it can change the answer: for
+    points the crossing test puts outside an outer ring, or inside a hole.
+    """
+    def in_polygon(p):
+        outer = p[0]
+        in_outer = F.when((_edge_crossings(outer, px, py) % 2) == 1, F.lit(True)) \
+            .otherwise(_edge_touches(outer, px, py))
+        holes = F.slice(p, 2, F.greatest(F.size(p) - 1, F.lit(0)))
+        in_hole = F.exists(holes, lambda h: F.when((_edge_crossings(h, px, py) % 2) == 1,
+                                                   ~_edge_touches(h, px, py))
+                           .otherwise(F.lit(False)))
+        return F.when(F.size(p) == 0, F.lit(False)).when(~in_outer, F.lit(False)) \
+            .otherwise(~in_hole)
+
+    return F.coalesce(F.exists(edge_geom, in_polygon), F.lit(False))

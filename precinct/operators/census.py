@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from precinct.functions.geo import (
-    UTM_17N, geometry_bbox, geometry_contains, lambert_to_lonlat_geometry, lonlat_to_utm_geometry,
-    planar_centroid, utm_to_lonlat)
+    UTM_17N, edges_contain, geometry_bbox, geometry_edges, lambert_to_lonlat_geometry,
+    lonlat_to_utm_geometry, planar_centroid, utm_to_lonlat)
 from precinct.functions.rates import rate_per_1k
 from precinct.functions.text import nullify, parse_double
 from precinct.operators.dimensions import DEFAULT_BROADCAST_ROWS, bounded_broadcast
+from precinct.session import checkpoint_dir
 
 # Census divisions of the study area (first four digits of an area code).
 DIVISION_PREFIXES = ("3518", "3519", "3520", "3521", "3524")
@@ -95,18 +96,22 @@ def totals(areas: DataFrame) -> DataFrame:
 
 def area_cells(areas: DataFrame, cell_deg: float, geometry: str = "geometry") -> DataFrame:
     """One row per grid cell: the areas whose bounding box covers it, sorted
-    by DAUID, as ``(_cx, _cy, _areas array<struct<DAUID, geometry>>)``."""
+    by DAUID, as ``(_cx, _cy, _areas array<struct<DAUID, bbox, edges>>)``.
+
+    Each area's edges and bounding box are computed once, before the area is
+    copied to the cells it covers.
+    """
     s = F.lit(float(cell_deg))
-    bbox = geometry_bbox(F.col(geometry))
     df = (areas.filter(F.col(geometry).isNotNull())
-          .select("DAUID", geometry, bbox.alias("_bb"))
-          .filter(F.col("_bb.min_x").isNotNull()))
-    cx = F.explode(F.sequence(F.floor(F.col("_bb.min_x") / s), F.floor(F.col("_bb.max_x") / s)))
-    cy = F.explode(F.sequence(F.floor(F.col("_bb.min_y") / s), F.floor(F.col("_bb.max_y") / s)))
-    cells = (df.select("DAUID", geometry, "_bb", cx.alias("_cx"))
-             .select("DAUID", geometry, "_cx", cy.alias("_cy")))
+          .select("DAUID", geometry_bbox(F.col(geometry)).alias("bb"),
+                  geometry_edges(F.col(geometry)).alias("edges"))
+          .filter(F.col("bb.min_x").isNotNull()))
+    cx = F.explode(F.sequence(F.floor(F.col("bb.min_x") / s), F.floor(F.col("bb.max_x") / s)))
+    cy = F.explode(F.sequence(F.floor(F.col("bb.min_y") / s), F.floor(F.col("bb.max_y") / s)))
+    cells = (df.select("DAUID", "bb", "edges", cx.alias("_cx"))
+             .select("DAUID", "bb", "edges", "_cx", cy.alias("_cy")))
     return cells.groupBy("_cx", "_cy").agg(
-        F.array_sort(F.collect_list(F.struct("DAUID", F.col(geometry).alias("g")))).alias("_areas"))
+        F.array_sort(F.collect_list(F.struct("DAUID", "bb", "edges"))).alias("_areas"))
 
 
 def locate_points(points: DataFrame, areas: DataFrame, lon: str = "lon", lat: str = "lat",
@@ -114,17 +119,27 @@ def locate_points(points: DataFrame, areas: DataFrame, lon: str = "lon", lat: st
                   max_broadcast_cells: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Add ``DAUID``: the smallest area id whose polygon contains (lon, lat).
 
-    Points look up only the areas of their own grid cell; edges and vertices
-    count as inside, holes' interiors do not.  Points in no area get null.
+    Points look up only the areas of their own grid cell, skip areas whose
+    bounding box misses them, and run the edge test on the rest; edges and
+    vertices count as inside, holes' interiors do not.  Points in no area
+    get null.  The cell table is checkpointed before its size check so it is
+    computed once.
     """
-    cells = bounded_broadcast(area_cells(areas, cell_deg), max_broadcast_cells)
+    checkpoint_dir(points.sparkSession)
+    cells = area_cells(areas, cell_deg).checkpoint(eager=True)
+    cells = bounded_broadcast(cells, max_broadcast_cells)
     s = F.lit(float(cell_deg))
     keyed = (points.withColumn("_cx", F.floor(F.col(lon) / s))
              .withColumn("_cy", F.floor(F.col(lat) / s)))
     joined = keyed.join(cells, ["_cx", "_cy"], "left")
     px, py = F.col(lon), F.col(lat)
-    hits = F.filter("_areas", lambda a: geometry_contains(a["g"], px, py))
-    first_hit = F.try_element_at(hits, F.lit(1))
+
+    def hit(a):
+        bb = a["bb"]
+        in_box = (px >= bb["min_x"]) & (px <= bb["max_x"]) & (py >= bb["min_y"]) & (py <= bb["max_y"])
+        return in_box & edges_contain(a["edges"], px, py)
+
+    first_hit = F.try_element_at(F.filter("_areas", hit), F.lit(1))
     return joined.withColumn("DAUID", first_hit["DAUID"]).drop("_cx", "_cy", "_areas")
 
 
