@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from precinct.functions.rates import rate_per_1k
 from precinct.operators import census
 from precinct.operators.ranking import global_rank
+from precinct.plans import sqltext
 from precinct.plans.cleaning import clean_incidents
 from precinct.sources.tables import read_table
 
@@ -105,3 +106,46 @@ def area_rate_by_income_band(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("band", "areas", "population", "incidents",
                     rate_per_1k(F.col("incidents"), F.col("population")).alias("rate_per_1k"),
                     "min_income", "max_income"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names).
+# ---------------------------------------------------------------------------
+
+CENSUS_METRIC_FILTER_SQL = f"""SELECT ALT_GEO_CODE, CHARACTERISTIC_ID,
+  CASE WHEN CHARACTERISTIC_NAME = '{census.POPULATION_NAME}' THEN 'Population'
+       ELSE 'Median_Income' END AS metric,
+  C1_COUNT_TOTAL AS value
+FROM census_profile
+WHERE CHARACTERISTIC_NAME = '{census.POPULATION_NAME}'
+   OR contains(CHARACTERISTIC_NAME, '{census.INCOME_TEXT}')"""
+
+_VALUE = sqltext.nullify("value")
+
+CENSUS_PIVOT_SQL = f"""WITH f AS ({CENSUS_METRIC_FILTER_SQL}),
+w AS (
+  SELECT ALT_GEO_CODE,
+    arg_min({_VALUE}, CHARACTERISTIC_ID) FILTER (WHERE metric = 'Population' AND {_VALUE} IS NOT NULL) AS pop,
+    arg_min({_VALUE}, CHARACTERISTIC_ID) FILTER (WHERE metric = 'Median_Income' AND {_VALUE} IS NOT NULL) AS inc
+  FROM f GROUP BY ALT_GEO_CODE
+)
+SELECT ALT_GEO_CODE, {sqltext.parse_double('pop')} AS Population,
+  {sqltext.parse_double('inc')} AS Median_Income
+FROM w WHERE pop IS NOT NULL OR inc IS NOT NULL"""
+
+_PREFIXES = ", ".join(f"'{p}'" for p in census.DIVISION_PREFIXES)
+
+BOUNDARY_PREFIX_FILTER_SQL = f"""SELECT DAUID, CDUID FROM da_boundaries
+WHERE substr(DAUID, 1, 4) IN ({_PREFIXES})"""
+
+CENSUS_JOIN_SQL = f"""WITH p AS ({CENSUS_PIVOT_SQL})
+SELECT b.DAUID, p.Population, p.Median_Income
+FROM da_boundaries b JOIN p ON b.DAUID = p.ALT_GEO_CODE
+WHERE substr(b.DAUID, 1, 4) IN ({_PREFIXES})"""
+
+POPULATED_AREA_FILTER_SQL = f"""SELECT * FROM ({CENSUS_JOIN_SQL})
+WHERE Population IS NOT NULL AND NOT isnan(Population) AND Population > 0"""
+
+CENSUS_TOTALS_SQL = f"""SELECT CAST(count(*) AS BIGINT) AS areas,
+  CAST(sum(Population) AS DOUBLE) AS total_population
+FROM ({POPULATED_AREA_FILTER_SQL})"""

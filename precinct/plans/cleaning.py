@@ -18,6 +18,7 @@ from precinct.operators import dedup, quality, taxonomy
 from precinct.operators.feeds import (
     DURHAM, FEEDS, HALTON, PEEL, TORONTO_HISTORY, TORONTO_SNAPSHOTS, UNIFIED_COLUMNS, YORK,
     ORDER_COLUMN, FeedSpec, normalize, union_feeds as union_parts, with_load_rank)
+from precinct.plans import sqltext
 from precinct.session import use_utc
 from precinct.sources.tables import read_table
 
@@ -212,3 +213,101 @@ def clean_from_unified(parts: DataFrame) -> DataFrame:
     return dedup.deduplicate_incidents(quality.filter_valid(parts))
 
 
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names).
+# ---------------------------------------------------------------------------
+
+def _category_sql(label: str) -> str:
+    stripped = sqltext.strip(label)
+    return (f"COALESCE(CASE WHEN {label} IS NULL OR {stripped} = '' OR lower({stripped}) = 'nan' "
+            f"THEN NULL ELSE (SELECT t.category FROM offence_taxonomy t "
+            f"WHERE t.label = {stripped}) END, 'Other')")
+
+
+def _normalize_sql(table: str, file_col: str, region: str, ident: str, label: str, date: str,
+                   lat: str, lon: str, municipality: str) -> str:
+    lab = sqltext.nullify(label)
+    return f"""SELECT row_id, {file_col} AS source_file_name,
+  {sqltext.nullify(ident)} AS source_identifier, '{region}' AS region,
+  {lab} AS original_crime_type, {_category_sql(lab)} AS mapped_crime_category,
+  {date} AS occurrence_date,
+  {sqltext.parse_double(sqltext.nullify(lat))} AS lat,
+  {sqltext.parse_double(sqltext.nullify(lon))} AS lon,
+  {municipality} AS municipality
+FROM {table}"""
+
+
+NORMALIZE_HALTON_SQL = _normalize_sql(
+    "halton_offences", "source_file", "Halton", "OBJECTID", "DESCRIPTION",
+    sqltext.date_from_epoch_ms("DATE"), "Latitude", "Longitude", sqltext.nullify("CITY"))
+NORMALIZE_PEEL_SQL = _normalize_sql(
+    "peel_offences", "source_file", "Peel", "OBJECTID", "Description",
+    sqltext.date_from_epoch_ms("OccDate"), "lat", "lon", sqltext.nullify("Municipality"))
+NORMALIZE_TORONTO_HISTORY_SQL = _normalize_sql(
+    "toronto_history", "source_file", "Toronto", "EVENT_UNIQUE_ID", "OFFENCE",
+    sqltext.date_from_text("OCC_DATE"), "LAT_WGS84", "LONG_WGS84", "'Toronto'")
+NORMALIZE_TORONTO_SNAPSHOTS_SQL = _normalize_sql(
+    "toronto_snapshots", "snapshot_file", "Toronto", "EVENT_UNIQUE_ID", "CRIME_TYPE",
+    sqltext.date_from_epoch_ms("OCC_DATE_AGOL"), "LAT_WGS84", "LONG_WGS84", "'Toronto'")
+
+_FILE_LABEL_SQL = ("CASE source_file " + " ".join(
+    f"WHEN '{k}' THEN '{v}'" for k, v in taxonomy.DURHAM_FILE_LABELS.items()) + " ELSE 'Other' END")
+
+_MONTHS = ", ".join(f"'{m}'" for m in ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug",
+                                       "Sep", "Oct", "Nov", "Dec"))
+
+
+def _date_from_parts_sql(year: str, month: str, day: str) -> str:
+    y = sqltext.parse_long(sqltext.nullify(year))
+    m = (f"COALESCE(NULLIF(list_position([{_MONTHS}], {sqltext.nullify(month)}), 0), 1)")
+    dn = sqltext.nullify(day)
+    d = f"(CASE WHEN {dn} IS NULL THEN 1 ELSE {sqltext.parse_long(dn)} END)"
+    return (f"(CASE WHEN {y} BETWEEN 1 AND 9999 AND {d} BETWEEN 1 AND 31 THEN CAST(try_strptime("
+            f"printf('%04d-%02d-%02d', {y}, {m}, {d}), '%Y-%m-%d') AS DATE) END)")
+
+
+NORMALIZE_DURHAM_SQL = f"""SELECT row_id, source_file AS source_file_name,
+  {sqltext.nullify('event_unique_id')} AS source_identifier, 'Durham' AS region,
+  COALESCE({sqltext.nullify('offence')}, {_FILE_LABEL_SQL}) AS original_crime_type,
+  {_FILE_LABEL_SQL} AS mapped_crime_category,
+  {_date_from_parts_sql('occurrence_year', 'occurrence_month', 'occurrence_day')} AS occurrence_date,
+  {sqltext.parse_double(sqltext.nullify('lat'))} AS lat,
+  {sqltext.parse_double(sqltext.nullify('lon'))} AS lon,
+  {sqltext.strip(sqltext.nullify('municipality'))} AS municipality
+FROM durham_offences"""
+
+DATE_FROM_PARTS_SQL = f"""SELECT row_id,
+  {_date_from_parts_sql('occurrence_year', 'occurrence_month', 'occurrence_day')} AS occurrence_date
+FROM durham_offences"""
+
+DATE_FROM_EPOCH_MS_SQL = f"""SELECT row_id, {sqltext.date_from_epoch_ms('DATE')} AS occurrence_date
+FROM halton_offences"""
+
+DATE_FROM_TEXT_SQL = f"""SELECT row_id, {sqltext.date_from_text('Occurrence_Date')} AS occurrence_date
+FROM york_occurrences"""
+
+FILE_CATEGORY_SQL = f"""SELECT source_file, {_FILE_LABEL_SQL} AS file_label
+FROM (SELECT DISTINCT source_file FROM durham_offences)"""
+
+MAP_CATEGORY_SQL = "WITH labels AS (\n" + "\n  UNION\n".join(
+    f"  SELECT {sqltext.nullify(c)} AS raw_label FROM {t}" for t, c in LABEL_COLUMNS.items()) + \
+    f"\n)\nSELECT raw_label, {_category_sql('raw_label')} AS category FROM labels"
+
+
+def _gate_sql(table: str, declared: dict[str, str]) -> str:
+    parts = []
+    for col, typ in declared.items():
+        cell = sqltext.nullify(f'"{col}"')
+        parse = sqltext.parse_long(cell) if typ == "long" else sqltext.parse_double(cell)
+        parts.append(f"SELECT '{table}' AS feed, '{col}' AS column_name, "
+                     f"CAST(count(*) FILTER (WHERE {cell} IS NOT NULL AND {parse} IS NULL) AS BIGINT)"
+                     f" AS bad_cells FROM {table}")
+    return "\n  UNION ALL\n".join(parts)
+
+
+RAW_SCHEMA_GATE_SQL = "WITH g AS (\n" + "\n  UNION ALL\n".join(
+    _gate_sql(t, quality.RAW_NUMERIC_COLUMNS[GATE_FEEDS[t]]) for t in FEEDS) + \
+    "\n)\nSELECT feed, column_name, bad_cells, " \
+    "SUM(bad_cells) OVER (PARTITION BY feed) = 0 AS passed FROM g"

@@ -11,6 +11,7 @@ from precinct.functions.dates import date_from_text
 from precinct.functions.text import nullify, parse_double, strip
 from precinct.operators import profile, quality
 from precinct.plans.cleaning import clean_incidents, unified
+from precinct.plans import sqltext
 from precinct.session import use_utc
 from precinct.sources.tables import read_table
 
@@ -144,3 +145,96 @@ def municipality_spelling_variants(spark: SparkSession, data_dir: str) -> DataFr
            .select(nullify("Municipality").alias("raw_value"))
            .filter(F.col("raw_value").isNotNull()))
     return profile.spelling_variants(raw, read_table(spark, data_dir, "municipalities"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names).
+# ---------------------------------------------------------------------------
+
+_YORK_SQL = f"""york AS (
+  SELECT row_id, {sqltext.date_from_text('Occurrence_Date')} AS d,
+    {sqltext.strip(sqltext.nullify('Municipality'))} AS municipality,
+    {sqltext.nullify('Occurrence_Type')} AS occurrence_type,
+    {sqltext.parse_double(sqltext.nullify('x'))} AS x,
+    {sqltext.parse_double(sqltext.nullify('y'))} AS y
+  FROM york_occurrences
+)"""
+
+TOP_TYPES_PER_MUNICIPALITY_SQL = f"""WITH {_YORK_SQL},
+c AS (
+  SELECT municipality, occurrence_type, count(*) AS incidents FROM york
+  WHERE municipality IS NOT NULL AND occurrence_type IS NOT NULL
+  GROUP BY municipality, occurrence_type
+),
+r AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY municipality
+    ORDER BY incidents DESC, occurrence_type ASC) AS INTEGER) AS rank FROM c
+)
+SELECT municipality, rank, occurrence_type, incidents FROM r WHERE rank <= 5"""
+
+HOTSPOT_GRID_CELLS_SQL = f"""WITH {_YORK_SQL},
+c AS (
+  SELECT CAST(floor(x / 500.0) AS BIGINT) AS cell_x, CAST(floor(y / 500.0) AS BIGINT) AS cell_y,
+    count(*) AS incidents
+  FROM york WHERE x IS NOT NULL AND y IS NOT NULL GROUP BY 1, 2
+),
+r AS (SELECT *, CAST(row_number() OVER (ORDER BY incidents DESC, cell_x, cell_y) AS INTEGER) AS rank FROM c)
+SELECT rank, cell_x, cell_y, incidents FROM r WHERE rank <= 20"""
+
+REPEAT_LOCATION_INCIDENTS_SQL = f"""WITH {_YORK_SQL},
+p AS (
+  SELECT row_id, CAST(floor(x / 100.0) AS BIGINT) AS cell_x, CAST(floor(y / 100.0) AS BIGINT) AS cell_y, d
+  FROM york WHERE x IS NOT NULL AND y IS NOT NULL AND d IS NOT NULL
+),
+c AS (
+  SELECT a.row_id, a.cell_x, a.cell_y, count(b.row_id) AS prior_30d
+  FROM p a JOIN p b ON a.cell_x = b.cell_x AND a.cell_y = b.cell_y
+   AND b.d >= a.d - INTERVAL 30 DAY AND b.d <= a.d - INTERVAL 1 DAY
+  GROUP BY a.row_id, a.cell_x, a.cell_y
+)
+SELECT row_id, cell_x, cell_y, CAST(prior_30d AS BIGINT) AS prior_30d FROM c WHERE prior_30d >= 1"""
+
+MUNICIPALITY_SPELLING_VARIANTS_SQL = f"""WITH r AS (
+  SELECT {sqltext.nullify('Municipality')} AS raw_value FROM york_occurrences
+),
+c AS (SELECT raw_value, count(*) AS rows FROM r WHERE raw_value IS NOT NULL GROUP BY raw_value),
+m AS (SELECT municipality AS canonical, lower({sqltext.strip('municipality')}) AS folded FROM municipalities)
+SELECT c.raw_value, lower({sqltext.strip('c.raw_value')}) AS folded, m.canonical,
+  COALESCE(c.raw_value = m.canonical, false) AS exact, CAST(c.rows AS BIGINT) AS rows
+FROM c LEFT JOIN m ON m.folded = lower({sqltext.strip('c.raw_value')})"""
+
+REPORT_DELAY_PROFILE_SQL = f"""WITH t AS (
+  SELECT {sqltext.date_from_text('OCC_DATE')} AS o, {sqltext.date_from_text('REPORT_DATE')} AS r
+  FROM toronto_history
+)
+SELECT CAST(year(o) AS INTEGER) AS occurrence_year, count(*) AS offences,
+  count(*) FILTER (WHERE r - o >= 30) AS late_offences,
+  CAST(max(r - o) AS INTEGER) AS max_delay_days
+FROM t WHERE o IS NOT NULL AND r IS NOT NULL GROUP BY 1"""
+
+SNAPSHOT_CHANGE_LOG_SQL = f"""WITH rows AS (
+  SELECT snapshot_file, {sqltext.nullify('EVENT_UNIQUE_ID')} AS e,
+    struct_pack(c := CRIME_TYPE, d := OCC_DATE_AGOL, la := LAT_WGS84, lo := LONG_WGS84) AS t
+  FROM toronto_snapshots
+),
+content AS (
+  SELECT snapshot_file, e, list_sort(list_distinct(list(t))) AS c FROM rows
+  WHERE e IS NOT NULL GROUP BY snapshot_file, e
+),
+files AS (
+  SELECT snapshot_file, lag(snapshot_file) OVER (ORDER BY snapshot_file) AS prev_file
+  FROM (SELECT DISTINCT snapshot_file FROM toronto_snapshots)
+),
+cur AS (SELECT f.snapshot_file, f.prev_file, c.e, c.c FROM files f JOIN content c USING (snapshot_file)),
+added_changed AS (
+  SELECT cur.snapshot_file, cur.e AS event_unique_id,
+    CASE WHEN p.c IS NULL THEN 'added' WHEN p.c <> cur.c THEN 'changed' END AS change
+  FROM cur LEFT JOIN content p ON p.snapshot_file = cur.prev_file AND p.e = cur.e
+),
+removed AS (
+  SELECT f.snapshot_file, p.e AS event_unique_id, 'removed' AS change
+  FROM files f JOIN content p ON p.snapshot_file = f.prev_file
+  WHERE NOT EXISTS (SELECT 1 FROM content c WHERE c.snapshot_file = f.snapshot_file AND c.e = p.e)
+)
+SELECT * FROM added_changed WHERE change IS NOT NULL
+UNION ALL SELECT * FROM removed"""
