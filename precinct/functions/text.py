@@ -7,6 +7,8 @@ inside whole-stage code generation and never fail a task on a bad cell.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -43,10 +45,17 @@ def as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+@functools.cache
+def _null_token_array() -> Column:
+    # Built once per process: a literal array holds no column references, so
+    # the same expression serves every DataFrame.
+    return F.array(*[F.lit(t) for t in NULL_TOKENS])
+
+
 def nullify(c: Column | str) -> Column:
     """Null when the cell is null or a null token, else the cell unchanged."""
     c = as_col(c)
-    return F.when(c.isin(*NULL_TOKENS), F.lit(None).cast("string")).otherwise(c)
+    return F.when(F.array_contains(_null_token_array(), c), F.lit(None).cast("string")).otherwise(c)
 
 
 def strip(c: Column | str) -> Column:
