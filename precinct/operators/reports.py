@@ -69,18 +69,26 @@ def densify(counts: DataFrame, group: list[str], row_keys: list[str], col_key: s
     """Fill the grid of seen row keys x seen column values (per group) with 0
     and add each row key's total over the columns.
 
-    The grid is built by exploding each group's set of column values (a small,
-    bounded domain such as years or statuses) onto its row keys: an equi-join
-    on the group, never a cross join.
+    One pass over the counts, without self-joins: each row key gathers its
+    cells into a map; a window over the group (the report's own small rows)
+    collects the group's column values, a small bounded domain such as years
+    or statuses; exploding those values and looking them up in the map gives
+    the dense grid.
     """
-    rows = counts.select(*group, *row_keys).distinct()
-    cols = counts.groupBy(*group).agg(F.array_sort(F.collect_set(col_key)).alias("_vals"))
-    grid = (rows.join(F.broadcast(cols), group)
-            .select(*group, *row_keys, F.explode("_vals").alias(col_key)))
-    filled = (grid.join(counts, [*group, *row_keys, col_key], "left")
-              .withColumn(value, F.coalesce(F.col(value), F.lit(0)).cast("long")))
-    w = Window.partitionBy(*group, *row_keys)
-    return filled.withColumn(total, F.sum(value).over(w).cast("long"))
+    cells = (counts.groupBy(*group, *row_keys)
+             .agg(F.map_from_entries(F.collect_list(F.struct(col_key, value))).alias("_cells")))
+    per_group = Window.partitionBy(*group)
+    values = F.array_sort(F.array_distinct(F.flatten(
+        F.collect_list(F.map_keys("_cells")).over(per_group))))
+    row_total = F.aggregate(F.map_values("_cells"), F.lit(0).cast("long"),
+                            lambda acc, v: acc + v)
+    return (cells.select(*group, *row_keys, "_cells", values.alias("_vals"),
+                         row_total.alias(total))
+            .select(*group, *row_keys, F.explode("_vals").alias(col_key), "_cells", total)
+            .select(*group, *row_keys, col_key,
+                    F.coalesce(F.try_element_at("_cells", F.col(col_key)), F.lit(0))
+                    .cast("long").alias(value),
+                    F.col(total).cast("long")))
 
 
 def yearly(df: DataFrame, where: Column | None = None, extra: list[str] | None = None) -> DataFrame:
