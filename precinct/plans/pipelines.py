@@ -174,12 +174,14 @@ def run_report_suite(spark: SparkSession, occurrences: DataFrame, sites: DataFra
 
 def report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """All reports of the suite as one long table
-    ``(report, variant, municipality, key, year, value)``, built from one
-    shared aggregate of the occurrences."""
+    ``(report, variant, municipality, key, year, measure, value)``, built
+    from one shared aggregate of the occurrences."""
     use_utc(spark)
     prepared = prepare(read_table(spark, data_dir, "york_occurrences"),
                        read_table(spark, data_dir, "sites"))
     outs = all_reports(prepared, read_table(spark, data_dir, "municipalities"))
+    measures = ("incidents", "total", "rate", "total_rate", "change_pct", "solved_pct",
+                "near_incidents", "near_total", "pct_of_all")
     long_parts = []
     for name, df in outs.items():
         variant = F.col("variant") if "variant" in df.columns else F.lit(reports.ALL)
@@ -189,14 +191,12 @@ def report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
         year_col = "year" if "year" in df.columns else ("from_year" if "from_year" in df.columns
                                                         else None)
         year = F.col(year_col).cast("int") if year_col else F.lit(None).cast("int")
-        value_cols = [c for c in df.columns if c in ("incidents", "total", "rate", "total_rate",
-                                                     "change_pct", "solved_pct", "near_incidents",
-                                                     "near_total", "pct_of_all")]
-        for vc in value_cols:
-            long_parts.append(df.select(F.lit(name).alias("report"), variant.alias("variant"),
-                                        "municipality", key.alias("key"), year.alias("year"),
-                                        F.lit(vc).alias("measure"),
-                                        F.col(vc).cast("double").alias("value")))
+        values = [c for c in df.columns if c in measures]
+        ids = df.select(F.lit(name).alias("report"), variant.alias("variant"), "municipality",
+                        key.alias("key"), year.alias("year"),
+                        *[F.col(v).cast("double").alias(v) for v in values])
+        long_parts.append(ids.unpivot(["report", "variant", "municipality", "key", "year"],
+                                      values, "measure", "value"))
     out = long_parts[0]
     for p in long_parts[1:]:
         out = out.unionByName(p)

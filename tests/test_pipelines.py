@@ -90,3 +90,23 @@ def test_toronto_dispatch_by_header(spark, scratch):
     routed = feeds_csv.dispatch_toronto(spark, files)
     assert {k: [os.path.basename(p) for p in v] for k, v in routed.items()} == {
         "toronto_history": ["hist.csv"], "toronto_snapshots": ["ytd.csv"]}
+
+
+def test_report_suite_from_shared_cube_equals_direct_reports(spark, odd_dir):
+    from precinct.plans import reports
+    suite = pipelines.report_suite(spark, odd_dir)
+
+    def part(name, measure):
+        return sorted((r.variant, r.municipality, r.key, r.year, r.value) for r in
+                      suite.filter((F.col("report") == name) & (F.col("measure") == measure))
+                      .collect())
+
+    direct = reports.status_breakdown(spark, odd_dir).collect()
+    assert part("7_status_breakdown", "incidents") == sorted(
+        (r.variant, r.municipality, r.status, None, float(r.incidents)) for r in direct)
+    rates = reports.per_capita_rate(spark, odd_dir).collect()
+    assert part("3_per_capita_rate", "rate") == sorted(
+        (r.variant, r.municipality, None, r.year, r.rate) for r in rates)
+    near = reports.near_site_summary(spark, odd_dir).collect()
+    assert part("10_anomaly_adjacent_summary", "pct_of_all") == sorted(
+        ("all", r.municipality, None, r.year, r.pct_of_all) for r in near)
