@@ -11,7 +11,7 @@ from precinct.functions.geo import (
 from precinct.functions.rates import rate_per_1k
 from precinct.functions.text import nullify, parse_double
 from precinct.operators.dimensions import DEFAULT_BROADCAST_ROWS, bounded_broadcast
-from precinct.session import checkpoint_dir
+from precinct.session import materialize
 
 # Census divisions of the study area (first four digits of an area code).
 DIVISION_PREFIXES = ("3518", "3519", "3520", "3521", "3524")
@@ -122,11 +122,10 @@ def locate_points(points: DataFrame, areas: DataFrame, lon: str = "lon", lat: st
     Points look up only the areas of their own grid cell, skip areas whose
     bounding box misses them, and run the edge test on the rest; edges and
     vertices count as inside, holes' interiors do not.  Points in no area
-    get null.  The cell table is checkpointed before its size check so it is
-    computed once.
+    get null.  The cell table is written once to the shared checkpoint folder
+    before its size check, so it is computed once.
     """
-    checkpoint_dir(points.sparkSession)
-    cells = area_cells(areas, cell_deg).checkpoint(eager=True)
+    cells = materialize(area_cells(areas, cell_deg), "area-cells")
     cells = bounded_broadcast(cells, max_broadcast_cells)
     s = F.lit(float(cell_deg))
     keyed = (points.withColumn("_cx", F.floor(F.col(lon) / s))

@@ -6,7 +6,7 @@ day up to two cells apart are linked when any pair of their distinct points
 is within the distance; that test runs inside one joined row over the two
 cells' small point arrays, so no row pairs are emitted.  Components of the
 cell graph come from iterative min-label propagation, checkpointed each
-round so lineage stays short.
+round as a table in the shared checkpoint folder so lineage stays short.
 """
 
 from __future__ import annotations
@@ -16,28 +16,27 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from precinct.session import checkpoint_dir
+from precinct.session import materialize
 
 _REACH = 2  # cells of side d/sqrt(2) within distance d are at most 2 apart
 
 
-def linked_clusters(points: DataFrame, distance: float = 100.0, key: str = "row_id",
-                    max_rounds: int = 100) -> DataFrame:
+def linked_clusters(points: DataFrame, distance: float = 100.0, key: str = "row_id") -> DataFrame:
     """``(row_id, cluster_id, cluster_size)`` for rows in components of 2+ rows.
 
     Input columns: ``key``, ``x``, ``y`` (metres) and ``d`` (date), all non-null.
-    ``cluster_id`` is the smallest key of the component.
+    ``cluster_id`` is the smallest key of the component.  Propagation runs
+    until no label changes; labels only decrease, so it always ends, after
+    at most as many rounds as the widest component's diameter.
     """
-    checkpoint_dir(points.sparkSession)
     side = F.lit(distance / math.sqrt(2.0))
     rows = points.select(key, "x", "y", F.unix_date("d").alias("_day"),
                          F.floor(F.col("x") / side).cast("long").alias("_cx"),
                          F.floor(F.col("y") / side).cast("long").alias("_cy"))
     node_cols = ["_day", "_cx", "_cy"]
-    nodes = (rows.groupBy(*node_cols)
-             .agg(F.min(key).alias("_label"), F.count(F.lit(1)).alias("_rows"),
-                  F.collect_set(F.struct("x", "y")).alias("_pts"))
-             .checkpoint(eager=True))
+    nodes = materialize(rows.groupBy(*node_cols)
+                        .agg(F.min(key).alias("_label"), F.count(F.lit(1)).alias("_rows"),
+                             F.collect_set(F.struct("x", "y")).alias("_pts")), "cluster-nodes")
 
     offsets = [(dx, dy) for dx in range(-_REACH, _REACH + 1) for dy in range(-_REACH, _REACH + 1)
                if (dx, dy) > (0, 0)]
@@ -50,12 +49,12 @@ def linked_clusters(points: DataFrame, distance: float = 100.0, key: str = "row_
     d2 = F.lit(float(distance) ** 2)
     linked = F.exists("_a", lambda p: F.exists(
         "_b", lambda q: (p["x"] - q["x"]) ** 2 + (p["y"] - q["y"]) ** 2 <= d2))
-    edges = (a.join(b, node_cols).filter(linked)
-             .select("_day", "_ax", "_ay", F.col("_cx").alias("_bx"), F.col("_cy").alias("_by"))
-             .checkpoint(eager=True))
+    edges = materialize(a.join(b, node_cols).filter(linked)
+                        .select("_day", "_ax", "_ay", F.col("_cx").alias("_bx"),
+                                F.col("_cy").alias("_by")), "cluster-edges")
 
     labels = nodes.select(*node_cols, "_label")
-    for _ in range(max_rounds):
+    while True:
         la = labels.select("_day", F.col("_cx").alias("_ax"), F.col("_cy").alias("_ay"),
                            F.col("_label").alias("_la"))
         lb = labels.select("_day", F.col("_cx").alias("_bx"), F.col("_cy").alias("_by"),
@@ -66,11 +65,11 @@ def linked_clusters(points: DataFrame, distance: float = 100.0, key: str = "row_
                   .unionByName(pairs.select("_day", F.col("_bx").alias("_cx"),
                                             F.col("_by").alias("_cy"), F.col("_la").alias("_offer")))
                   .groupBy(*node_cols).agg(F.min("_offer").alias("_offer")))
-        updated = (labels.join(offers, node_cols, "left")
-                   .select(*node_cols, F.least("_label", F.coalesce("_offer", "_label"))
-                           .alias("_label"),
-                           (F.col("_offer") < F.col("_label")).alias("_changed"))
-                   .checkpoint(eager=True))
+        updated = materialize(labels.join(offers, node_cols, "left")
+                              .select(*node_cols, F.least("_label", F.coalesce("_offer", "_label"))
+                                      .alias("_label"),
+                                      (F.col("_offer") < F.col("_label")).alias("_changed")),
+                              "cluster-labels")
         labels = updated.select(*node_cols, "_label")
         if updated.filter(F.col("_changed")).isEmpty():
             break

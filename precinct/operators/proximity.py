@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from precinct.operators.dimensions import DEFAULT_BROADCAST_ROWS, bounded_broadcast
-from precinct.session import checkpoint_dir
+from precinct.session import materialize
 
 _NEIGHBOURS = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1)]
 
@@ -121,7 +121,6 @@ def nearest_site(points: DataFrame, sites: DataFrame, key: str = "row_id", x: st
 
 def _nearest_by_rounds(located: DataFrame, site_rows: DataFrame, key: str, x: str, y: str,
                        size: float) -> DataFrame:
-    checkpoint_dir(located.sparkSession)
     offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
                         for dx, dy in _NEIGHBOURS])
     remaining = located
@@ -137,11 +136,12 @@ def _nearest_by_rounds(located: DataFrame, site_rows: DataFrame, key: str, x: st
         d2 = (F.col("sx") - F.col(x)) * (F.col("sx") - F.col(x)) + \
              (F.col("sy") - F.col(y)) * (F.col("sy") - F.col(y))
         best = cand.groupBy(key).agg(F.min(F.struct(d2.alias("d2"), F.col("name"))).alias("_b"))
-        done = (best.filter(F.sqrt("_b.d2") < F.lit(size))
-                .select(key, F.col("_b.name").alias("site_name"),
-                        F.sqrt("_b.d2").alias("distance_m"))).checkpoint(eager=True)
+        done = materialize(best.filter(F.sqrt("_b.d2") < F.lit(size))
+                           .select(key, F.col("_b.name").alias("site_name"),
+                                   F.sqrt("_b.d2").alias("distance_m")), "nearest-found")
         found.append(done)
-        remaining = remaining.join(done.select(key), key, "left_anti").checkpoint(eager=True)
+        remaining = materialize(remaining.join(done.select(key), key, "left_anti"),
+                                "nearest-remaining")
         if remaining.isEmpty():
             break
         size *= 4.0

@@ -12,21 +12,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from precinct.session import checkpoint_dir
+from precinct.session import materialize
 
 
 def global_rank(df: DataFrame, order: list[Column | str], name: str = "rank") -> DataFrame:
     """Add ``name``: 1 for the first row in ``order``, rising by 1, no gaps.
 
     ``order`` must be a total order (ties make the numbering arbitrary among
-    tied rows).  The sorted, tagged rows are checkpointed so that the counts
-    and the numbering read the same partitioning even after a lost executor.
+    tied rows).  The sorted, tagged rows are written once to the shared
+    checkpoint folder, so the counts and the numbering read the same rows
+    even after a lost executor.
     """
-    checkpoint_dir(df.sparkSession)
-    tagged = (df.orderBy(*order)
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_mid", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+    tagged = materialize(df.orderBy(*order)
+                         .withColumn("_pid", F.spark_partition_id())
+                         .withColumn("_mid", F.monotonically_increasing_id()), "rank")
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))

@@ -19,7 +19,6 @@ def build_session(master: str = "local[*]", app: str = "precinct",
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
-        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "128m")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -55,3 +54,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A folder under the shared checkpoint folder for job intermediates."""
     base = checkpoint_dir(spark)
     return os.path.join(base, name) if "://" not in base else base.rstrip("/") + "/" + name
+
+
+def materialize(df, name: str):
+    """Write ``df`` once as Parquet under the shared checkpoint folder and
+    read it back, cutting the lineage.
+
+    Unlike ``DataFrame.checkpoint``, which computes its input twice unless it
+    is cached first, this runs the plan once and stores it columnar.  Each
+    call writes a new folder, so concurrent jobs never share one.
+    """
+    import uuid
+
+    path = scratch_path(df.sparkSession, f"{name}-{uuid.uuid4().hex}")
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
