@@ -13,6 +13,7 @@ then rings (outer ring first, holes after), then vertices.
 
 from __future__ import annotations
 
+import functools
 import math
 from dataclasses import dataclass
 
@@ -245,7 +246,25 @@ def _lambert_inverse_stages(lc: LambertConic):
     return [s1, s2, s3]
 
 
-def stage_points(df, x: str, y: str, stages, out_x: str, out_y: str, tmp: str = "_geo"):
+_CHAINS: dict[tuple[str, str, str], Column] = {}
+
+
+def _point_chain(stages_key: str, stages_factory, x_in: str, y_in: str) -> Column:
+    # The chain reads two named input columns only, so one expression built
+    # per process serves every DataFrame that provides those columns.
+    key = (stages_key, x_in, y_in)
+    if key not in _CHAINS:
+        point = F.array(F.struct(F.col(x_in).cast("double").alias("x"),
+                                 F.col(y_in).cast("double").alias("y")))
+        for stage in stages_factory():
+            point = F.transform(point, stage)
+        present = F.col(x_in).isNotNull() & F.col(y_in).isNotNull()
+        _CHAINS[key] = F.when(present, point[0])
+    return _CHAINS[key]
+
+
+def stage_points(df, x: str, y: str, stages_factory, out_x: str, out_y: str,
+                 stages_key: str, tmp: str = "_geo"):
     """Run projection stages over two columns of a DataFrame.
 
     Each stage runs inside an array lambda over a one-element array, so its
@@ -253,14 +272,11 @@ def stage_points(df, x: str, y: str, stages, out_x: str, out_y: str, tmp: str =
     into the next stage's expression by the optimizer.  Both outputs are null
     when either input is null.
     """
-    present = F.col(x).isNotNull() & F.col(y).isNotNull()
-    point = F.array(F.struct(F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y")))
-    for stage in stages:
-        point = F.transform(point, stage)
-    df = df.withColumn(tmp, F.when(present, point[0]))
-    return (df.withColumn(out_x, F.col(tmp)["x"])
-              .withColumn(out_y, F.col(tmp)["y"])
-              .drop(tmp))
+    x_in, y_in = f"{tmp}_x", f"{tmp}_y"
+    chain = _point_chain(stages_key, stages_factory, x_in, y_in)
+    df = df.withColumns({x_in: F.col(x), y_in: F.col(y)}).withColumn(tmp, chain)
+    return (df.withColumns({out_x: F.col(tmp)["x"], out_y: F.col(tmp)["y"]})
+              .drop(tmp, x_in, y_in))
 
 
 def _vertexwise(stage):
@@ -287,13 +303,15 @@ def stage_geometry(geom: Column, stages) -> Column:
 def utm_to_lonlat(df, x: str, y: str, lon: str = "lon", lat: str = "lat",
                   tm: TransverseMercator = UTM_17N):
     """Add lon and lat (degrees) from UTM easting and northing (metres)."""
-    return stage_points(df, x, y, _tm_inverse_stages(tm), lon, lat)
+    return stage_points(df, x, y, functools.partial(_tm_inverse_stages, tm), lon, lat,
+                        f"tm-inverse-{tm}")
 
 
 def lonlat_to_utm(df, lon: str, lat: str, x: str = "x", y: str = "y",
                   tm: TransverseMercator = UTM_17N):
     """Add UTM easting and northing (metres) from lon and lat (degrees)."""
-    return stage_points(df, lon, lat, _tm_forward_stages(tm), x, y)
+    return stage_points(df, lon, lat, functools.partial(_tm_forward_stages, tm), x, y,
+                        f"tm-forward-{tm}")
 
 
 def lambert_to_lonlat_geometry(geom: Column, lc: LambertConic = STATCAN_LAMBERT) -> Column:

@@ -1,9 +1,9 @@
 """Whole jobs with their outputs: cleaning, census, reports and exports.
 
 These functions run end to end and write files.  Each one builds a lazy
-plan, persists only where the plan is reused by several writes, and leaves
-all per-row work on the executors; only counts and small summaries reach
-the driver for logging.
+plan; where several outputs reuse one intermediate, it is written once as a
+table in the shared checkpoint folder.  All per-row work stays on the
+executors; only counts and small summaries reach the driver for logging.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +19,7 @@ from precinct.operators.feeds import FEEDS, UNIFIED_COLUMNS, normalize, union_fe
 from precinct.plans import census as census_jobs
 from precinct.plans.cleaning import GATE_FEEDS
 from precinct.plans.reports import prepare
-from precinct.session import use_utc
+from precinct.session import materialize, use_utc
 from precinct.sources import geojson, sinks
 from precinct.sources.tables import read_table
 
@@ -52,24 +51,23 @@ def run_cleaning(spark: SparkSession, feeds: dict[str, DataFrame], taxonomy_df:
             quality.assert_gate(g)
     lookup = taxonomy.taxonomy_lookup(taxonomy_df)
     parts = [normalize(raw, FEEDS[name], lookup) for name, raw in feeds.items()]
-    unified = union_feeds(parts).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if unified.isEmpty():
-            raise EmptyInputError("all feeds are empty; nothing written")
-        if not allow_failures:
-            taxonomy.verify_mappings(unified, taxonomy_df)
-        sinks.write_csv(quality.quarantine_invalid(unified).select(*UNIFIED_COLUMNS,
-                                                                   "validation_errors"),
-                        f"{out_dir.rstrip('/')}/quarantine")
-        valid = quality.filter_valid(unified)
-        clean = dedup.deduplicate_incidents(valid)
-        sinks.write_csv(clean, f"{out_dir.rstrip('/')}/unified")
-        summary = {
-            "validation": [r.asDict() for r in quality.validation_summary(unified).collect()],
-            "dedup": dedup.dedup_summary(valid, clean).first().asDict(),
-        }
-    finally:
-        unified.unpersist()
+    # The union feeds four outputs; it is written once to the shared
+    # checkpoint folder so the feeds are read and normalised only once.
+    unified = materialize(union_feeds(parts), "unified")
+    if unified.isEmpty():
+        raise EmptyInputError("all feeds are empty; nothing written")
+    if not allow_failures:
+        taxonomy.verify_mappings(unified, taxonomy_df)
+    sinks.write_csv(quality.quarantine_invalid(unified).select(*UNIFIED_COLUMNS,
+                                                               "validation_errors"),
+                    f"{out_dir.rstrip('/')}/quarantine")
+    valid = quality.filter_valid(unified)
+    clean = dedup.deduplicate_incidents(valid)
+    sinks.write_csv(clean, f"{out_dir.rstrip('/')}/unified")
+    summary = {
+        "validation": [r.asDict() for r in quality.validation_summary(unified).collect()],
+        "dedup": dedup.dedup_summary(valid, clean).first().asDict(),
+    }
     log.info("cleaning summary: %s", summary)
     return summary
 
@@ -107,14 +105,10 @@ def run_census(spark: SparkSession, out_path: str, boundaries: DataFrame | None
         boundaries = read_table(spark, data_dir, "da_boundaries")
     if profile_wide is None:
         profile_wide = census_jobs.census_pivot(spark, data_dir)
-    areas = census_jobs.build_census_areas(boundaries, profile_wide)
-    areas = areas.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        geojson.write_features(areas, out_path)
-        totals = areas.agg(F.count(F.lit(1)).alias("areas"),
-                           F.sum("Population").alias("total_population")).first().asDict()
-    finally:
-        areas.unpersist()
+    areas = materialize(census_jobs.build_census_areas(boundaries, profile_wide), "census-areas")
+    geojson.write_features(areas, out_path)
+    totals = areas.agg(F.count(F.lit(1)).alias("areas"),
+                       F.sum("Population").alias("total_population")).first().asDict()
     log.info("census areas written: %s", totals)
     return totals
 
@@ -143,7 +137,7 @@ def report_cube(prepared: DataFrame) -> DataFrame:
 
 def all_reports(prepared: DataFrame, populations: DataFrame) -> dict[str, DataFrame]:
     """Every municipal report, in long form, keyed by its output name."""
-    cube = report_cube(prepared).persist(StorageLevel.MEMORY_AND_DISK)
+    cube = materialize(report_cube(prepared), "report-cube")
     out = {name: fn(cube) for name, fn in REPORTS.items()}
     by_muni = out["1_incidents_by_municipality"]
     out["3_per_capita_rate"] = reports.with_rates(by_muni, populations)
