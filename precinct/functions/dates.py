@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from precinct.functions.text import as_col, nullify, parse_long
+from precinct.functions.text import as_col, nullify, parse_long, strip
 
 # Month abbreviations accepted by date_from_parts (exact, case-sensitive).
 MONTH_ABBREVIATIONS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun",
@@ -26,6 +26,9 @@ _OFFSET = r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)?"
 _YMD = r"^([0-9]{4})[-/]([0-9]{1,2})[-/]([0-9]{1,2})([ T]" + _TIME + r" ?" + _OFFSET + r")?$"
 # month/day/year, optional time with optional AM/PM.
 _MDY = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})( " + _TIME + r"( ?[AaPp][Mm])?)?$"
+# Both forms in one pattern: groups 1-3 hold year, month, day of the first
+# form, groups 9-11 month, day, year of the second.
+_EITHER = "^(?:" + _YMD[1:-1] + "|" + _MDY[1:-1] + ")$"
 
 
 def make_date_or_null(year: Column, month: Column, day: Column) -> Column:
@@ -71,7 +74,7 @@ def date_from_text(text: Column | str) -> Column:
     written: time and offset are ignored.  Both forms are rewritten to
     ``year-month-day`` and parsed once, strictly, so impossible dates give null.
     """
-    t = F.regexp_replace(nullify(as_col(text)), r"(?U)^\s+|\s+$", "")
-    canonical = (F.when(t.rlike(_YMD), F.regexp_replace(t, _YMD, "$1-$2-$3"))
-                 .when(t.rlike(_MDY), F.regexp_replace(t, _MDY, "$3-$1-$2")))
+    t = strip(nullify(as_col(text)))
+    # Groups of the form that did not match expand to nothing.
+    canonical = F.when(t.rlike(_EITHER), F.regexp_replace(t, _EITHER, "$1$11-$2$9-$3$10"))
     return F.try_to_date(canonical, "yyyy-M-d")

@@ -31,9 +31,11 @@ NULL_TOKENS = (
     "#NA",
 )
 
-# Outer white space as Python's str.strip sees it: Unicode white space plus
-# the four ASCII information separators.
-_OUTER_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
+# Outer white space as Python's str.strip sees it: the Unicode White_Space
+# characters plus the four ASCII information separators.
+WHITE_SPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+               + "".join(chr(c) for c in range(0x2000, 0x200B))
+               + "\u2028\u2029\u202f\u205f\u3000")
 
 # Integer text: optional sign, digits, optional zero fraction ("2019.0").
 LONG_PATTERN = r"^[+-]?[0-9]+(\.0+)?$"
@@ -58,9 +60,17 @@ def nullify(c: Column | str) -> Column:
     return F.when(F.array_contains(_null_token_array(), c), F.lit(None).cast("string")).otherwise(c)
 
 
+@functools.cache
+def _white_space() -> Column:
+    return F.lit(WHITE_SPACE)
+
+
 def strip(c: Column | str) -> Column:
-    """Remove Unicode white space from both ends (null stays null)."""
-    return F.regexp_replace(as_col(c), _OUTER_SPACE, "")
+    """Remove Unicode white space from both ends (null stays null).
+
+    A character-set trim, not a regular expression.
+    """
+    return F.btrim(as_col(c), _white_space())
 
 
 def parse_long(c: Column | str) -> Column:
