@@ -311,3 +311,93 @@ RAW_SCHEMA_GATE_SQL = "WITH g AS (\n" + "\n  UNION ALL\n".join(
     _gate_sql(t, quality.RAW_NUMERIC_COLUMNS[GATE_FEEDS[t]]) for t in FEEDS) + \
     "\n)\nSELECT feed, column_name, bad_cells, " \
     "SUM(bad_cells) OVER (PARTITION BY feed) = 0 AS passed FROM g"
+
+# York rows for checks that only need to know whether a point exists: the
+# reprojected value is not computed in SQL, only its presence (both x and y
+# numeric) is kept, as lat = lon = 0.
+_YORK_PRESENCE_SQL = f"""SELECT row_id, source_file AS source_file_name,
+  {sqltext.nullify('UniqueIdentifier')} AS source_identifier, 'York' AS region,
+  {sqltext.nullify('Occurrence_Type')} AS original_crime_type,
+  {_category_sql(sqltext.nullify('Occurrence_Type'))} AS mapped_crime_category,
+  {sqltext.date_from_text('Occurrence_Date')} AS occurrence_date,
+  CASE WHEN {sqltext.parse_double(sqltext.nullify('x'))} IS NOT NULL
+        AND {sqltext.parse_double(sqltext.nullify('y'))} IS NOT NULL THEN 0.0 END AS lat,
+  CASE WHEN {sqltext.parse_double(sqltext.nullify('x'))} IS NOT NULL
+        AND {sqltext.parse_double(sqltext.nullify('y'))} IS NOT NULL THEN 0.0 END AS lon,
+  {sqltext.nullify('Municipality')} AS municipality
+FROM york_occurrences"""
+
+# All unified rows with their load order (feed rank, file name, row id);
+# York coordinates carry presence only.
+UNIFIED_ROWS_SQL = f"""(
+  SELECT 1 AS feed_rank, * FROM ({NORMALIZE_DURHAM_SQL})
+  UNION ALL SELECT 2, * FROM ({NORMALIZE_HALTON_SQL})
+  UNION ALL SELECT 3, * FROM ({NORMALIZE_PEEL_SQL})
+  UNION ALL SELECT 4, * FROM ({NORMALIZE_TORONTO_HISTORY_SQL})
+  UNION ALL SELECT 4, * FROM ({NORMALIZE_TORONTO_SNAPSHOTS_SQL})
+  UNION ALL SELECT 5, * FROM ({_YORK_PRESENCE_SQL})
+)"""
+
+_VALID = " AND ".join(f"{c} IS NOT NULL" for c in quality.REQUIRED_COLUMNS)
+
+VALID_ROWS_SQL = f"(SELECT * FROM {UNIFIED_ROWS_SQL} WHERE {_VALID})"
+
+# One row per identifier: the first valid row, relabelled for multi-offence ids.
+CLEAN_ROWS_SQL = f"""(
+  SELECT first.source_file_name, id AS source_identifier, first.region,
+    CASE WHEN len(labels) > 1 THEN array_to_string(labels, ' && ')
+         ELSE first.original_crime_type END AS original_crime_type,
+    CASE WHEN len(labels) > 1 THEN 'MULTIPLE' ELSE first.mapped_crime_category END
+      AS mapped_crime_category,
+    first.occurrence_date, first.lat, first.lon, first.municipality
+  FROM (
+    SELECT source_identifier AS id,
+      arg_min(struct_pack(source_file_name, region, original_crime_type, mapped_crime_category,
+                          occurrence_date, lat, lon, municipality),
+              struct_pack(feed_rank, source_file_name, row_id)) AS first,
+      list_sort(list_distinct(list(original_crime_type))) AS labels
+    FROM {VALID_ROWS_SQL} v GROUP BY source_identifier
+  )
+)"""
+
+_REASONS = ", ".join(f"CASE WHEN {c} IS NULL THEN 'not_nullable on [{c}]' END"
+                     for c in quality.REQUIRED_COLUMNS)
+
+QUARANTINE_ROWS_SQL = f"""(
+  SELECT *, concat_ws('; ', {_REASONS}) AS validation_errors
+  FROM {UNIFIED_ROWS_SQL} WHERE NOT ({_VALID})
+)"""
+
+VALIDATION_SUMMARY_SQL = f"""WITH u AS {UNIFIED_ROWS_SQL},
+counts AS (
+  SELECT count(*) FILTER (WHERE {_VALID}) AS valid_rows,
+         count(*) FILTER (WHERE NOT ({_VALID})) AS invalid_rows FROM u
+),
+reasons AS (
+""" + "\n  UNION ALL\n".join(
+    f"  SELECT 'not_nullable on [{c}]' AS reason, count(*) FILTER (WHERE {c} IS NULL) AS n FROM u"
+    for c in quality.REQUIRED_COLUMNS) + f"""
+),
+rows AS (
+  SELECT reason, n FROM reasons WHERE n > 0
+  UNION ALL SELECT '*total*', sum(n) FROM reasons
+)
+SELECT reason, CAST(n AS BIGINT) AS rows_failing, CAST(valid_rows AS BIGINT) AS valid_rows,
+  CAST(invalid_rows AS BIGINT) AS invalid_rows
+FROM rows, counts"""
+
+MULTI_OFFENCE_LABELS_SQL = f"""SELECT source_identifier, array_to_string(labels, ' && ') AS label
+FROM (SELECT source_identifier, list_sort(list_distinct(list(original_crime_type))) AS labels
+      FROM {VALID_ROWS_SQL} v GROUP BY source_identifier)
+WHERE len(labels) > 1"""
+
+DEDUP_SUMMARY_SQL = f"""SELECT CAST((SELECT count(*) FROM {VALID_ROWS_SQL} v) AS BIGINT) AS rows_before,
+  CAST(count(*) AS BIGINT) AS rows_after,
+  CAST((SELECT count(*) FROM {VALID_ROWS_SQL} v) - count(*) AS BIGINT) AS rows_removed,
+  CAST(count(*) FILTER (WHERE mapped_crime_category = 'MULTIPLE') AS BIGINT) AS multiple
+FROM {CLEAN_ROWS_SQL} c"""
+
+UNMAPPED_TYPES_SQL = f"""SELECT DISTINCT {sqltext.strip('original_crime_type')} AS label
+FROM {UNIFIED_ROWS_SQL} u
+WHERE original_crime_type IS NOT NULL AND {sqltext.strip('original_crime_type')} <> ''
+  AND {sqltext.strip('original_crime_type')} NOT IN (SELECT label FROM offence_taxonomy)"""

@@ -11,6 +11,7 @@ from precinct.functions.dates import date_from_text
 from precinct.functions.text import nullify, parse_double, strip
 from precinct.operators import profile, quality
 from precinct.plans.cleaning import clean_incidents, unified
+from precinct.plans import cleaning as cleaning_sql
 from precinct.plans import sqltext
 from precinct.session import use_utc
 from precinct.sources.tables import read_table
@@ -238,3 +239,79 @@ removed AS (
 )
 SELECT * FROM added_changed WHERE change IS NOT NULL
 UNION ALL SELECT * FROM removed"""
+
+_CLEAN = cleaning_sql.CLEAN_ROWS_SQL
+_UNIFIED = cleaning_sql.UNIFIED_ROWS_SQL
+
+DATASET_OVERVIEW_SQL = f"""SELECT CAST(count(*) AS BIGINT) AS row_count, 9 AS column_count,
+  min(occurrence_date) AS first_date, max(occurrence_date) AS last_date FROM {_CLEAN} c"""
+
+CATEGORY_COUNTS_SQL = f"""SELECT mapped_crime_category, CAST(count(*) AS BIGINT) AS incidents
+FROM {_CLEAN} c GROUP BY 1"""
+
+MULTIPLE_BY_REGION_SQL = f"""SELECT region, CAST(count(*) AS BIGINT) AS incidents FROM {_CLEAN} c
+WHERE mapped_crime_category = 'MULTIPLE' GROUP BY 1"""
+
+EARLY_RECORDS_SHARE_SQL = f"""SELECT CAST(early AS BIGINT) AS early_rows, CAST(n AS BIGINT) AS all_rows,
+  CASE WHEN n = 0 THEN NULL ELSE {sqltext.round_half_even('CAST(early AS DOUBLE) / n * 100', 2)} END
+    AS early_pct
+FROM (SELECT count(*) FILTER (WHERE occurrence_date < DATE '2010-01-01') AS early, count(*) AS n
+      FROM {_CLEAN} c)"""
+
+EARLY_RECORDS_BY_REGION_YEAR_SQL = f"""SELECT region, CAST(year(occurrence_date) AS INTEGER) AS year,
+  CAST(count(*) AS BIGINT) AS incidents
+FROM {_CLEAN} c WHERE occurrence_date < DATE '2010-01-01' GROUP BY 1, 2"""
+
+EARLY_RECORDS_BY_FILE_SQL = f"""SELECT source_file_name, CAST(count(*) AS BIGINT) AS incidents
+FROM {_CLEAN} c WHERE occurrence_date < DATE '2010-01-01' GROUP BY 1"""
+
+RECENT_YEAR_COVERAGE_SQL = f"""SELECT CAST(year AS INTEGER) AS year, CAST(n AS BIGINT) AS incidents FROM (
+  SELECT year(occurrence_date) AS year, count(*) AS n FROM {_CLEAN} c
+  WHERE region = 'Toronto' AND occurrence_date IS NOT NULL GROUP BY 1
+  ORDER BY year DESC LIMIT 5)"""
+
+CATEGORY_ROLLUP_SQL = f"""SELECT CAST(bit_count(grouping(region, mapped_crime_category, year)) AS INTEGER)
+    AS grouping_level, region, mapped_crime_category, year, CAST(count(*) AS BIGINT) AS incidents
+FROM (SELECT region, mapped_crime_category, CAST(year(occurrence_date) AS INTEGER) AS year
+      FROM {_CLEAN} c)
+GROUP BY ROLLUP (region, mapped_crime_category, year)"""
+
+MONTHLY_CATEGORY_TREND_SQL = f"""SELECT region, mapped_crime_category,
+  CAST(date_trunc('month', occurrence_date) AS DATE) AS month, CAST(count(*) AS BIGINT) AS incidents
+FROM {_CLEAN} c WHERE occurrence_date IS NOT NULL GROUP BY 1, 2, 3"""
+
+ROLLING_TWELVE_MONTH_COUNTS_SQL = f"""WITH m AS (
+  SELECT region, CAST(date_trunc('month', occurrence_date) AS DATE) AS month, count(*) AS n
+  FROM {_CLEAN} c WHERE occurrence_date IS NOT NULL GROUP BY 1, 2
+),
+span AS (SELECT region, min(month) AS lo, max(month) AS hi FROM m GROUP BY 1),
+g AS (
+  SELECT region, CAST(unnest(generate_series(lo, hi, INTERVAL 1 MONTH)) AS DATE) AS month FROM span
+),
+f AS (SELECT g.region, g.month, COALESCE(m.n, 0) AS incidents FROM g LEFT JOIN m USING (region, month))
+SELECT region, month, CAST(incidents AS BIGINT) AS incidents,
+  CAST(sum(incidents) OVER (PARTITION BY region ORDER BY month
+       ROWS BETWEEN 11 PRECEDING AND CURRENT ROW) AS BIGINT) AS rolling_12
+FROM f"""
+
+QUARANTINE_BY_FEED_SQL = f"""SELECT region, source_file_name, validation_errors,
+  CAST(count(*) AS BIGINT) AS rows
+FROM {cleaning_sql.QUARANTINE_ROWS_SQL} q GROUP BY 1, 2, 3"""
+
+FEED_FRESHNESS_SQL = f"""SELECT region, source_file_name, CAST(count(*) AS BIGINT) AS rows,
+  CAST(count(occurrence_date) AS BIGINT) AS dated_rows, min(occurrence_date) AS earliest_date,
+  max(occurrence_date) AS latest_date
+FROM {_UNIFIED} u GROUP BY 1, 2"""
+
+NULL_PROFILE_SQL = "WITH u AS " + _UNIFIED + ",\nn AS (\n" + "\n  UNION ALL\n".join(
+    f"  SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS nulls, count(*) AS n "
+    f"FROM u" for c in ("source_file_name", "source_identifier", "region", "original_crime_type",
+                        "mapped_crime_category", "occurrence_date", "lat", "lon", "municipality")) + f"""
+)
+SELECT column_name, CAST(nulls AS BIGINT) AS nulls, CAST(n - nulls AS BIGINT) AS non_nulls,
+  {sqltext.round_half_even('CAST(nulls AS DOUBLE) / n * 100', 1)} AS null_pct
+FROM n WHERE nulls > 0"""
+
+CROSS_REGION_ID_COLLISIONS_SQL = f"""SELECT source_identifier,
+  list_sort(list_distinct(list(region))) AS regions, CAST(count(*) AS BIGINT) AS valid_rows
+FROM {cleaning_sql.VALID_ROWS_SQL} v GROUP BY 1 HAVING count(DISTINCT region) > 1"""

@@ -35,6 +35,28 @@ QUERIES = {
     "municipality_spelling_variants": (profiling.municipality_spelling_variants,
                                        profiling.MUNICIPALITY_SPELLING_VARIANTS_SQL),
     "report_delay_profile": (profiling.report_delay_profile, profiling.REPORT_DELAY_PROFILE_SQL),
+    "validation_summary": (cleaning.validation_summary, cleaning.VALIDATION_SUMMARY_SQL),
+    "multi_offence_labels": (cleaning.multi_offence_labels, cleaning.MULTI_OFFENCE_LABELS_SQL),
+    "dedup_summary": (cleaning.dedup_summary, cleaning.DEDUP_SUMMARY_SQL),
+    "unmapped_types": (cleaning.unmapped_types, cleaning.UNMAPPED_TYPES_SQL),
+    "dataset_overview": (profiling.dataset_overview, profiling.DATASET_OVERVIEW_SQL),
+    "category_counts": (profiling.category_counts, profiling.CATEGORY_COUNTS_SQL),
+    "multiple_by_region": (profiling.multiple_by_region, profiling.MULTIPLE_BY_REGION_SQL),
+    "early_records_share": (profiling.early_records_share, profiling.EARLY_RECORDS_SHARE_SQL),
+    "early_records_by_region_year": (profiling.early_records_by_region_year,
+                                     profiling.EARLY_RECORDS_BY_REGION_YEAR_SQL),
+    "early_records_by_file": (profiling.early_records_by_file, profiling.EARLY_RECORDS_BY_FILE_SQL),
+    "recent_year_coverage": (profiling.recent_year_coverage, profiling.RECENT_YEAR_COVERAGE_SQL),
+    "category_rollup": (profiling.category_rollup, profiling.CATEGORY_ROLLUP_SQL),
+    "monthly_category_trend": (profiling.monthly_category_trend,
+                               profiling.MONTHLY_CATEGORY_TREND_SQL),
+    "rolling_twelve_month_counts": (profiling.rolling_twelve_month_counts,
+                                    profiling.ROLLING_TWELVE_MONTH_COUNTS_SQL),
+    "quarantine_by_feed": (profiling.quarantine_by_feed, profiling.QUARANTINE_BY_FEED_SQL),
+    "feed_freshness": (profiling.feed_freshness, profiling.FEED_FRESHNESS_SQL),
+    "null_profile": (profiling.null_profile, profiling.NULL_PROFILE_SQL),
+    "cross_region_id_collisions": (profiling.cross_region_id_collisions,
+                                   profiling.CROSS_REGION_ID_COLLISIONS_SQL),
 }
 
 
