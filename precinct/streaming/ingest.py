@@ -60,18 +60,29 @@ def read_ingested(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def daily_counts(spark: SparkSession, landing_dir: str, schema: StructType, output_dir: str,
-                 checkpoint: str, max_files_per_trigger: int = 1) -> None:
+                 checkpoint: str, max_files_per_trigger: int = 1,
+                 late_limit: str | None = None) -> None:
     """Running incident counts per municipality and report day.
 
-    Counts live in checkpointed streaming state without a watermark, so
-    late rows for days already reported still update them; each batch writes
-    the keys it changed.
+    Counts live in checkpointed streaming state; each batch writes the keys
+    it changed.  By default there is no watermark, so rows arriving late for
+    days already reported still update their counts, and state keeps one
+    small row per municipality and day.  ``late_limit`` (such as
+    ``"90 days"``) sets a watermark on the report day instead: state for
+    older days is dropped and rows later than that limit are not counted.
     """
     rows = (_stream(spark, landing_dir, schema, max_files_per_trigger)
             .select(strip(nullify("Municipality")).alias("municipality"),
                     date_from_text("Report_Date").alias("report_day"))
             .filter(F.col("municipality").isNotNull() & F.col("report_day").isNotNull()))
-    counts = rows.groupBy("municipality", "report_day").agg(F.count(F.lit(1)).alias("incidents"))
+    if late_limit is not None:
+        rows = (rows.withColumn("_day_ts", F.col("report_day").cast("timestamp"))
+                .withWatermark("_day_ts", late_limit))
+        keys = ["municipality", "report_day", "_day_ts"]
+    else:
+        keys = ["municipality", "report_day"]
+    counts = (rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("incidents"))
+              .select("municipality", "report_day", "incidents"))
     query = (counts.writeStream.outputMode("update")
              .foreachBatch(_batch_writer(output_dir, lambda b: b))
              .option("checkpointLocation", checkpoint)

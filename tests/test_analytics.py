@@ -199,3 +199,17 @@ def test_approximate_aggregates_within_bounds(spark, tiny_dir):
         assert abs(approx[k] - n) <= 0.05 * n
     q = profiling.approx_daily_count_quantiles(spark, tiny_dir).collect()
     assert all(r.p50 <= r.p90 and r.days >= 1 for r in q)
+
+
+def test_daily_counts_with_late_limit_keeps_in_time_rows(spark, tiny_dir, scratch):
+    york = spark.read.parquet(f"{tiny_dir}/york_occurrences.parquet")
+    landing = os.path.join(scratch, "york")
+    _land([york], landing)
+    out, ckpt = os.path.join(scratch, "daily"), os.path.join(scratch, "ckpt")
+    ingest.daily_counts(spark, landing, york.schema, out, ckpt, late_limit="36500 days")
+    from precinct.functions.dates import date_from_text
+    from precinct.functions.text import nullify, strip
+    batch = (york.select(strip(nullify("Municipality")).alias("municipality"),
+                         date_from_text("Report_Date").alias("report_day"))
+             .dropna().groupBy("municipality", "report_day").agg(F.count(F.lit(1)).alias("incidents")))
+    assert sorted(ingest.read_daily_counts(spark, out).collect()) == sorted(batch.collect())
