@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from precinct.operators.dimensions import DEFAULT_BROADCAST_ROWS
+
 TOKEN_PATTERN = r"[\p{L}\p{N}]+"
 
 
@@ -54,12 +56,15 @@ def naive_bayes_guess(taxonomy: DataFrame, labels: DataFrame) -> DataFrame:
     hit_maps = hits.groupBy("label").agg(F.map_from_entries(
         F.collect_list(F.struct("category", "hit"))).alias("_hits"))
 
+    # One row holding every category (a proven-small list: counted first).
     class_list = classes.agg(F.collect_list(F.struct("category", "log_prior", "log_denominator"))
                              .alias("_classes")).withColumn("_k", F.lit(1))
+    if classes.count() <= DEFAULT_BROADCAST_ROWS:
+        class_list = F.broadcast(class_list)
     scored = (labels.select("label").distinct()
               .join(known, "label", "left").fillna(0, ["n_tokens"])
               .join(hit_maps, "label", "left")
-              .withColumn("_k", F.lit(1)).join(F.broadcast(class_list), "_k"))
+              .withColumn("_k", F.lit(1)).join(class_list, "_k"))
     scores = F.transform("_classes", lambda c: F.struct(
         (c["log_prior"] - F.col("n_tokens") * c["log_denominator"]
          + F.coalesce(F.try_element_at(F.col("_hits"), c["category"]), F.lit(0.0))).alias("s"),

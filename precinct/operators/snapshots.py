@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from precinct.functions.text import nullify
+from precinct.operators.dimensions import bounded_broadcast
 
 SNAPSHOT_COLUMNS = ("row_id", "source_file_name", "source_identifier", "original_crime_type",
                     "mapped_crime_category", "occurrence_date", "lat", "lon")
@@ -50,10 +51,10 @@ def change_log(raw: DataFrame, file_col: str = "snapshot_file") -> DataFrame:
                .groupBy("snapshot_file", "event_unique_id")
                .agg(F.array_sort(F.collect_set("t")).alias("content")))
     # The snapshot list is one row per landed snapshot: small and bounded.
-    order = content.select("snapshot_file").distinct()
+    order = rows.select("snapshot_file").distinct()
     nxt = order.select("snapshot_file", F.lead("snapshot_file").over(
         Window.orderBy("snapshot_file")).alias("next_file"))
-    prev = (content.join(F.broadcast(nxt), "snapshot_file")
+    prev = (content.join(bounded_broadcast(nxt), "snapshot_file")
             .filter(F.col("next_file").isNotNull())
             .select(F.col("next_file").alias("snapshot_file"), "event_unique_id",
                     F.col("content").alias("prev_content")))
