@@ -383,51 +383,13 @@ def _centroid_from_bound(b: Column) -> Column:
                                (tot["ny"] / den3 + oy).alias("y")))
 
 
-def _ring_crossings(r: Column, px: Column, py: Column) -> Column:
-    """Crossing count of a ray from (px, py) towards +x with the ring's edges."""
-    n = F.size(r)
-    idx = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
-
-    def step(acc, i):
-        a, b = r[i], r[(i + 1) % n]
-        straddles = (a["y"] > py) != (b["y"] > py)
-        x_at = (b["x"] - a["x"]) * (py - a["y"]) / (b["y"] - a["y"]) + a["x"]
-        return acc + F.when(straddles & (px < x_at), F.lit(1)).otherwise(F.lit(0))
-
-    return F.aggregate(idx, F.lit(0), step)
-
-
-def _ring_touches(r: Column, px: Column, py: Column) -> Column:
-    """True when (px, py) lies on one of the ring's edges."""
-    n = F.size(r)
-    idx = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
-
-    def on_edge(i):
-        a, b = r[i], r[(i + 1) % n]
-        cross = (b["x"] - a["x"]) * (py - a["y"]) - (b["y"] - a["y"]) * (px - a["x"])
-        return ((cross == 0)
-                & px.between(F.least(a["x"], b["x"]), F.greatest(a["x"], b["x"]))
-                & py.between(F.least(a["y"], b["y"]), F.greatest(a["y"], b["y"])))
-
-    return F.exists(idx, on_edge)
-
-
 def geometry_contains(geom: Column, px: Column, py: Column) -> Column:
     """True when the point lies in any polygon of the geometry.
 
     A point is in a polygon when it is inside or on the outer ring and not
     strictly inside a hole; points on a hole's edge count as inside.
     """
-
-    def in_polygon(p):
-        outer = p[0]
-        in_outer = _ring_touches(outer, px, py) | ((_ring_crossings(outer, px, py) % 2) == 1)
-        holes = F.slice(p, 2, F.greatest(F.size(p) - 1, F.lit(0)))
-        in_hole = F.exists(holes, lambda h: ((_ring_crossings(h, px, py) % 2) == 1)
-                           & ~_ring_touches(h, px, py))
-        return (F.size(p) > 0) & in_outer & ~in_hole
-
-    return F.coalesce(F.exists(geom, in_polygon), F.lit(False))
+    return edges_contain(geometry_edges(geom), px, py)
 
 
 def geometry_bbox(geom: Column) -> Column:
