@@ -61,12 +61,19 @@ def run_cleaning(spark: SparkSession, feeds: dict[str, DataFrame], taxonomy_df:
     sinks.write_csv(quality.quarantine_invalid(unified).select(*UNIFIED_COLUMNS,
                                                                "validation_errors"),
                     f"{out_dir.rstrip('/')}/quarantine")
-    valid = quality.filter_valid(unified)
-    clean = dedup.deduplicate_incidents(valid)
+    # Deduplicate once: the clean table is written to the checkpoint folder,
+    # then both the CSV output and the counts read it.
+    clean = materialize(dedup.deduplicate_incidents(quality.filter_valid(unified)), "clean")
     sinks.write_csv(clean, f"{out_dir.rstrip('/')}/unified")
+    validation = [r.asDict() for r in quality.validation_summary(unified).collect()]
+    after = clean.agg(F.count(F.lit(1)).alias("rows_after"),
+                      F.count_if(F.col("mapped_crime_category") == dedup.MULTIPLE)
+                      .alias("multiple")).first()
+    before = validation[0]["valid_rows"] if validation else 0
     summary = {
-        "validation": [r.asDict() for r in quality.validation_summary(unified).collect()],
-        "dedup": dedup.dedup_summary(valid, clean).first().asDict(),
+        "validation": validation,
+        "dedup": {"rows_before": before, "rows_after": after.rows_after,
+                  "rows_removed": before - after.rows_after, "multiple": after.multiple},
     }
     log.info("cleaning summary: %s", summary)
     return summary
