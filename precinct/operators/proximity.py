@@ -42,10 +42,19 @@ def site_cells(sites: DataFrame, radius: float, name: str = "site_name",
             .groupBy("_cx", "_cy").agg(F.collect_list("_s").alias("_sites")))
 
 
+# Cell keys for rows without coordinates: far below any real cell, spread
+# over 1024 values so that, in a shuffle join, they do not all land in one
+# task.  They never match a site cell.
+_NO_CELL = -(2 ** 62)
+
+
 def _with_cell_sites(points: DataFrame, sites: DataFrame, radius: float, x: str, y: str,
                      max_broadcast_cells: int) -> DataFrame:
     cells = bounded_broadcast(site_cells(sites, radius), max_broadcast_cells)
-    keyed = points.withColumn("_cx", _cell(F.col(x), radius)).withColumn("_cy", _cell(F.col(y), radius))
+    located = F.col(x).isNotNull() & F.col(y).isNotNull()
+    spread = F.lit(_NO_CELL) + F.pmod(F.monotonically_increasing_id(), F.lit(1024))
+    keyed = (points.withColumn("_cx", F.when(located, _cell(F.col(x), radius)).otherwise(spread))
+             .withColumn("_cy", F.when(located, _cell(F.col(y), radius)).otherwise(F.lit(0))))
     return keyed.join(cells, ["_cx", "_cy"], "left").drop("_cx", "_cy")
 
 
