@@ -9,7 +9,6 @@ inspected, tested and monitored on its own.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from precinct.functions.dates import date_from_epoch_ms, date_from_parts, date_from_text
 from precinct.functions.geo import utm_to_lonlat
@@ -17,7 +16,7 @@ from precinct.functions.text import nullify, parse_double
 from precinct.operators import dedup, quality, taxonomy
 from precinct.operators.feeds import (
     DURHAM, FEEDS, HALTON, PEEL, TORONTO_HISTORY, TORONTO_SNAPSHOTS, UNIFIED_COLUMNS, YORK,
-    ORDER_COLUMN, FeedSpec, normalize, union_feeds as union_parts, with_load_rank)
+    FeedSpec, normalize, union_feeds as union_parts, with_load_rank)
 from precinct.plans import sqltext
 from precinct.session import use_utc
 from precinct.sources.tables import read_table
