@@ -157,3 +157,18 @@ def incidents_per_area(points: DataFrame, areas: DataFrame, cell_deg: float = 0.
             .select("DAUID", F.coalesce("incidents", F.lit(0)).cast("long").alias("incidents"),
                     rate_per_1k(F.coalesce("incidents", F.lit(0)), F.col("Population"))
                     .alias("rate_per_1k")))
+
+
+def incidents_per_area_by(points: DataFrame, areas: DataFrame, keys: list[str],
+                          cell_deg: float = 0.01) -> DataFrame:
+    """``(DAUID, *keys, incidents, rate_per_1k)`` for each area and key value
+    that has incidents (no zero rows).  Identical points with equal keys are
+    counted together before the polygon test."""
+    located = (points.filter(F.col("lon").isNotNull() & F.col("lat").isNotNull())
+               .groupBy("lon", "lat", *keys).agg(F.count(F.lit(1)).alias("_n")))
+    hits = locate_points(located, areas.select("DAUID", "geometry"), cell_deg=cell_deg)
+    counts = hits.filter(F.col("DAUID").isNotNull()).groupBy("DAUID", *keys).agg(
+        F.sum("_n").alias("incidents"))
+    return (counts.join(areas.select("DAUID", "Population"), "DAUID")
+            .select("DAUID", *keys, F.col("incidents").cast("long"),
+                    rate_per_1k(F.col("incidents"), F.col("Population")).alias("rate_per_1k")))

@@ -85,6 +85,14 @@ def incidents_per_area(spark: SparkSession, data_dir: str) -> DataFrame:
                                      census_areas(spark, data_dir))
 
 
+def incidents_by_area_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean incidents per census area and occurrence year, with a rate per
+    1,000 residents; only areas and years with incidents."""
+    points = clean_incidents(spark, data_dir).select(
+        "lon", "lat", F.year("occurrence_date").cast("int").alias("year"))
+    return census.incidents_per_area_by(points, census_areas(spark, data_dir), ["year"])
+
+
 def area_rate_by_income_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incident rates of five equal-count bands of areas ordered by income."""
     per_area = incidents_per_area(spark, data_dir).select("DAUID", "incidents")

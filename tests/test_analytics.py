@@ -213,3 +213,12 @@ def test_daily_counts_with_late_limit_keeps_in_time_rows(spark, tiny_dir, scratc
                          date_from_text("Report_Date").alias("report_day"))
              .dropna().groupBy("municipality", "report_day").agg(F.count(F.lit(1)).alias("incidents")))
     assert sorted(ingest.read_daily_counts(spark, out).collect()) == sorted(batch.collect())
+
+
+def test_incidents_by_area_year_sums_to_per_area(spark, tiny_dir):
+    from precinct.plans import census as census_jobs
+    by_year = census_jobs.incidents_by_area_year(spark, tiny_dir)
+    totals = {r.DAUID: r.n for r in by_year.groupBy("DAUID").agg(F.sum("incidents").alias("n")).collect()}
+    per_area = {r.DAUID: r.incidents for r in census_jobs.incidents_per_area(spark, tiny_dir).collect()
+                if r.incidents > 0}
+    assert totals == per_area
