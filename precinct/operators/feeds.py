@@ -200,4 +200,4 @@ def union_feeds(parts: list[DataFrame]) -> DataFrame:
 
 def with_load_rank(unified: DataFrame, name: str = "load_rank") -> DataFrame:
     """Dense 1-based load rank: feed, then file name, then row id."""
-    return global_rank(unified, [F.col(ORDER_COLUMN)], name)
+    return global_rank(unified, [F.col(ORDER_COLUMN)], name, costly_input=True)

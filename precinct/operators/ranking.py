@@ -15,14 +15,19 @@ from pyspark.sql import functions as F
 from precinct.session import materialize
 
 
-def global_rank(df: DataFrame, order: list[Column | str], name: str = "rank") -> DataFrame:
+def global_rank(df: DataFrame, order: list[Column | str], name: str = "rank",
+                costly_input: bool = False) -> DataFrame:
     """Add ``name``: 1 for the first row in ``order``, rising by 1, no gaps.
 
     ``order`` must be a total order (ties make the numbering arbitrary among
     tied rows).  The sorted, tagged rows are written once to the shared
     checkpoint folder, so the counts and the numbering read the same rows
-    even after a lost executor.
+    even after a lost executor.  The sort samples its input before it
+    sorts it; with ``costly_input`` the input is written once first, so the
+    sample and the sort read stored rows instead of recomputing them.
     """
+    if costly_input:
+        df = materialize(df, "rank-input")
     tagged = materialize(df.orderBy(*order)
                          .withColumn("_pid", F.spark_partition_id())
                          .withColumn("_mid", F.monotonically_increasing_id()), "rank")
