@@ -100,26 +100,32 @@ def yearly(df: DataFrame, where: Column | None = None, extra: list[str] | None =
 
 
 def incidents_by_municipality(df: DataFrame) -> DataFrame:
+    """Yearly counts per municipality with row totals, both variants."""
     return yearly(df)
 
 
 def incidents_by_type(df: DataFrame) -> DataFrame:
+    """Yearly counts per municipality and raw occurrence type, both variants."""
     return yearly(df, extra=["occurrence_type"])
 
 
 def violent_counts(df: DataFrame) -> DataFrame:
+    """Yearly counts of rows grouped exactly as violent crime, both variants."""
     return yearly(df, where=F.col("special_grouping") == VIOLENT)
 
 
 def shootings_by_year(df: DataFrame) -> DataFrame:
+    """Yearly counts of rows flagged exactly as shootings, both variants."""
     return yearly(df, where=F.col("shooting") == SHOOTING)
 
 
 def hate_crimes_by_year(df: DataFrame) -> DataFrame:
+    """Yearly counts of rows flagged exactly as hate crimes, both variants."""
     return yearly(df, where=F.col("hate_crime") == HATE_CRIME)
 
 
 def property_vs_person(df: DataFrame) -> DataFrame:
+    """Yearly counts per municipality and offence group, both variants."""
     grouped = weighted(df).withColumn("crime_group", offence_group(F.col("occurrence_type")))
     return yearly(grouped, extra=["crime_group"])
 

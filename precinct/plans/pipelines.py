@@ -51,8 +51,8 @@ def run_cleaning(spark: SparkSession, feeds: dict[str, DataFrame], taxonomy_df:
             quality.assert_gate(g)
     lookup = taxonomy.taxonomy_lookup(taxonomy_df)
     parts = [normalize(raw, FEEDS[name], lookup) for name, raw in feeds.items()]
-    # The union feeds four outputs; it is written once to the shared
-    # checkpoint folder so the feeds are read and normalised only once.
+    # The unioned rows serve four outputs; they are written once to the
+    # shared checkpoint folder so the feeds are read and normalised once.
     unified = materialize(union_feeds(parts), "unified")
     if unified.isEmpty():
         raise EmptyInputError("all feeds are empty; nothing written")
