@@ -120,18 +120,6 @@ def run_census(spark: SparkSession, out_path: str, boundaries: DataFrame | None
     return totals
 
 
-REPORTS = {
-    "1_incidents_by_municipality": reports.incidents_by_municipality,
-    "2_incidents_by_municipality_crime_type": reports.incidents_by_type,
-    "4a_violent_crime_counts": reports.violent_counts,
-    "5_property_vs_person": reports.property_vs_person,
-    "7_status_breakdown": reports.status_breakdown,
-    "8_location_type": reports.location_distribution,
-    "9a_shootings": reports.shootings_by_year,
-    "9b_hate_crimes": reports.hate_crimes_by_year,
-}
-
-
 def report_cube(prepared: DataFrame) -> DataFrame:
     """Counts of prepared rows by every report dimension and the near flag.
 
@@ -143,15 +131,15 @@ def report_cube(prepared: DataFrame) -> DataFrame:
 
 
 def all_reports(prepared: DataFrame, populations: DataFrame) -> dict[str, DataFrame]:
-    """Every municipal report, in long form, keyed by its output name."""
-    cube = materialize(report_cube(prepared), "report-cube")
-    out = {name: fn(cube) for name, fn in REPORTS.items()}
-    by_muni = out["1_incidents_by_municipality"]
-    out["3_per_capita_rate"] = reports.with_rates(by_muni, populations)
-    out["4b_violent_crime_per_1k"] = reports.with_rates(out["4a_violent_crime_counts"], populations)
-    out["6_yoy_change"] = reports.yoy_change(by_muni)
-    out["10_anomaly_adjacent_summary"] = reports.near_site_summary(cube, by_muni)
-    return out
+    """Every municipal report, in long form, keyed by its output name.
+
+    The occurrences are aggregated once into the cube, every report's cells
+    are built from it in one pass and written once; each report then reads
+    its own slice of those cells.
+    """
+    cube = report_cube(prepared)
+    cells = materialize(reports.suite_cells(cube), "report-cells")
+    return reports.suite_reports(cells, populations)
 
 
 def run_report_suite(spark: SparkSession, occurrences: DataFrame, sites: DataFrame,

@@ -110,3 +110,30 @@ def test_report_suite_from_shared_cube_equals_direct_reports(spark, odd_dir):
     near = reports.near_site_summary(spark, odd_dir).collect()
     assert part("10_anomaly_adjacent_summary", "pct_of_all") == sorted(
         ("all", r.municipality, None, r.year, r.pct_of_all) for r in near)
+
+
+def test_every_suite_report_equals_its_direct_query(spark, odd_dir):
+    from precinct.plans import reports
+    from precinct.plans.reports import prepare
+    outs = pipelines.all_reports(prepare(read_table(spark, odd_dir, "york_occurrences"),
+                                         read_table(spark, odd_dir, "sites")),
+                                 read_table(spark, odd_dir, "municipalities"))
+    direct = {
+        "1_incidents_by_municipality": reports.incidents_by_municipality,
+        "2_incidents_by_municipality_crime_type": reports.incidents_by_type,
+        "3_per_capita_rate": reports.per_capita_rate,
+        "4a_violent_crime_counts": reports.violent_counts,
+        "4b_violent_crime_per_1k": reports.violent_rate,
+        "5_property_vs_person": reports.property_vs_person,
+        "6_yoy_change": reports.yoy_change,
+        "7_status_breakdown": reports.status_breakdown,
+        "8_location_type": reports.location_distribution,
+        "9a_shootings": reports.shootings_by_year,
+        "9b_hate_crimes": reports.hate_crimes_by_year,
+        "10_anomaly_adjacent_summary": reports.near_site_summary,
+    }
+    assert set(outs) == set(direct)
+    for name, job in direct.items():
+        want = job(spark, odd_dir)
+        got = outs[name].select(*want.columns)
+        assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr), name
