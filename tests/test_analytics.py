@@ -222,3 +222,26 @@ def test_incidents_by_area_year_sums_to_per_area(spark, tiny_dir):
     per_area = {r.DAUID: r.incidents for r in census_jobs.incidents_per_area(spark, tiny_dir).collect()
                 if r.incidents > 0}
     assert totals == per_area
+
+
+def test_ingested_snapshots_deduplicate_like_the_batch_job(spark, tiny_dir, scratch):
+    from precinct.operators import quality
+    from precinct.operators.feeds import FEEDS, ORDER_COLUMN, TORONTO_SNAPSHOTS
+    from precinct.plans import cleaning
+    snaps = spark.read.parquet(f"{tiny_dir}/toronto_snapshots.parquet")
+    tax = spark.read.parquet(f"{tiny_dir}/offence_taxonomy.parquet")
+    names = sorted(r[0] for r in snaps.select("snapshot_file").distinct().collect())
+    landing, out, ckpt = (os.path.join(scratch, n) for n in ("landing", "out", "ckpt"))
+    _land([snaps.filter(F.col("snapshot_file") == n) for n in names], landing)
+    ingest.ingest_snapshots(spark, landing, snaps.schema, tax, out, ckpt)
+    ingested = ingest.read_ingested(spark, out).withColumn(ORDER_COLUMN, F.struct(
+        F.lit(TORONTO_SNAPSHOTS.rank).alias("feed"), F.col("source_file_name").alias("file"),
+        F.col("row_id").alias("row")))
+    others = [normalize(spark.read.parquet(f"{tiny_dir}/{t}.parquet"), spec, tax)
+              for t, spec in FEEDS.items() if t != "toronto_snapshots"]
+    union = others[0]
+    for part in others[1:] + [ingested.select(*others[0].columns)]:
+        union = union.unionByName(part)
+    got = cleaning.clean_from_unified(quality.filter_valid(union))
+    batch = cleaning.clean_incidents(spark, tiny_dir)
+    assert sorted(got.collect()) == sorted(batch.collect())
