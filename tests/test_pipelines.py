@@ -137,3 +137,12 @@ def test_every_suite_report_equals_its_direct_query(spark, odd_dir):
         want = job(spark, odd_dir)
         got = outs[name].select(*want.columns)
         assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr), name
+
+
+def test_upsert_snapshots_writes_versions_equal_to_latest_rows(spark, tiny_dir, scratch):
+    from precinct.operators import snapshots
+    rows = cleaning.normalize_toronto_snapshots(spark, tiny_dir)
+    names = pipelines.upsert_snapshots(spark, rows, scratch)
+    assert names == sorted(names)
+    current = pipelines.read_current_snapshot_table(spark, scratch)
+    assert sorted(current.collect()) == sorted(snapshots.latest_snapshot_rows(rows).collect())
