@@ -245,3 +245,29 @@ def test_ingested_snapshots_deduplicate_like_the_batch_job(spark, tiny_dir, scra
     got = cleaning.clean_from_unified(quality.filter_valid(union))
     batch = cleaning.clean_incidents(spark, tiny_dir)
     assert sorted(got.collect()) == sorted(batch.collect())
+
+
+def test_streams_resume_without_double_counting(spark, tiny_dir, scratch):
+    york = spark.read.parquet(f"{tiny_dir}/york_occurrences.parquet")
+    landing, out, ckpt = (os.path.join(scratch, n) for n in ("york", "daily", "daily_ckpt"))
+    _land([york.filter(F.col("row_id") % 2 == 0)], landing)
+    ingest.daily_counts(spark, landing, york.schema, out, ckpt)
+    _land([york.filter(F.col("row_id") % 2 == 1)], landing)
+    ingest.daily_counts(spark, landing, york.schema, out, ckpt)
+    from precinct.functions.dates import date_from_text
+    from precinct.functions.text import nullify, strip
+    batch = (york.select(strip(nullify("Municipality")).alias("municipality"),
+                         date_from_text("Report_Date").alias("report_day"))
+             .dropna().groupBy("municipality", "report_day").agg(F.count(F.lit(1)).alias("incidents")))
+    assert sorted(ingest.read_daily_counts(spark, out).collect()) == sorted(batch.collect())
+
+    snaps = spark.read.parquet(f"{tiny_dir}/toronto_snapshots.parquet")
+    names = sorted(r[0] for r in snaps.select("snapshot_file").distinct().collect())
+    landing2, out2, ckpt2 = (os.path.join(scratch, n) for n in ("snaps", "pairs", "pairs_ckpt"))
+    half = len(names) // 2
+    _land([snaps.filter(F.col("snapshot_file") == n) for n in names[:half]], landing2)
+    ingest.first_seen_pairs(spark, landing2, snaps.schema, out2, ckpt2)
+    _land([snaps.filter(F.col("snapshot_file") == n) for n in names[half:]], landing2)
+    ingest.first_seen_pairs(spark, landing2, snaps.schema, out2, ckpt2)
+    emitted = spark.read.parquet(out2)
+    assert emitted.count() == emitted.select("event_unique_id", "crime_type").distinct().count()
