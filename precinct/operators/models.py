@@ -81,11 +81,13 @@ def naive_bayes_guess(taxonomy: DataFrame, labels: DataFrame) -> DataFrame:
                          (F.lit(1.0) / norm).alias("probability"))
 
 
-def kmeans_hotspots(points: DataFrame, k: int = 8, seed: int = 7, max_iter: int = 50,
-                    tol: float = 1e-4) -> DataFrame:
+def kmeans_hotspots(points: DataFrame, k: int = 8, seed: int = 7, max_iter: int = 200,
+                    tol: float = 1e-6) -> DataFrame:
     """Assign located points to k spatial clusters (Spark MLlib k-means).
 
-    Returns ``(row_id, cluster, centre_x, centre_y, distance_m)``.
+    Iterates until the centres move less than ``tol`` (or ``max_iter``
+    rounds).  Returns ``(row_id, cluster, centre_x, centre_y, distance_m,
+    iterations)``.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
@@ -95,6 +97,7 @@ def kmeans_hotspots(points: DataFrame, k: int = 8, seed: int = 7, max_iter: int
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features",
                    predictionCol="cluster").fit(features)
     centres = model.clusterCenters()
+    iterations = model.summary.numIter
     spark = points.sparkSession
     centre_df = spark.createDataFrame(
         [(i, float(c[0]), float(c[1])) for i, c in enumerate(centres)],
@@ -103,7 +106,8 @@ def kmeans_hotspots(points: DataFrame, k: int = 8, seed: int = 7, max_iter: int
     return (assigned.join(F.broadcast(centre_df), "cluster")
             .select("row_id", "cluster", "centre_x", "centre_y",
                     F.sqrt((F.col("x") - F.col("centre_x")) ** 2
-                           + (F.col("y") - F.col("centre_y")) ** 2).alias("distance_m")))
+                           + (F.col("y") - F.col("centre_y")) ** 2).alias("distance_m"),
+                    F.lit(iterations).cast("int").alias("iterations")))
 
 
 def clearance_classifier(incidents: DataFrame, label_value: str = "Solved",

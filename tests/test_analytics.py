@@ -271,3 +271,20 @@ def test_streams_resume_without_double_counting(spark, tiny_dir, scratch):
     ingest.first_seen_pairs(spark, landing2, snaps.schema, out2, ckpt2)
     emitted = spark.read.parquet(out2)
     assert emitted.count() == emitted.select("event_unique_id", "crime_type").distinct().count()
+
+
+def test_kmeans_assigns_every_located_point_to_its_nearest_centre(spark, tiny_dir):
+    from precinct.functions.text import nullify, parse_double
+    from precinct.plans import models as model_jobs
+    rows = model_jobs.kmeans_hotspots(spark, tiny_dir).collect()
+    york = spark.read.parquet(f"{tiny_dir}/york_occurrences.parquet").select(
+        "row_id", parse_double(nullify("x")).alias("x"), parse_double(nullify("y")).alias("y"))
+    points = {r.row_id: (r.x, r.y) for r in york.collect() if r.x is not None and r.y is not None}
+    assert {r.row_id for r in rows} == set(points)
+    centres = {r.cluster: (r.centre_x, r.centre_y) for r in rows}
+    for r in rows:
+        x, y = points[r.row_id]
+        d = {c: (cx - x) ** 2 + (cy - y) ** 2 for c, (cx, cy) in centres.items()}
+        assert d[r.cluster] <= min(d.values()) + 1e-6
+        assert abs(math.sqrt(d[r.cluster]) - r.distance_m) < 1e-6
+    assert rows[0].iterations >= 1
