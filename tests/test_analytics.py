@@ -288,3 +288,56 @@ def test_kmeans_assigns_every_located_point_to_its_nearest_centre(spark, tiny_di
         assert d[r.cluster] <= min(d.values()) + 1e-6
         assert abs(math.sqrt(d[r.cluster]) - r.distance_m) < 1e-6
     assert rows[0].iterations >= 1
+
+
+def test_forecast_matches_least_squares_by_hand(spark, tiny_dir):
+    import numpy as np
+    from precinct.plans import models as model_jobs
+    from precinct.plans.profiling import _york
+    got = {r.municipality: r for r in model_jobs.monthly_count_forecast(spark, tiny_dir).collect()}
+    york = _york(spark, tiny_dir).filter(F.col("municipality").isNotNull() & F.col("d").isNotNull())
+    monthly = {}
+    for r in york.select("municipality", F.trunc("d", "month").alias("m")).collect():
+        monthly.setdefault(r.municipality, {}).setdefault(r.m, 0)
+        monthly[r.municipality][r.m] += 1
+
+    def idx(d):
+        return (d.year - 1970) * 12 + d.month - 1
+    for muni, counts in monthly.items():
+        lo, hi = min(counts), max(counts)
+        series = [(i, counts.get(dt.date(1970 + i // 12, i % 12 + 1, 1), 0))
+                  for i in range(idx(lo), idx(hi) + 1)][-12:]
+        xs = np.array([i for i, _ in series], dtype=float)
+        ys = np.array([n for _, n in series], dtype=float)
+        nxt = idx(hi) + 1
+        if len(series) > 1:
+            slope, intercept = np.polyfit(xs, ys, 1)
+            want = max(intercept + slope * nxt, 0.0)
+        else:
+            want = max(ys.mean(), 0.0)
+        assert abs(got[muni].forecast - round(want, 2)) <= 0.011, muni
+        assert got[muni].history_months == len(series)
+
+
+def test_clearance_scores_every_incident(spark, tiny_dir):
+    from precinct.plans import models as model_jobs
+    rows = model_jobs.clearance_classifier(spark, tiny_dir).collect()
+    assert len(rows) == spark.read.parquet(f"{tiny_dir}/york_occurrences.parquet").count()
+    assert all(0.0 <= r.p_solved <= 1.0 for r in rows)
+    assert rows[0].test_auc is None or 0.0 <= rows[0].test_auc <= 1.0
+
+
+def test_daily_count_quantiles_meet_rank_bounds(spark, tiny_dir):
+    from precinct.plans import profiling
+    from precinct.plans.profiling import _york
+    york = _york(spark, tiny_dir).filter(F.col("municipality").isNotNull() & F.col("d").isNotNull())
+    daily = {}
+    for r in york.groupBy("municipality", "d").count().collect():
+        daily.setdefault(r.municipality, []).append(r["count"])
+    for r in profiling.approx_daily_count_quantiles(spark, tiny_dir).collect():
+        counts = daily[r.municipality]
+        assert r.days == len(counts)
+        for q, v in ((0.5, r.p50), (0.9, r.p90)):
+            below = sum(c < v for c in counts) / len(counts)
+            at_most = sum(c <= v for c in counts) / len(counts)
+            assert below <= q + 0.01 and at_most >= q - 0.01
