@@ -341,3 +341,33 @@ def test_daily_count_quantiles_meet_rank_bounds(spark, tiny_dir):
             below = sum(c < v for c in counts) / len(counts)
             at_most = sum(c <= v for c in counts) / len(counts)
             assert below <= q + 0.01 and at_most >= q - 0.01
+
+
+def test_label_guesses_on_the_tables_match_direct_formula(spark, tiny_dir):
+    import re
+    from precinct.plans import cleaning
+    from precinct.plans import models as model_jobs
+    tax = [(r.label, r.category) for r in
+           spark.read.parquet(f"{tiny_dir}/offence_taxonomy.parquet").collect()]
+    labels = [r.label for r in cleaning.unmapped_types(spark, tiny_dir).collect()]
+    got = {r.label: (r.guess, r.probability)
+           for r in model_jobs.unmapped_label_category_guess(spark, tiny_dir).collect()}
+    assert set(got) == set(labels)
+
+    def tok(s):
+        return re.findall(r"[^\W_]+", s.lower())
+    cats = sorted({c for _, c in tax})
+    vocab = {t for lab, _ in tax for t in tok(lab)}
+    docs = {c: [lab for lab, k in tax if k == c] for c in cats}
+    toks = {c: [t for lab in docs[c] for t in tok(lab)] for c in cats}
+    for lab in labels:
+        scores = {}
+        for c in cats:
+            s = math.log(len(docs[c]) / len(tax))
+            for t in tok(lab):
+                if t in vocab:
+                    s += math.log((toks[c].count(t) + 1) / (len(toks[c]) + len(vocab)))
+            scores[c] = s
+        best = min(cats, key=lambda c: (-scores[c], c))
+        total = sum(math.exp(v - scores[best]) for v in scores.values())
+        assert got[lab][0] == best and abs(got[lab][1] - 1 / total) < 1e-9, lab
