@@ -371,3 +371,34 @@ def test_label_guesses_on_the_tables_match_direct_formula(spark, tiny_dir):
         best = min(cats, key=lambda c: (-scores[c], c))
         total = sum(math.exp(v - scores[best]) for v in scores.values())
         assert got[lab][0] == best and abs(got[lab][1] - 1 / total) < 1e-9, lab
+
+
+def test_linked_clusters_on_the_tables_match_union_find(spark, odd_dir):
+    from precinct.plans import models as model_jobs
+    from precinct.plans.profiling import _york
+    pts = [(r.row_id, r.x, r.y, r.d) for r in _york(spark, odd_dir).collect()
+           if r.x is not None and r.y is not None and r.d is not None]
+    parent = {p[0]: p[0] for p in pts}
+
+    def find(a):
+        while parent[a] != a:
+            parent[a] = parent[parent[a]]
+            a = parent[a]
+        return a
+    by_day = {}
+    for p in pts:
+        by_day.setdefault(p[3], []).append(p)
+    for day_pts in by_day.values():
+        for i, a in enumerate(day_pts):
+            for b in day_pts[i + 1:]:
+                if (a[1] - b[1]) ** 2 + (a[2] - b[2]) ** 2 <= 100.0 ** 2:
+                    ra, rb = find(a[0]), find(b[0])
+                    if ra != rb:
+                        parent[max(ra, rb)] = min(ra, rb)
+    groups = {}
+    for p in pts:
+        groups.setdefault(find(p[0]), []).append(p[0])
+    expected = {m: (min(g), len(g)) for g in groups.values() if len(g) > 1 for m in g}
+    got = {r.row_id: (r.cluster_id, r.cluster_size)
+           for r in model_jobs.linked_incident_clusters(spark, odd_dir).collect()}
+    assert got == expected
