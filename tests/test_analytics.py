@@ -402,3 +402,52 @@ def test_linked_clusters_on_the_tables_match_union_find(spark, odd_dir):
     got = {r.row_id: (r.cluster_id, r.cluster_size)
            for r in model_jobs.linked_incident_clusters(spark, odd_dir).collect()}
     assert got == expected
+
+
+def _python_contains(polys, px, py):
+    """Ray casting with edges counted as inside and hole interiors outside."""
+    def on_edge(ring):
+        n = len(ring)
+        for i in range(n):
+            (x1, y1), (x2, y2) = ring[i], ring[(i + 1) % n]
+            if ((x2 - x1) * (py - y1) - (y2 - y1) * (px - x1) == 0
+                    and min(x1, x2) <= px <= max(x1, x2) and min(y1, y2) <= py <= max(y1, y2)):
+                return True
+        return False
+
+    def odd(ring):
+        n, c = len(ring), 0
+        for i in range(n):
+            (x1, y1), (x2, y2) = ring[i], ring[(i + 1) % n]
+            if (y1 > py) != (y2 > py) and px < (x2 - x1) * (py - y1) / (y2 - y1) + x1:
+                c += 1
+        return c % 2 == 1
+
+    for poly in polys:
+        if not poly:
+            continue
+        if not (odd(poly[0]) or on_edge(poly[0])):
+            continue
+        if any(odd(h) and not on_edge(h) for h in poly[1:]):
+            continue
+        return True
+    return False
+
+
+def test_incidents_per_area_match_direct_containment(spark, tiny_dir):
+    from precinct.plans import census as census_jobs
+    from precinct.plans import cleaning
+    areas = [(r.DAUID, [[[(v.x, v.y) for v in ring] for ring in poly] for poly in r.geometry])
+             for r in census_jobs.census_areas(spark, tiny_dir).collect() if r.geometry is not None]
+    areas.sort()
+    counts = {}
+    for r in cleaning.clean_incidents(spark, tiny_dir).select("lon", "lat").collect():
+        if r.lon is None or r.lat is None:
+            continue
+        for dauid, polys in areas:
+            if _python_contains(polys, r.lon, r.lat):
+                counts[dauid] = counts.get(dauid, 0) + 1
+                break
+    got = {r.DAUID: r.incidents for r in census_jobs.incidents_per_area(spark, tiny_dir).collect()
+           if r.incidents > 0}
+    assert got == counts
