@@ -77,4 +77,6 @@ def date_from_text(text: Column | str) -> Column:
     t = strip(nullify(as_col(text)))
     # Groups of the form that did not match expand to nothing.
     canonical = F.when(t.rlike(_EITHER), F.regexp_replace(t, _EITHER, "$1$11-$2$9-$3$10"))
-    return F.try_to_date(canonical, "yyyy-M-d")
+    parsed = F.try_to_date(canonical, "yyyy-M-d")
+    # Year 0000 does not exist in the calendar the dates are written in.
+    return F.when(F.year(parsed) >= 1, parsed)

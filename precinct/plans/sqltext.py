@@ -41,11 +41,12 @@ def parse_long(expr: str) -> str:
 
 def date_from_text(col: str) -> str:
     t = f"regexp_replace({nullify(col)}, '^{_SPACE}+|{_SPACE}+$', '', 'g')"
-    return (f"(CASE WHEN regexp_full_match({t}, '{_YMD}') "
-            f"THEN CAST(try_strptime(regexp_replace({t}, '^{_YMD}$', '\\1-\\2-\\3'), '%Y-%m-%d') AS DATE) "
-            f"WHEN regexp_full_match({t}, '{_MDY}') "
-            f"THEN CAST(try_strptime(regexp_replace({t}, '^{_MDY}$', '\\3-\\1-\\2'), '%Y-%m-%d') AS DATE) "
-            f"END)")
+    parsed = (f"(CASE WHEN regexp_full_match({t}, '{_YMD}') "
+              f"THEN CAST(try_strptime(regexp_replace({t}, '^{_YMD}$', '\\1-\\2-\\3'), '%Y-%m-%d') AS DATE) "
+              f"WHEN regexp_full_match({t}, '{_MDY}') "
+              f"THEN CAST(try_strptime(regexp_replace({t}, '^{_MDY}$', '\\3-\\1-\\2'), '%Y-%m-%d') AS DATE) "
+              f"END)")
+    return f"(CASE WHEN year({parsed}) >= 1 THEN {parsed} END)"
 
 
 def date_from_epoch_ms(col: str) -> str:

@@ -50,10 +50,10 @@ def test_date_from_epoch_ms(spark):
 def test_date_from_text_each_row_own_format(spark):
     rows = [("2024-01-02",), ("1/3/2024 5:00:00 AM",), ("junk",), ("2023/02/30 05:00:00+00",),
             ("0000/00/00",), ("2026/04/02 23:00:00-05",), (" 2024-1-5T10:00:00Z ",),
-            ("2024-01-02 junk",), ("N/A",), (None,)]
+            ("2024-01-02 junk",), ("N/A",), (None,), ("0000-01-01",), ("1/3/0000",)]
     got = _one(spark, dates.date_from_text("v"), rows, "v string")
     assert got == [dt.date(2024, 1, 2), dt.date(2024, 1, 3), None, None, None,
-                   dt.date(2026, 4, 2), dt.date(2024, 1, 5), None, None, None]
+                   dt.date(2026, 4, 2), dt.date(2024, 1, 5), None, None, None, None, None]
 
 
 def test_round_half_even_on_scaled_value(spark):
