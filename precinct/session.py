@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def build_session(master: str = "local[*]", app: str = "precinct",
@@ -36,14 +38,19 @@ def use_utc(spark: SparkSession) -> None:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the cluster.
 
-    Reads ``spark.checkpoint.dir`` from the session.  Only when it is unset
-    (a local session, as in tests) a fresh local folder is created for it.
+    Reads ``spark.checkpoint.dir`` from the session.  When it is unset, a
+    local session gets a fresh local folder; on a cluster, where executors do
+    not share local disks, that is an error.
     """
     conf = spark.sparkContext.getConf()
     current = conf.get(CHECKPOINT_CONF, None) or spark.conf.get(CHECKPOINT_CONF, None)
     if not current:
         current = spark.sparkContext.getCheckpointDir()
     if not current:
+        master = spark.sparkContext.master
+        if not (master == "local" or master.startswith("local[")):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors of "
+                             f"{master} share; intermediate tables are written there")
         current = tempfile.mkdtemp(prefix="precinct-ckpt-")
         spark.conf.set(CHECKPOINT_CONF, current)
     spark.sparkContext.setCheckpointDir(current)
@@ -62,10 +69,25 @@ def materialize(df, name: str):
 
     Unlike ``DataFrame.checkpoint``, which computes its input twice unless it
     is cached first, this runs the plan once and stores it columnar.  Each
-    call writes a new folder, so concurrent jobs never share one.
+    call writes a new folder, so concurrent jobs never share one.  The shuffle
+    files behind the written table are dropped as soon as it is complete.
     """
-    import uuid
-
-    path = scratch_path(df.sparkSession, f"{name}-{uuid.uuid4().hex}")
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    spark = df.sparkSession
+    path = scratch_path(spark, f"{name}-{uuid.uuid4().hex}")
+    before = spark.conf.get(SHUFFLE_CLEANUP_CONF, "false")
+    spark.conf.set(SHUFFLE_CLEANUP_CONF, "true")
+    try:
+        df.write.mode("errorifexists").parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_CONF, before)
+    table = spark.read.schema(df.schema).parquet(path)
+    table.made_path = path
+    return table
+
+
+def discard(table) -> None:
+    """Delete the files of a table that ``materialize`` wrote and that no later
+    step reads."""
+    spark = table.sparkSession
+    path = spark._jvm.org.apache.hadoop.fs.Path(table.made_path)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
