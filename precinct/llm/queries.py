@@ -106,8 +106,10 @@ def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
         found = prints.select(F.struct("a", "b").alias(name), F.col("fingerprint").alias(f"{name}_fp"))
         rows = rows.join(found, name, "left").fillna({f"{name}_fp": 0})
     rows = materialize(rows.drop("own", "edit", "next"), "rows")
+    # Written first, so that the join below can divide the rows of one fingerprint.
+    near = materialize(count_near(rows, "own_fp"), "near")
     hexed = lambda c: F.lower(F.lpad(F.hex(c), 16, "0"))
-    return rows.join(count_near(rows, "own_fp"), "own_fp").select(
+    return rows.join(near, "own_fp").select(
         "doc_id", "n_chars", "edited_sha256", hexed("own_fp").alias("fingerprint"),
         hexed("edit_fp").alias("edited_fingerprint"),
         likeness(F.col("own_fp"), F.col("edit_fp")).alias("near_edited"),
