@@ -10,6 +10,10 @@ are never multiplied.
 
 from __future__ import annotations
 
+import functools
+import math
+import operator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -99,62 +103,47 @@ def site_incident_counts(points: DataFrame, sites: DataFrame, radius: float = 50
 
 
 def nearest_site(points: DataFrame, sites: DataFrame, key: str = "row_id", x: str = "x",
-                 y: str = "y", max_broadcast_sites: int = 10_000,
-                 start_cell: float = 2000.0) -> DataFrame:
+                 y: str = "y", start_cell: float | None = None) -> DataFrame:
     """``(key, site_name, distance_m)``: the closest site to each located point.
 
-    Ties go to the smaller site name.  With a proven-small site table every
-    point scans one broadcast array of sites.  Beyond that bound the search
-    runs in rounds over growing grid cells: a point whose nearest candidate in
-    its 3 x 3 neighbourhood is closer than one cell width is final (any other
-    site is at least that far); the rest move on to cells four times wider.
+    Ties go to the smaller site name.  The search runs in rounds over square
+    cells.  Each point looks through the sites of its own cell and the eight
+    around it, held in one array; if the nearest is closer than a cell is wide,
+    no other site can be nearer and the point is done.  The rest go on to cells
+    eight times wider, and after a few rounds to cells as wide as the data.  To a
+    point at an infinite coordinate all sites are equally far.
     """
     located = points.filter(F.col(x).isNotNull() & F.col(y).isNotNull()).select(key, x, y)
-    site_rows = sites.select(F.col("site_name").alias("name"),
-                             F.col("x").cast("double").alias("sx"),
-                             F.col("y").cast("double").alias("sy"))
-    n_sites = site_rows.count()
-    if n_sites <= max_broadcast_sites:
-        # One row holding every site, joined to each point on a constant key.
-        arr = F.broadcast(site_rows.agg(F.collect_list(F.struct("name", "sx", "sy")).alias("_all"))
-                          .withColumn("_one", F.lit(1)))
-        best = F.array_min(F.transform("_all", lambda s: F.struct(
-            ((s["sx"] - F.col(x)) * (s["sx"] - F.col(x))
-             + (s["sy"] - F.col(y)) * (s["sy"] - F.col(y))).alias("d2"), s["name"].alias("name"))))
-        return (located.withColumn("_one", F.lit(1)).join(arr, "_one").select(key, best.alias("_b"))
-                .filter(F.col("_b").isNotNull())
-                .select(key, F.col("_b.name").alias("site_name"),
-                        F.sqrt("_b.d2").alias("distance_m")))
-    return _nearest_by_rounds(located, site_rows, key, x, y, start_cell)
-
-
-def _nearest_by_rounds(located: DataFrame, site_rows: DataFrame, key: str, x: str, y: str,
-                       size: float) -> DataFrame:
-    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
-                        for dx, dy in _NEIGHBOURS])
-    remaining = located
-    found = []
-    while True:
-        cells = (site_rows.withColumn("_o", F.explode(offsets))
-                 .select((_cell(F.col("sx"), size) + F.col("_o.dx")).alias("_cx"),
-                         (_cell(F.col("sy"), size) + F.col("_o.dy")).alias("_cy"),
-                         "name", "sx", "sy"))
-        cand = (remaining.withColumn("_cx", _cell(F.col(x), size))
-                .withColumn("_cy", _cell(F.col(y), size))
-                .join(cells, ["_cx", "_cy"]))
-        d2 = (F.col("sx") - F.col(x)) * (F.col("sx") - F.col(x)) + \
-             (F.col("sy") - F.col(y)) * (F.col("sy") - F.col(y))
-        best = cand.groupBy(key).agg(F.min(F.struct(d2.alias("d2"), F.col("name"))).alias("_b"))
-        done = materialize(best.filter(F.sqrt("_b.d2") < F.lit(size))
-                           .select(key, F.col("_b.name").alias("site_name"),
-                                   F.sqrt("_b.d2").alias("distance_m")), "nearest-found")
-        found.append(done)
-        remaining = materialize(remaining.join(done.select(key), key, "left_anti"),
-                                "nearest-remaining")
-        if remaining.isEmpty():
+    placed = sites.select("site_name", F.col("x").cast("double").alias("x"),
+                          F.col("y").cast("double").alias("y")).filter(_finite("x", "y"))
+    low_x, high_x, low_y, high_y, n, name = placed.agg(
+        F.min("x"), F.max("x"), F.min("y"), F.max("y"), F.count("*"), F.min("site_name")).first()
+    far = located.filter(~_finite(x, y)).select(
+        key, F.lit(name).cast("string").alias("site_name"), F.lit(math.inf).alias("distance_m"))
+    if not n:
+        return far.limit(0)
+    remaining = located.filter(_finite(x, y))
+    # Cells that hold a few sites each if these are spread evenly.
+    size = start_cell or max(high_x - low_x, high_y - low_y, 1.0) / math.sqrt(n) * 2
+    sx, sy = F.col(x), F.col(y)
+    found = [far]
+    for last in (False, False, False, True):
+        if last:
+            reach = remaining.agg(F.max(F.greatest(F.abs(sx), F.abs(sy)))).first()[0] or 0.0
+            size = 3 * max(reach, *map(abs, (low_x, high_x, low_y, high_y)), 1.0)
+        near = F.array_min(F.transform("_sites", lambda s: F.struct(
+            F.hypot(s["x"] - sx, s["y"] - sy).alias("d"), s["name"].alias("name"))))
+        best = materialize(_with_cell_sites(remaining, placed, size, x, y, DEFAULT_BROADCAST_ROWS)
+                           .select(key, x, y, near.alias("_b")), "nearest")
+        done = F.coalesce(F.col("_b.d") < size, F.lit(False))
+        found.append(best.filter(done).select(key, F.col("_b.name").alias("site_name"),
+                                              F.col("_b.d").alias("distance_m")))
+        remaining = best.filter(~done).select(key, x, y)
+        if last or remaining.isEmpty():
             break
-        size *= 4.0
-    out = found[0]
-    for part in found[1:]:
-        out = out.unionByName(part)
-    return out
+        size *= 8
+    return functools.reduce(DataFrame.unionByName, found)
+
+
+def _finite(*columns: str) -> Column:
+    return functools.reduce(operator.and_, [F.abs(F.col(c)) < math.inf for c in columns])

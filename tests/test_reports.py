@@ -114,17 +114,18 @@ def test_flag_near_sites_inclusive_and_never_multiplies(spark):
     assert counts == {"A": 1, "B": 1, "C": 1}
 
 
-def test_nearest_site_both_strategies_agree(spark):
-    sites = spark.createDataFrame(
-        [(f"S{i:03d}", "mall", 600000.0 + (i * 7919) % 40000, 4840000.0 + (i * 104729) % 40000)
-         for i in range(60)], "site_name string, site_kind string, x double, y double")
-    pts = spark.range(0, 400).select(
-        F.col("id").alias("row_id"),
-        (F.lit(600000.0) + (F.col("id") * 3571) % 45000).alias("x"),
-        (F.lit(4840000.0) + (F.col("id") * 2749) % 45000).alias("y"))
-    small = {r.row_id: (r.site_name, round(r.distance_m, 6))
-             for r in proximity.nearest_site(pts, sites).collect()}
-    rounds = {r.row_id: (r.site_name, round(r.distance_m, 6))
-              for r in proximity.nearest_site(pts, sites, max_broadcast_sites=0,
-                                              start_cell=500.0).collect()}
-    assert small == rounds and len(small) == 400
+@pytest.mark.parametrize("n_sites", [1, 3, 60, 900])
+def test_nearest_site_equals_direct_search(spark, n_sites):
+    sites = [(f"S{i:03d}", 600000.0 + (i * 7919) % 40000, 4840000.0 + (i * 104729) % 40000)
+             for i in range(n_sites)] + [("none", None, 1.0)]
+    pts = [(i, 600000.0 + (i * 3571) % 45000, 4840000.0 + (i * 2749) % 45000) for i in range(300)]
+    pts += [(300, 0.0, 0.0), (301, -1e9, 5e12), (302, 1e200, 3.0)]
+    odd = [(400, math.inf, 1.0), (401, None, 1.0), (402, 2.0, -math.inf)]
+    table = spark.createDataFrame(pts + odd, "row_id long, x double, y double")
+    got = {r.row_id: r for r in proximity.nearest_site(
+        table, spark.createDataFrame(sites, "site_name string, x double, y double")).collect()}
+    for i, x, y in pts:
+        want = min((math.hypot(sx - x, sy - y), s) for s, sx, sy in sites[:-1])
+        assert math.isclose(got[i].distance_m, want[0]) and (i > 299 or got[i].site_name == want[1])
+    assert [(got[i].site_name, got[i].distance_m) for i in (400, 402)] == [("S000", math.inf)] * 2
+    assert len(got) == len(pts) + 2
