@@ -52,7 +52,7 @@ def date_from_parts(year: Column | str, month: Column | str, day: Column | str)
     m = F.when(m == 0, F.lit(1)).otherwise(m)
     d_txt = nullify(day)
     d = F.when(d_txt.isNull(), F.lit(1)).otherwise(parse_long(d_txt))
-    return make_date_or_null(y.cast("int"), m.cast("int"), d.cast("int"))
+    return make_date_or_null(y, m, d)
 
 
 def date_from_epoch_ms(ms: Column | str) -> Column:

@@ -29,6 +29,14 @@ def test_strip_unicode_space(spark):
     assert _one(spark, text.strip("s"), rows, "s string") == ["Assault", "", None]
 
 
+def test_numbers_too_large_for_a_date_give_null(spark):
+    rows = spark.createDataFrame([("99999999999", "Jan", "1"), ("2020", "Jan", "99999999999"),
+                                  ("4294969316", "Jan", "1"), ("2020", "Feb", "29")],
+                                 "y string, m string, d string")
+    got = [r[0] for r in rows.select(dates.date_from_parts("y", "m", "d")).collect()]
+    assert [str(d) for d in got] == ["None", "None", "None", "2020-02-29"]
+
+
 def test_date_from_parts(spark):
     rows = [("2024", "Mar", "5"), ("2024", "March", "5"), ("2023", "Feb", "30"),
             ("2024", "Mar", None), (None, "Mar", "5"), ("2019.0", "Dec", "31"),
