@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from precinct.functions.text import is_blank_or_nan, strip
 from precinct.operators.dimensions import bounded_broadcast
+from precinct.session import discard, materialize
 
 OTHER = "Other"
 
@@ -31,11 +32,16 @@ DURHAM_FILE_LABELS = {
 
 
 class UnmappedLabelsError(ValueError):
-    """Raised when offence labels are missing from the taxonomy."""
+    """Raised when offence labels are missing from the taxonomy.
 
-    def __init__(self, labels: list[str]):
-        super().__init__(f"{len(labels)} offence label(s) missing from the taxonomy: {labels}")
-        self.labels = labels
+    ``total`` counts them, ``path`` holds the full list as a Parquet table and
+    ``examples`` are the first few.
+    """
+
+    def __init__(self, total: int, path: str, examples: list[str]):
+        super().__init__(f"{total} offence label(s) missing from the taxonomy, listed in {path}; "
+                         f"the first are {examples}")
+        self.total, self.path, self.examples = total, path, examples
 
 
 def load_taxonomy_json(spark: SparkSession, path: str) -> DataFrame:
@@ -105,11 +111,14 @@ def unmapped_types(unified: DataFrame, taxonomy: DataFrame,
     return stripped.join(tax, "label", "left_anti")
 
 
-def verify_mappings(unified: DataFrame, taxonomy: DataFrame, max_report: int = 1000) -> None:
+def verify_mappings(unified: DataFrame, taxonomy: DataFrame) -> None:
     """Raise UnmappedLabelsError when any label is missing from the taxonomy.
 
-    Only a bounded sample of missing labels reaches the driver.
+    All missing labels are written to a table; the error names a few of them.
     """
-    missing = unmapped_types(unified, taxonomy).orderBy("label").limit(max_report).collect()
-    if missing:
-        raise UnmappedLabelsError([r.label for r in missing])
+    missing = materialize(unmapped_types(unified, taxonomy), "unmapped-labels")
+    total = missing.count()
+    if total:
+        raise UnmappedLabelsError(total, missing.made_path,
+                                  [r.label for r in missing.orderBy("label").limit(10).collect()])
+    discard(missing)

@@ -46,9 +46,13 @@ def run_cleaning(spark: SparkSession, feeds: dict[str, DataFrame], taxonomy_df:
     use_utc(spark)
     gates = [quality.raw_schema_gate(raw, name, quality.RAW_NUMERIC_COLUMNS[GATE_FEEDS[name]])
              for name, raw in feeds.items()]
-    if not allow_failures:
-        for g in gates:
-            quality.assert_gate(g)
+    for gate in gates:
+        try:
+            quality.assert_gate(gate)
+        except ValueError as failure:
+            log.warning("raw gate: %s", failure)
+            if not allow_failures:
+                raise
     lookup = taxonomy.taxonomy_lookup(taxonomy_df)
     parts = [normalize(raw, FEEDS[name], lookup) for name, raw in feeds.items()]
     # The unioned rows serve four outputs; they are written once to the
@@ -56,8 +60,12 @@ def run_cleaning(spark: SparkSession, feeds: dict[str, DataFrame], taxonomy_df:
     unified = materialize(union_feeds(parts), "unified")
     if unified.isEmpty():
         raise EmptyInputError("all feeds are empty; nothing written")
-    if not allow_failures:
+    try:
         taxonomy.verify_mappings(unified, taxonomy_df)
+    except taxonomy.UnmappedLabelsError as failure:
+        log.warning("taxonomy: %s", failure)
+        if not allow_failures:
+            raise
     sinks.write_csv(quality.quarantine_invalid(unified).select(*UNIFIED_COLUMNS,
                                                                "validation_errors"),
                     f"{out_dir.rstrip('/')}/quarantine")
@@ -94,15 +102,6 @@ def export_by_year(clean: DataFrame, out_dir: str, first: int = FIRST_EXPORT_YEA
     sinks.write_by_year(clean, out_dir, first, last)
 
 
-def year_partitioned_rows(clean: DataFrame, first: int = FIRST_EXPORT_YEAR,
-                          last: int | None = None) -> DataFrame:
-    """The rows ``export_by_year`` writes, with their year."""
-    last = dt.date.today().year if last is None else last
-    year = F.year("occurrence_date")
-    return (clean.filter(year.between(first, last))
-            .select(year.cast("int").alias("year"), *UNIFIED_COLUMNS))
-
-
 def run_census(spark: SparkSession, out_path: str, boundaries: DataFrame | None = None,
                profile_wide: DataFrame | None = None, data_dir: str | None = None) -> dict:
     """The census job: areas with values, centroids and degree geometry,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import json
 import os
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from precinct.operators.taxonomy import UnmappedLabelsError
 from precinct.plans import cleaning, pipelines
-from precinct.sources import feeds_csv
+from precinct.sources import feeds_csv, geojson, sinks
 from precinct.sources.tables import read_table
 
 FEEDS = ["durham_offences", "halton_offences", "peel_offences", "toronto_history",
@@ -45,7 +46,31 @@ def test_export_by_year_folders(spark, tiny_dir, scratch):
                       if r[0] is not None and 2020 <= r[0] <= 2027)
     assert years == expected
     back = spark.read.option("header", True).csv(scratch)
-    assert back.count() == pipelines.year_partitioned_rows(clean, 2020, 2027).count()
+    assert back.count() == clean.filter(F.year("occurrence_date").between(2020, 2027)).count()
+
+
+def test_text_survives_files_and_empty_years_go(spark, scratch):
+    cells = [" Assault ", 'say "no", twice', "", None, "two\nlines", "\\", "é,", '"']
+    rows = [(c, dt.date(2021 + i % 2, 5, 1)) for i, c in enumerate(cells)]
+    table = spark.createDataFrame(rows, "cell string, occurrence_date date")
+    sinks.write_csv(table, f"{scratch}/flat")
+    flat = sinks.read_csv(spark, f"{scratch}/flat", table.schema)
+    assert sorted(map(tuple, flat.collect()), key=str) == sorted(rows, key=str)
+    sinks.write_by_year(table, f"{scratch}/years", 2020, 2027)
+    back = sinks.read_csv(spark, f"{scratch}/years", "cell string, occurrence_date date, year int")
+    assert sorted(((r.cell, r.occurrence_date) for r in back.collect()), key=str) \
+        == sorted(rows, key=str)
+    sinks.write_by_year(table.filter("occurrence_date > '2022-01-01'"), f"{scratch}/years", 2020, 2027)
+    assert [os.path.basename(p) for p in glob.glob(f"{scratch}/years/year=*")] == ["year=2022"]
+
+
+def test_features_keep_null_members(spark, scratch):
+    areas = spark.sql("SELECT 'a' AS id, CAST(NULL AS DOUBLE) AS income, "
+                      "CAST(NULL AS array<array<array<struct<x:double,y:double>>>>) AS geometry")
+    geojson.write_features(areas, f"{scratch}/areas")
+    feature = json.loads(spark.read.text(f"{scratch}/areas").first()[0])
+    assert feature == {"type": "Feature", "geometry": None,
+                       "properties": {"id": "a", "income": None}}
 
 
 def test_run_census_writes_features(spark, tiny_dir, scratch):

@@ -9,7 +9,7 @@ from __future__ import annotations
 import os
 import struct
 
-from precinct.sources.shapefile import read_boundaries
+from precinct.sources.shapefile import _polygons, read_boundaries
 
 
 def _area(ring):
@@ -97,3 +97,13 @@ def test_boundaries_round_trip(spark, tiny_dir, scratch):
     assert got == {d: (c, p) for d, c, p in rows}
     some = read_boundaries(spark, base, prefixes=["3518", "3520"])
     assert {r.DAUID for r in some.collect()} == {d for d, _, _ in rows if d[:4] in ("3518", "3520")}
+
+
+def test_hole_goes_to_the_ring_that_holds_it():
+    def square(x, y, size, hole=False):
+        ring = [(x, y), (x, y + size), (x + size, y + size), (x + size, y), (x, y)]
+        return ring[::-1] if hole else ring
+    a, b, inner = square(0, 0, 10), square(20, 0, 10), square(4, 4, 2)
+    hole_a, hole_b = square(3, 3, 4, hole=True), square(22, 2, 3, hole=True)
+    assert _polygons([a, b, inner, hole_a, hole_b]) == [[a, hole_a], [b, hole_b], [inner]]
+    assert _polygons([hole_a]) == [[hole_a]]
