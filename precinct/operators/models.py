@@ -81,12 +81,11 @@ def naive_bayes_guess(taxonomy: DataFrame, labels: DataFrame) -> DataFrame:
                          (F.lit(1.0) / norm).alias("probability"))
 
 
-def kmeans_hotspots(points: DataFrame, k: int = 8, seed: int = 7, max_iter: int = 200,
+def kmeans_hotspots(points: DataFrame, k: int = 8, seed: int = 7,
                     tol: float = 1e-6) -> DataFrame:
     """Assign located points to k spatial clusters (Spark MLlib k-means).
 
-    Iterates until the centres move less than ``tol`` (or ``max_iter``
-    rounds).  Returns ``(row_id, cluster, centre_x, centre_y, distance_m,
+    Iterates until the centres move less than ``tol``.  Returns ``(row_id, cluster, centre_x, centre_y, distance_m,
     iterations)``.
     """
     from pyspark.ml.clustering import KMeans
@@ -94,7 +93,7 @@ def kmeans_hotspots(points: DataFrame, k: int = 8, seed: int = 7, max_iter: int
 
     located = points.filter(F.col("x").isNotNull() & F.col("y").isNotNull())
     features = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(located)
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features",
+    model = KMeans(k=k, seed=seed, maxIter=2 ** 31 - 1, tol=tol, featuresCol="features",
                    predictionCol="cluster").fit(features)
     centres = model.clusterCenters()
     iterations = model.summary.numIter
@@ -147,17 +146,14 @@ def clearance_classifier(incidents: DataFrame, label_value: str = "Solved",
                          F.lit(auc).cast("double").alias("test_auc"))
 
 
-def monthly_forecast(monthly: DataFrame, history: int = 12) -> DataFrame:
-    """Next month's count per municipality from a least-squares line over
-    the last ``history`` months (gaps counted as 0), floored at 0.
+def monthly_forecast(monthly: DataFrame) -> DataFrame:
+    """Next month's count per municipality from a least-squares line over its
+    whole history (gaps counted as 0), floored at 0.
 
     Input ``(municipality, month, incidents)`` with gaps already filled.
     """
     idx = F.months_between("month", F.lit("1970-01-01")).cast("int")
-    w = Window.partitionBy("municipality").orderBy(F.desc("month"))
-    recent = (monthly.withColumn("_i", idx).withColumn("_r", F.row_number().over(w))
-              .filter(F.col("_r") <= history))
-    fit = recent.groupBy("municipality").agg(
+    fit = monthly.withColumn("_i", idx).groupBy("municipality").agg(
         F.regr_slope("incidents", "_i").alias("slope"),
         F.regr_intercept("incidents", "_i").alias("intercept"),
         F.max("month").alias("last_month"),

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from precinct.functions.rates import percent, rate_per_1k
 from precinct.operators.dimensions import bounded_broadcast
+from precinct.session import materialize
 
 ALL, FILTERED = "all", "filtered"
 
@@ -69,26 +70,20 @@ def densify(counts: DataFrame, group: list[str], row_keys: list[str], col_key: s
     """Fill the grid of seen row keys x seen column values (per group) with 0
     and add each row key's total over the columns.
 
-    One pass over the counts, without self-joins: each row key gathers its
-    cells into a map; a window over the group (the report's own small rows)
-    collects the group's column values, a small bounded domain such as years
-    or statuses; exploding those values and looking them up in the map gives
-    the dense grid.
+    The counts are few and are written once, so that the rows behind them are
+    read once.  Each group's column values, a small domain such as years or
+    statuses, are found by one aggregate and given to each of its row keys.
     """
-    cells = (counts.groupBy(*group, *row_keys)
-             .agg(F.map_from_entries(F.collect_list(F.struct(col_key, value))).alias("_cells")))
-    per_group = Window.partitionBy(*group)
-    values = F.array_sort(F.array_distinct(F.flatten(
-        F.collect_list(F.map_keys("_cells")).over(per_group))))
-    row_total = F.aggregate(F.map_values("_cells"), F.lit(0).cast("long"),
-                            lambda acc, v: acc + v)
-    return (cells.select(*group, *row_keys, "_cells", values.alias("_vals"),
-                         row_total.alias(total))
+    counts = materialize(counts, "report-counts")
+    cells = counts.groupBy(*group, *row_keys).agg(
+        F.map_from_entries(F.collect_list(F.struct(col_key, value))).alias("_cells"),
+        F.sum(value).cast("long").alias(total))
+    values = counts.groupBy(*group).agg(F.array_sort(F.collect_set(col_key)).alias("_vals"))
+    return (cells.join(F.broadcast(values), group)
             .select(*group, *row_keys, F.explode("_vals").alias(col_key), "_cells", total)
             .select(*group, *row_keys, col_key,
                     F.coalesce(F.try_element_at("_cells", F.col(col_key)), F.lit(0))
-                    .cast("long").alias(value),
-                    F.col(total).cast("long")))
+                    .cast("long").alias(value), total))
 
 
 def yearly(df: DataFrame, where: Column | None = None, extra: list[str] | None = None) -> DataFrame:

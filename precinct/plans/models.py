@@ -57,10 +57,13 @@ def monthly_count_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     york = _york(spark, data_dir).filter(F.col("municipality").isNotNull() & F.col("d").isNotNull())
     monthly = (york.groupBy("municipality", F.trunc("d", "month").alias("month"))
                .agg(F.count(F.lit(1)).alias("incidents")))
+    # Every history runs to the last month of all, so that all forecasts are for
+    # the same month.
+    last = monthly.agg(F.max("month")).first()[0]
     span = monthly.groupBy("municipality").agg(F.min("month").alias("_lo"),
-                                                F.max("month").alias("_hi"))
+                                                F.lit(last).cast("date").alias("_hi"))
     months = span.select("municipality", F.explode(
         F.sequence("_lo", "_hi", F.expr("interval 1 month"))).alias("month"))
     filled = (months.join(monthly, ["municipality", "month"], "left")
               .withColumn("incidents", F.coalesce("incidents", F.lit(0))))
-    return models.monthly_forecast(filled, history=12)
+    return models.monthly_forecast(filled)

@@ -304,9 +304,9 @@ def test_forecast_matches_least_squares_by_hand(spark, tiny_dir):
     def idx(d):
         return (d.year - 1970) * 12 + d.month - 1
     for muni, counts in monthly.items():
-        lo, hi = min(counts), max(counts)
+        lo, hi = min(counts), max(m for c in monthly.values() for m in c)
         series = [(i, counts.get(dt.date(1970 + i // 12, i % 12 + 1, 1), 0))
-                  for i in range(idx(lo), idx(hi) + 1)][-12:]
+                  for i in range(idx(lo), idx(hi) + 1)]
         xs = np.array([i for i, _ in series], dtype=float)
         ys = np.array([n for _, n in series], dtype=float)
         nxt = idx(hi) + 1
