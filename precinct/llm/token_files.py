@@ -54,10 +54,12 @@ def count_tokens(spark: SparkSession, path: str, separator: int, kind: str = "<u
     last = F.coalesce(F.get("separators", F.size("separators") - 1) + 1, F.col("open"))
     ends = F.when(F.col("ends_file") & (last < F.col("end")),
                   F.concat("separators", F.array("end"))).otherwise(F.col("separators"))
-    starts = F.concat(F.array("open"), F.transform("separators", lambda s: s + 1))
+    starts = F.slice(F.concat(F.array("open"), F.transform("separators", lambda s: s + 1)),
+                     F.lit(1), F.size(ends))
+    spans = F.arrays_zip(starts.alias("start"), ends.alias("stop"))
     return (blocks.select("path", "number", F.size("separators").alias("closed"),
-                          starts.alias("starts"), F.posexplode(ends).alias("i", "stop"))
-            .withColumn("first_token", F.get("starts", F.col("i")))
-            .select("path", (F.col("number") + F.col("i")).alias("document"), "first_token",
-                    (F.col("stop") - F.col("first_token")).alias("n_tokens"),
+                          F.posexplode(spans).alias("i", "span"))
+            .select("path", (F.col("number") + F.col("i")).alias("document"),
+                    F.col("span.start").alias("first_token"),
+                    (F.col("span.stop") - F.col("span.start")).alias("n_tokens"),
                     (F.col("i") < F.col("closed")).alias("ended")))
