@@ -21,8 +21,8 @@ from precinct.llm.arrays import gather
 from precinct.llm.words import add_columns, slices
 
 #: Distinct strings whose tokens a task remembers before it starts afresh.
-REMEMBERED_STRINGS = 500_000
-PIECE_BYTES = 4 << 20
+REMEMBERED_STRINGS = 300_000
+PIECE_BYTES = 2 << 20
 PIECE_TOKENS = 1 << 20
 _NONE = np.int64(1) << 62
 #: Characters at which str.split() divides although they are not white space.
