@@ -1,6 +1,6 @@
 """Command line: run the whole jobs on a folder of landed tables.
 
-    python -m precinct clean   --data DIR --out DIR [--allow-failures]
+    python -m precinct clean   --data DIR --out DIR [--csv DIR] [--allow-failures]
     python -m precinct census  --data DIR --out DIR
     python -m precinct reports --data DIR --out DIR [--name York]
     python -m precinct export  --data DIR --out DIR [--first 2020] [--last YEAR]
@@ -25,6 +25,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("command", choices=["clean", "census", "reports", "export"])
     parser.add_argument("--data", required=True, help="folder of landed Parquet tables")
     parser.add_argument("--out", required=True, help="output folder")
+    parser.add_argument("--csv", default=None, help="clean the landed CSV files of this folder "
+                        "instead of the feed tables")
     parser.add_argument("--master", default=None)
     parser.add_argument("--allow-failures", action="store_true",
                         help="go on when the raw gate fails or labels are unmapped")
@@ -34,7 +36,11 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     spark = build_session(args.master) if args.master else build_session()
-    if args.command == "clean":
+    if args.command == "clean" and args.csv:
+        result = pipelines.run_cleaning_from_files(
+            spark, args.csv, read_table(spark, args.data, "offence_taxonomy"), args.out,
+            args.allow_failures)
+    elif args.command == "clean":
         result = pipelines.run_cleaning_from_dir(spark, args.data, args.out, args.allow_failures)
     elif args.command == "census":
         result = pipelines.run_census(spark, args.out, data_dir=args.data)

@@ -20,7 +20,7 @@ from precinct.plans import census as census_jobs
 from precinct.plans.cleaning import GATE_FEEDS
 from precinct.plans.reports import prepare
 from precinct.session import materialize, use_utc
-from precinct.sources import geojson, sinks
+from precinct.sources import feeds_csv, geojson, sinks
 from precinct.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -95,6 +95,16 @@ def run_cleaning_from_dir(spark: SparkSession, data_dir: str, out_dir: str,
                         allow_failures)
 
 
+def run_cleaning_from_files(spark: SparkSession, folder: str, taxonomy_df: DataFrame, out_dir: str,
+                            allow_failures: bool = False) -> dict:
+    """``run_cleaning`` over a folder of landed CSV files, which may hold any
+    of the feeds."""
+    feeds = feeds_csv.scan_landed_feeds(spark, folder)
+    if not feeds:
+        raise EmptyInputError(f"no feed files in {folder}; nothing written")
+    return run_cleaning(spark, feeds, taxonomy_df, out_dir, allow_failures)
+
+
 def export_by_year(clean: DataFrame, out_dir: str, first: int = FIRST_EXPORT_YEAR,
                    last: int | None = None) -> None:
     """Write clean incidents as one folder per occurrence year."""

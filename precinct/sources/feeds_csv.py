@@ -14,12 +14,18 @@ from collections import defaultdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from precinct.operators.feeds import FEEDS
 from precinct.operators.ranking import global_rank
 
 log = logging.getLogger(__name__)
 
 BOM = "\ufeff"
 
+#: How the landed file names of each region begin, and the feed they hold.
+#: Toronto publishes two layouts, told apart by their headers.
+FILE_PREFIXES = {"Durham": "durham_offences", "Halton": "halton_offences",
+                 "Peel": "peel_offences", "York": "york_occurrences"}
+
 
 def list_files(spark: SparkSession, folder: str, glob: str = "*.csv") -> list[str]:
     """Paths of the files under ``folder`` (recursively) matching ``glob``, sorted.
@@ -96,3 +102,18 @@ def scan_feed(spark: SparkSession, paths: list[str], file_col: str = "source_fil
     stem = F.regexp_replace("_file", r"\.[^.]*$", "")
     ranked = global_rank(out, [F.col("_file"), F.col("_block"), F.col("_pos")], "row_id")
     return ranked.withColumn(file_col, stem).drop("_file", "_block", "_pos")
+
+
+def scan_landed_feeds(spark: SparkSession, folder: str,
+                      multi_line: bool = True) -> dict[str, DataFrame]:
+    """The raw rows of every feed that has CSV files under ``folder``.
+
+    Files are found by how their names begin; feeds without files are left
+    out.  Cells may hold line breaks, so each file is read by one task; turn
+    ``multi_line`` off to split large files that have no such cells.
+    """
+    found = {table: list_files(spark, folder, f"{prefix}_*.csv")
+             for prefix, table in FILE_PREFIXES.items()}
+    found |= dispatch_toronto(spark, list_files(spark, folder, "Toronto_*.csv"))
+    return {table: scan_feed(spark, paths, FEEDS[table].file_column, multi_line)
+            for table, paths in found.items() if paths}

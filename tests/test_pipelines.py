@@ -31,6 +31,24 @@ def test_run_cleaning_writes_clean_and_quarantine(spark, tiny_dir, scratch):
     assert summary["dedup"]["rows_after"] == clean.count()
 
 
+def test_landed_files_become_feeds(spark, scratch):
+    """Files are found in subfolders by name, and Toronto's also by header."""
+    os.makedirs(f"{scratch}/more")
+    files = {"Peel_Map.csv": 'OBJECTID,Description\n1,"Theft, ""small"""\n2,"two\nlines"\n',
+             "more/Toronto_YTD.csv": "EVENT_UNIQUE_ID,CRIME_TYPE\nE1,Assault\n",
+             "Toronto_Parks.csv": "name,area\nHigh Park,161\n", "other.csv": "a\n1\n"}
+    for name, text in files.items():
+        with open(f"{scratch}/{name}", "w") as out:
+            out.write(text)
+    feeds = feeds_csv.scan_landed_feeds(spark, scratch)
+    assert sorted(feeds) == ["peel_offences", "toronto_snapshots"]
+    peel = feeds["peel_offences"].select("source_file", "OBJECTID", "Description").collect()
+    assert sorted(map(tuple, peel)) == [("Peel_Map", "1", 'Theft, "small"'),
+                                        ("Peel_Map", "2", "two\nlines")]
+    assert feeds["toronto_snapshots"].columns == ["EVENT_UNIQUE_ID", "CRIME_TYPE", "row_id",
+                                                  "snapshot_file"]
+
+
 def test_run_cleaning_stops_on_empty_input(spark, tiny_dir, scratch):
     feeds = {n: read_table(spark, tiny_dir, n).limit(0) for n in FEEDS}
     with pytest.raises(pipelines.EmptyInputError):
