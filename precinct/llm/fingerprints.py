@@ -2,7 +2,8 @@
 
 Every shingle of three words votes with the bits of its hash, for a set bit or
 against it, by its weight.  Votes of two bits are counted in the halves of one
-bigint, so a text takes 32 sums whatever its length.
+bigint, so a text takes 32 sums whatever its length.  The votes of one text fit
+in a half, those of its copies together may not, so each copy is counted alone.
 """
 
 from __future__ import annotations
@@ -36,23 +37,23 @@ def _votes(words: Column) -> Column:
 def fingerprint_texts(texts: DataFrame) -> DataFrame:
     """``a``, ``b`` and ``fingerprint`` (bigint) of each distinct text.
 
-    ``texts`` has the columns ``a``, ``b`` (its key) and ``text``; a text that
-    occurs often is counted where it is read.  Texts without words are left out:
+    ``texts`` has the columns ``a``, ``b`` (its key) and ``text``; of a text
+    that occurs often, one of the equal fingerprints is kept.  Texts without words are left out:
     their fingerprint is zero.
     """
-    words = texts.select("a", "b", F.filter(F.split("text", r"\s+"), lambda w: w != "")
-                         .alias("words"))
-    cast = words.select("a", "b", F.inline(_votes(F.col("words"))))
+    words = texts.select("a", "b", F.monotonically_increasing_id().alias("copy"),
+                         F.filter(F.split("text", r"\s+"), lambda w: w != "").alias("words"))
+    cast = words.select("a", "b", "copy", F.inline(_votes(F.col("words"))))
     sums = [F.sum(F.shiftrightunsigned("hash", k).bitwiseAND(F.lit(_BOTH)) * F.col("weight"))
             .alias(f"s{k}") for k in range(_HALF)]
-    counted = cast.groupBy("a", "b").agg(F.sum("weight").alias("all"), *sums)
+    counted = cast.groupBy("a", "b", "copy").agg(F.sum("weight").alias("all"), *sums)
     bits = F.lit(0).cast("bigint")
     for k in range(_HALF):
         low, high = F.col(f"s{k}").bitwiseAND(F.lit((1 << _HALF) - 1)), F.shiftright(f"s{k}", _HALF)
         for half, at in ((low, k), (high, k + _HALF)):
             bit = F.lit((1 << at) - (1 << 64) if at == 63 else 1 << at)
             bits = bits.bitwiseOR(F.when(2 * half > F.col("all"), bit).otherwise(F.lit(0)))
-    return counted.select("a", "b", bits.alias("fingerprint"))
+    return counted.select("a", "b", bits.alias("fingerprint")).distinct()
 
 
 def likeness(a: Column, b: Column) -> Column:

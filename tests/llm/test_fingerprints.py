@@ -62,6 +62,15 @@ def test_fingerprints_follow_the_text(spark):
     assert min(apart(a, b) for a in base for b in base if a != b) > 12
 
 
+def test_votes_of_many_long_copies(spark):
+    size = 1 << 21
+    letter = F.substring(F.concat(F.lit("x"), "id"), 1, 1)      # not a constant of the plan
+    copies = spark.range(2600).select(F.lit(1).alias("a"), F.lit(2).alias("b"),
+                                               F.repeat(letter, F.lit(size)).alias("text"))
+    row = fingerprint_texts(copies).first()     # 5.4 billion votes
+    assert row.fingerprint % 2**64 == plain_fingerprint("x" * size)
+
+
 def test_neighbours_are_counted_with_copies(spark):
     values = [0, 0, 1, 7, 15, -1, 255]
     want = {v: sum(((v ^ w) % 2**64).bit_count() <= 3
