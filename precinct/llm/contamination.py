@@ -10,6 +10,7 @@ then extended over the whole item and only runs of 13 equal words count.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from precinct.llm.words import ALNUM, Words, add_columns, ngram_hashes, split_words
+from precinct.session import discard, materialize
 
 WINDOW_WORDS = 13
 GRAM_WORDS = 7
@@ -111,16 +113,15 @@ class BenchmarkIndex:
         return hit, items
 
 
-def _blocks(benchmark: DataFrame, id_col: str, text_col: str) -> list[BenchmarkIndex]:
+def _blocks(benchmark: DataFrame, id_col: str, text_col: str) -> Iterator[BenchmarkIndex]:
+    """One block of items after another; each is read when it is asked for."""
     rows = benchmark.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"))
     rows = rows.filter(F.col("text").isNotNull()).distinct()
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = max(1, math.ceil(size / BLOCK_BYTES))
-    parts = []
     for k in range(n):
         part = rows.filter(F.pmod(F.xxhash64("text"), F.lit(n)) == k).collect()
-        parts.append(BenchmarkIndex([r.id for r in part], [r.text for r in part]))
-    return parts
+        yield BenchmarkIndex([r.id for r in part], [r.text for r in part])
 
 
 def _marker(index):
@@ -156,16 +157,22 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, text_col: str = "t
     A window is 13 consecutive words of an item, or the whole of a shorter item.
     Null and empty texts have no words, and such items match nothing; an item
     without an id is listed as an empty string; repeated items count once.  The
-    benchmark is held in blocks of bounded size; each block adds its hits to
-    those of the blocks before it.
+    benchmark is held in blocks of bounded size, one at a time; each block adds
+    its hits to those of the blocks before it, which are written in between.
     """
     schema = "n_words bigint, n_hit bigint, hit_mask binary, hit_items array<string>"
-    for k, block in enumerate(_blocks(benchmark, item_id_col, item_text_col)):
-        if k:
-            docs = docs.withColumnsRenamed({"hit_mask": "_mask", "hit_items": "_items"})
-        docs = add_columns(docs, text_col, schema,
-                           _marker(docs.sparkSession.sparkContext.broadcast(block)))
-    return docs.drop("_mask", "_items")
+    context = docs.sparkSession.sparkContext
+    marked = written = shared = None
+    for block in _blocks(benchmark, item_id_col, item_text_col):
+        if marked is not None:
+            before, written = written, materialize(marked, "marked")
+            shared.destroy()
+            if before is not None:
+                discard(before)
+            docs = written.withColumnsRenamed({"hit_mask": "_mask", "hit_items": "_items"})
+        shared = context.broadcast(block)
+        marked = add_columns(docs, text_col, schema, _marker(shared)).drop("_mask", "_items")
+    return marked
 
 
 def is_contaminated(share: int = 20):

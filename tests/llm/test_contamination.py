@@ -48,7 +48,7 @@ def test_hits_equal_plain_search(spark, docs_of, monkeypatch):
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")
     want = {i: expected(t, items) for i, t in enumerate(docs)}
     assert sum(w[1] > 0 for w in want.values()) > 40
-    for block in (contamination.BLOCK_BYTES, 3000):   # one block of items, and several
+    for block in (contamination.BLOCK_BYTES, 3000, 1500):   # one block of items, and several
         monkeypatch.setattr(contamination, "BLOCK_BYTES", block)
         rows = contamination.mark_contamination(docs_of(docs), benchmark).collect()
         assert {r.doc_id: (r.n_words, r.n_hit, r.hit_items) for r in rows} == want
