@@ -29,12 +29,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group, and
-    one of rows that repeat its id and text."""
-    groups = near_duplicate_groups(docs)
-    chosen = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))) \
-        .select(F.col("doc_id").alias("kept")).distinct()
-    return docs.join(chosen, docs.doc_id.eqNullSafe(chosen.kept), "left_semi") \
-        .dropDuplicates(["doc_id", "text"])
+    one of rows that repeat its id and text.  Documents without an id come after
+    all others, so that a group without any id keeps one too."""
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"),
+                   F.coalesce("doc_id", F.lit(0)).alias("id"),
+                   F.xxhash64("text").alias("hash"))
+    keyed = docs.withColumn("row_key", key)
+    chosen = near_duplicate_groups(keyed, id_col="row_key").filter("row_key = component_id") \
+        .select(F.col("row_key").alias("kept")).distinct()
+    return keyed.join(chosen, keyed.row_key == chosen.kept, "left_semi") \
+        .drop("row_key").dropDuplicates(["doc_id", "text"])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

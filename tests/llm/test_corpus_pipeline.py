@@ -27,3 +27,13 @@ def test_each_stage_takes_effect(spark, docs_of, scratch):
     assert sorted(rows) == [*range(120), 183, 184]
     assert "[</w> email</w> ]</w>" in rows[183].decoded and "mail." not in rows[183].decoded
     assert rows[184].n_tokens == 0
+
+
+def test_near_duplicates_without_ids(spark, docs_of, scratch):
+    rng = random.Random(4)
+    one, two, three = (" ".join(f"word{rng.randrange(3000)}" for _ in range(200)) for _ in range(3))
+    unnamed = docs_of([one, one.upper(), two, two.upper(), two]).selectExpr(
+        "cast(null as bigint) as doc_id", "text", "lang", "source", "n_chars")
+    docs = unnamed.union(docs_of([two.title(), three, three.upper()], start=7))
+    rows = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, scratch).collect()
+    assert sorted((r.doc_id or 0, r.text.lower()) for r in rows) == [(0, one), (7, two), (8, three)]
