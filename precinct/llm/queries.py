@@ -11,11 +11,13 @@ from precinct.llm.bpe import decode_tokens, encode_tokens
 from precinct.llm.contamination import is_contaminated, mark_contamination
 from precinct.llm.fingerprints import count_near, fingerprint_texts, likeness, text_key
 from precinct.llm.near_duplicates import near_duplicate_groups
+from precinct.llm.periodic import collapse_runs
 from precinct.llm.personal_data import KINDS, add_spans, fit_span_model, kind_name
 from precinct.llm.quality import fit_quality, score_quality
 from precinct.llm.repeats import remove_repeats
 from precinct.llm.ring import with_next_text
 from precinct.llm.toxicity import fit_toxicity, score_toxicity
+from precinct.llm.whitening import fixed_point, whiten
 from precinct.session import materialize
 from precinct.sources.tables import read_table
 
@@ -126,3 +128,26 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", *[count(i).alias(f"n_{kind}") for i, kind in enumerate(KINDS)],
         F.sha2(listed("strict"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the eight directions in which embeddings vary most."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return whiten(vectors, fixed_point(F.col("embedding")))
+
+
+def looped_passages(docs: DataFrame) -> DataFrame:
+    """The passages of every document that repeat themselves back to back, the
+    longest one by itself, and digests of all of them and of the text that keeps
+    one period of each."""
+    found = collapse_runs(docs.select("doc_id", "text"))
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("before"), (-r["period"]).alias("short"))))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(
+        F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    length, period = F.col("longest.length"), -F.col("longest.short")
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"),
+        (-F.col("longest.before")).alias("start"), length, period.alias("period"),
+        F.expr("1000 * longest.length div -longest.short").alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
