@@ -16,6 +16,7 @@ from precinct.llm.personal_data import KINDS, add_spans, fit_span_model, kind_na
 from precinct.llm.quality import fit_quality, score_quality
 from precinct.llm.repeats import remove_repeats
 from precinct.llm.ring import with_next_text
+from precinct.llm.shared_bytes import remove_shared_bytes
 from precinct.llm.toxicity import fit_toxicity, score_toxicity
 from precinct.llm.whitening import fixed_point, whiten
 from precinct.session import materialize
@@ -151,3 +152,9 @@ def looped_passages(docs: DataFrame) -> DataFrame:
         (-F.col("longest.before")).alias("start"), length, period.alias("period"),
         F.expr("1000 * longest.length div -longest.short").alias("exponent_milli"),
         F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def shared_byte_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the 50-byte strings that an earlier one already has."""
+    return remove_shared_bytes(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
