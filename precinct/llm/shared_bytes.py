@@ -53,22 +53,23 @@ def _phrases(texts: _Texts, grams: np.ndarray):
     """For each phrase: its text, its first string's position, how many strings
     it has, and a hash of the bytes from its trigger on."""
     n = int(texts.ends[-1])
-    size = np.maximum(np.diff(texts.ends) - SHARED_BYTES + 1, 0)
-    at = gather(np.arange(n), texts.ends[:-1], size)
-    if not len(at):
-        return at, at, at, np.zeros(0, np.uint64)
-    least = (mix(grams[:n] * _ODD[0]) & ~_LOW) | np.arange(n, dtype=np.uint64)
+    if not n:
+        none = np.zeros(0, np.int64)
+        return none, none, none, none.view(np.uint64)
+    least = (grams[:n] * _ODD[0] & ~_LOW) | np.arange(n, dtype=np.uint64)
     width = 1
     while width < _REACH:       # the smallest of so many hashes, the leftmost if equal
         step = min(width, _REACH - width)
-        least = np.append(np.minimum(least[:-step], least[step:]), least[-step:])
+        np.minimum(least[:-step], least[step:], out=least[:-step])
         width += step
-    trigger = (least[at] & _LOW).astype(np.int64)
-    text = np.repeat(np.arange(len(size)), size)
-    new = np.flatnonzero(np.append(True, (np.diff(trigger) != 0) | (np.diff(text) != 0)))
-    t = trigger[new]
+    at = np.union1d(np.flatnonzero(least[1:] != least[:-1]) + 1, texts.ends[:-1])
+    at = at[at < n]
+    text = np.searchsorted(texts.ends, at, "right") - 1
+    count = np.minimum(np.append(at[1:], n), texts.ends[text + 1] - SHARED_BYTES + 1) - at
+    text, at, count = text[count > 0], at[count > 0], count[count > 0]
+    t = (least[at] & _LOW).astype(np.int64)
     context = mix(mix(mix(grams[t]) ^ grams[t + _GRAM]) ^ texts.data[t + _CONTEXT - 1])
-    return text[new], at[new], np.diff(np.append(new, len(at))), context
+    return text, at, count, context
 
 
 def _names(grams: np.ndarray, start: np.ndarray, size: np.ndarray) -> list[np.ndarray]:
@@ -137,7 +138,7 @@ def _with_bytes(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "id bigint, start bigint, context bigint, phrase binary")
 
 
-def _strings(phrases: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
+def _strings(phrases: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     """Document, position and bytes, as numbers, of every string of 50 bytes."""
     texts = _Texts(phrases.column("phrase").combine_chunks())
     size = np.diff(texts.ends) - SHARED_BYTES + 1
@@ -147,12 +148,20 @@ def _strings(phrases: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, lis
     words = [grams[at + i] for i in range(0, SHARED_BYTES - _GRAM, _GRAM)]
     words.append(grams[at + SHARED_BYTES - _GRAM])
     ids = phrases.column("id").to_numpy()[row]
-    return ids, phrases.column("start").to_numpy()[row] + at - texts.ends[row], at, words
+    return ids, phrases.column("start").to_numpy()[row] + at - texts.ends[row], words
 
 
 def _later_strings(phrases: pa.Table) -> pa.RecordBatch:
     """Strings that a document with a smaller id has too."""
-    ids, start, _, words = _strings(phrases)
+    ids, start, words = _strings(phrases)
+    name = np.zeros(len(ids), np.uint64)
+    for word in words:
+        name = (name ^ word) * _ODD[0]
+        name ^= name >> np.uint64(32)
+    rising = np.argsort(name)
+    same = name[rising[1:]] == name[rising[:-1]]
+    several = rising[np.append(same, False) | np.append(False, same)]   # others occur once
+    ids, start, words = ids[several], start[several], [word[several] for word in words]
     order = np.lexsort([ids, *reversed(words)])
     new = np.zeros(len(order), bool)
     new[:1] = True
@@ -189,7 +198,7 @@ def _compare_crowded(phrases: DataFrame) -> DataFrame:
     spread over the tasks by all their bytes."""
     def run(batches):
         for batch in batches:
-            ids, start, _, words = _strings(pa.Table.from_batches([batch]))
+            ids, start, words = _strings(pa.Table.from_batches([batch]))
             flat = np.stack(words, axis=1).astype(">u8")
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids), pa.array(start),
@@ -241,16 +250,16 @@ def remove_shared_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                        F.col(text_col).alias("text"))
     contexts = materialize(_contexts(docs), "contexts")
     common = contexts.groupBy("context").agg(F.min("id").alias("low"), F.max("id").alias("high")) \
-        .filter("low < high").select("context")
+        .filter("low < high").select("context").hint("shuffle_hash")
     shared = materialize(contexts.join(common, "context").groupBy("id")
                          .agg(F.collect_set("context").alias("shared")), "shared")
     discard(contexts)
     phrases = materialize(_dictionary_rows(docs.join(shared, "id")), "phrases")
     discard(shared)
-    dictionary = phrases.groupBy("a", "b").agg(F.min("id").alias("low"))
-    known = materialize(phrases.join(dictionary, ["a", "b"]).select(
-        "id", "start", "count", F.when(F.col("low") == F.col("id"), F.col("context")).alias("context")),
-        "known")
+    copied = phrases.groupBy("a", "b").agg(F.min("id").alias("low"), F.max("id").alias("high")) \
+        .filter("low < high").select("a", "b", "low").hint("shuffle_hash")
+    known = materialize(phrases.join(copied, ["a", "b"], "left").select(
+        "id", "start", "count", F.expr("if(low < id, null, context)").alias("context")), "known")
     discard(phrases)
     first = known.filter("context is not null").groupBy("id").agg(
         F.collect_list(F.struct("start", "count", "context")).alias("first"))
