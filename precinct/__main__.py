@@ -17,6 +17,7 @@ import sys
 
 from precinct.plans import cleaning, pipelines
 from precinct.session import build_session
+from precinct.sources import feeds_csv
 from precinct.sources.tables import read_table
 
 
@@ -38,7 +39,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(args.master) if args.master else build_session()
     if args.command == "clean" and args.csv:
         result = pipelines.run_cleaning_from_files(
-            spark, args.csv, read_table(spark, args.data, "offence_taxonomy"), args.out,
+            spark, feeds_csv.list_files(spark, args.csv, "*.csv"), read_table(spark, args.data, "offence_taxonomy"), args.out,
             args.allow_failures)
     elif args.command == "clean":
         result = pipelines.run_cleaning_from_dir(spark, args.data, args.out, args.allow_failures)

@@ -5,8 +5,9 @@ identifier, offence label, date, coordinates and municipality, and how to
 read them.  ``normalize`` turns a raw feed DataFrame into the unified shape
 with one projection (no shuffle, except the taxonomy broadcast join).
 
-"A, else B" choices pick the first candidate column the *feed has*; they are
-schema-level, not row-level ``coalesce``.
+"A, else B" choices pick the first candidate column the row's *file has*, where
+``file_columns`` names the columns of that file, else the first the table has.
+A null cell never takes another column's value.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from precinct.functions.dates import date_from_epoch_ms, date_from_parts, date_from_text
 from precinct.functions.geo import utm_to_lonlat
 from precinct.functions.text import nullify, parse_double, strip
+from precinct.operators.quality import RAW_NUMERIC_COLUMNS
 from precinct.operators.ranking import global_rank
 from precinct.operators.taxonomy import file_label, with_category
 
@@ -30,6 +32,9 @@ UNIFIED_SCHEMA = ("source_file_name string, source_identifier string, region str
                   "original_crime_type string, mapped_crime_category string, "
                   "occurrence_date date, lat double, lon double, municipality string")
 
+# Column naming the columns of each row's own file, where a feed is read from files.
+FILE_COLUMNS = "file_columns"
+
 # Column carrying a feed's load order: feed rank, then file name, then row id.
 ORDER_COLUMN = "_load_order"
 
@@ -83,9 +88,8 @@ TORONTO_SNAPSHOTS = FeedSpec(region="Toronto", rank=4, file_column="snapshot_fil
                              coordinate_columns=("LAT_WGS84", "LONG_WGS84"))
 YORK = FeedSpec(region="York", rank=5, file_column="source_file",
                 id_columns=("UniqueIdentifier", "OBJECTID"),
-                label_columns=("Occurrence_Type", "Occurrence Type",
-                               "Occurrence_Detail", "Occurrence Detail"),
-                date_rule="text", date_columns=("Occurrence_Date", "Occurrence Date"),
+                label_columns=("Occurrence_Type", "Occurrence_Detail"),
+                date_rule="text", date_columns=("Occurrence_Date",),
                 coordinates="utm", coordinate_columns=("x", "y"),
                 municipality="Municipality")
 
@@ -99,15 +103,28 @@ FEEDS = {
 }
 
 
-def first_present(df: DataFrame, names) -> str | None:
-    """The first candidate column the DataFrame has (case-sensitive)."""
-    cols = set(df.columns)
-    return next((n for n in names if n in cols), None)
+def raw_columns(table: str) -> list[str]:
+    """The landed columns that a feed's normalisation and type checks read."""
+    spec = FEEDS[table]
+    used = [*spec.id_columns, *spec.label_columns, *spec.date_columns, *spec.text_date_columns,
+            *spec.coordinate_columns, *([spec.municipality] if spec.municipality else []),
+            *RAW_NUMERIC_COLUMNS[table]]
+    return list(dict.fromkeys(used))
+
+
+def _first_column(df: DataFrame, choices: list[tuple[str, Column]], otherwise: Column) -> Column:
+    """The value that goes with the first of the named columns that there is."""
+    choices = [(name, value) for name, value in choices if name in df.columns]
+    if FILE_COLUMNS not in df.columns:
+        return choices[0][1] if choices else otherwise
+    for name, value in reversed(choices):
+        otherwise = F.when(F.array_contains(FILE_COLUMNS, name), value).otherwise(otherwise)
+    return otherwise
 
 
 def _cell(df: DataFrame, names) -> Column:
-    name = first_present(df, names)
-    return nullify(F.col(f"`{name}`")) if name else F.lit(None).cast("string")
+    return _first_column(df, [(n, nullify(F.col(f"`{n}`"))) for n in names],
+                         F.lit(None).cast("string"))
 
 
 def _row_in_file(df: DataFrame, spec: FeedSpec) -> DataFrame:
@@ -115,23 +132,22 @@ def _row_in_file(df: DataFrame, spec: FeedSpec) -> DataFrame:
     ranked = global_rank(df, [F.col(spec.file_column), F.col("row_id")], "_g")
     first = ranked.groupBy(spec.file_column).agg(F.min("_g").alias("_g0"))
     return (ranked.join(first, spec.file_column)
-            .withColumn("_row_in_file", (F.col("_g") - F.col("_g0")).cast("string"))
+            .withColumn("row_no", F.col("_g") - F.col("_g0"))
             .drop("_g", "_g0"))
 
 
-def normalize(raw: DataFrame, spec: FeedSpec, taxonomy: DataFrame) -> DataFrame:
+def normalize(raw: DataFrame, spec: FeedSpec, taxonomy: DataFrame, keep=()) -> DataFrame:
     """Unified rows of one feed, with ``row_id`` and the load-order struct.
 
     Cells equal to a null token read as null.  The output keeps one row per
-    input row.
+    input row, and the columns of ``keep``.  Where there is no identifier column,
+    the row's number in its file identifies it.
     """
     df = raw
-    id_name = first_present(df, spec.id_columns)
-    if id_name is None:
+    if "row_no" not in df.columns and not set(spec.id_columns) & set(df.columns):
         df = _row_in_file(df, spec)
-        ident = F.col("_row_in_file")
-    else:
-        ident = nullify(F.col(f"`{id_name}`"))
+    number = F.col("row_no").cast("string") if "row_no" in df.columns else F.lit(None)
+    ident = _first_column(df, [(n, nullify(F.col(f"`{n}`"))) for n in spec.id_columns], number)
 
     label = _cell(df, spec.label_columns)
     if spec.category_from_file:
@@ -141,20 +157,16 @@ def normalize(raw: DataFrame, spec: FeedSpec, taxonomy: DataFrame) -> DataFrame:
         crime_type = label
 
     if spec.date_rule == "parts":
-        have = first_present(df, spec.date_columns[:1])
-        date = (date_from_parts(*[_cell(df, [c]) for c in spec.date_columns])
-                if have else F.lit(None).cast("date"))
+        date = date_from_parts(*[_cell(df, [c]) for c in spec.date_columns])
     elif spec.date_rule == "epoch":
         date = date_from_epoch_ms(_cell(df, spec.date_columns))
     elif spec.date_rule == "text":
         date = date_from_text(_cell(df, spec.date_columns))
     elif spec.date_rule == "epoch_else_text":
-        if first_present(df, spec.date_columns):
-            date = date_from_epoch_ms(_cell(df, spec.date_columns))
-        elif first_present(df, spec.text_date_columns):
-            date = date_from_text(_cell(df, spec.text_date_columns))
-        else:
-            date = F.lit(None).cast("date")
+        epoch, text = spec.date_columns[0], spec.text_date_columns[0]
+        date = _first_column(df, [(epoch, date_from_epoch_ms(_cell(df, [epoch]))),
+                                  (text, date_from_text(_cell(df, [text])))],
+                             F.lit(None).cast("date"))
     else:
         raise ValueError(f"unknown date rule {spec.date_rule!r}")
 
@@ -166,8 +178,9 @@ def normalize(raw: DataFrame, spec: FeedSpec, taxonomy: DataFrame) -> DataFrame:
             muni = strip(muni)
 
     a, b = spec.coordinate_columns
+    path = "path" if "path" in df.columns else spec.file_column
     df = df.select(
-        F.col("row_id"),
+        F.col("row_id"), *keep, F.col(path).alias("_path"),
         F.col(spec.file_column).alias("source_file_name"),
         ident.alias("source_identifier"),
         F.lit(spec.region).alias("region"),
@@ -188,9 +201,9 @@ def normalize(raw: DataFrame, spec: FeedSpec, taxonomy: DataFrame) -> DataFrame:
     else:
         df = with_category(df, "original_crime_type", taxonomy)
 
-    order = F.struct(F.lit(spec.rank).alias("feed"), F.col("source_file_name").alias("file"),
+    order = F.struct(F.lit(spec.rank).alias("feed"), F.col("_path").alias("file"),
                      F.col("row_id").alias("row"))
-    return df.select("row_id", *UNIFIED_COLUMNS, order.alias(ORDER_COLUMN))
+    return df.select("row_id", *keep, *UNIFIED_COLUMNS, order.alias(ORDER_COLUMN))
 
 
 def union_feeds(parts: list[DataFrame]) -> DataFrame:

@@ -14,32 +14,32 @@ from pyspark.sql import functions as F
 
 from precinct.functions.text import is_bad_double, is_bad_long
 
-# Declared numeric columns of each landed feed shape.
+# Declared numeric columns of each feed table.
 RAW_NUMERIC_COLUMNS = {
-    "Durham": {
+    "durham_offences": {
         "report_year": "long", "report_day": "long", "report_hour": "long",
         "occurrence_year": "long", "occurrence_day": "long", "occurrence_hour": "long",
         "ObjectId": "long", "lat": "double", "lon": "double", "x": "double", "y": "double",
     },
-    "Halton": {
+    "halton_offences": {
         "OBJECTID": "long", "DATE": "long", "Latitude": "double", "Longitude": "double",
         "lat": "double", "lon": "double",
     },
-    "Peel": {
+    "peel_offences": {
         "OBJECTID": "long", "OccDate": "long", "OccDateUTC": "long", "OccurrenceHour": "long",
         "OccYear": "long", "lat": "double", "lon": "double",
     },
-    "Toronto history": {
+    "toronto_history": {
         "OBJECTID": "long", "REPORT_YEAR": "long", "REPORT_DAY": "long", "REPORT_DOY": "long",
         "REPORT_HOUR": "long", "OCC_HOUR": "long", "UCR_CODE": "long", "UCR_EXT": "long",
         "OCC_YEAR": "double", "OCC_DAY": "double", "OCC_DOY": "double",
         "LONG_WGS84": "double", "LAT_WGS84": "double", "x": "double", "y": "double",
     },
-    "Toronto snapshots": {
+    "toronto_snapshots": {
         "OBJECTID": "long", "HOUR": "double", "COUNT_": "double", "LONG_WGS84": "double",
         "LAT_WGS84": "double", "lat": "double", "lon": "double",
     },
-    "York": {"OBJECTID": "double", "x": "double", "y": "double"},
+    "york_occurrences": {"OBJECTID": "double", "x": "double", "y": "double"},
 }
 
 # Unified columns that must not be null, in schema order.

@@ -9,29 +9,21 @@ inspected, tested and monitored on its own.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from precinct.functions.dates import date_from_epoch_ms, date_from_parts, date_from_text
 from precinct.functions.geo import utm_to_lonlat
 from precinct.functions.text import nullify, parse_double
 from precinct.operators import dedup, quality, taxonomy
 from precinct.operators.feeds import (
-    DURHAM, FEEDS, HALTON, PEEL, TORONTO_HISTORY, TORONTO_SNAPSHOTS, UNIFIED_COLUMNS, YORK,
-    FeedSpec, normalize, union_feeds as union_parts, with_load_rank)
+    DURHAM, FEEDS, HALTON, PEEL, TORONTO_HISTORY, TORONTO_SNAPSHOTS, UNIFIED_COLUMNS,
+    UNIFIED_SCHEMA, YORK, FeedSpec, normalize, union_feeds as union_parts, with_load_rank)
 from precinct.plans import sqltext
 from precinct.session import use_utc
+from precinct.sources.feeds_csv import (
+    FILE_NAMES, file_name, read_records, scan_landed_feeds, toronto_shape)
 from precinct.sources.tables import read_table
 
-# Names used for each landed feed in gate reports.
-GATE_FEEDS = {
-    "durham_offences": "Durham",
-    "halton_offences": "Halton",
-    "peel_offences": "Peel",
-    "toronto_history": "Toronto history",
-    "toronto_snapshots": "Toronto snapshots",
-    "york_occurrences": "York",
-}
-
-
 def _taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "offence_taxonomy")
 
@@ -90,6 +82,36 @@ def union_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select("load_rank", "row_id", *UNIFIED_COLUMNS)
 
 
+def unify_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unified rows of every feed file in the landing folder, in load order.
+
+    Files are told apart by name and header, and each row takes its identifier,
+    label and date from the columns that its own file has.
+    """
+    use_utc(spark)
+    lookup = taxonomy.taxonomy_lookup(_taxonomy(spark, data_dir))
+    feeds = scan_landed_feeds(read_table(spark, data_dir, "landed_files"))
+    parts = [normalize(raw, FEEDS[name], lookup, keep=("path", "row_no"))
+             for name, raw in feeds.items()]
+    if not parts:
+        return spark.createDataFrame([], "load_rank bigint, path string, row_no bigint, "
+                                     + UNIFIED_SCHEMA)
+    return union_parts(parts).select(F.col("row_id").alias("load_rank"), "path", "row_no",
+                                     *UNIFIED_COLUMNS)
+
+
+def feed_shape_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each landed Toronto file that has records, with its layout and their number.
+
+    The header decides the layout; files of neither are left out.
+    """
+    files = read_table(spark, data_dir, "landed_files").filter(
+        file_name().rlike(FILE_NAMES["Toronto"]))
+    records = read_records(files).withColumn("shape", toronto_shape(F.col("cells")))
+    return records.filter("shape is not null").groupBy("path", "file_id", "shape").agg(
+        F.count("*").alias("rows"))
+
+
 def _ranked_unified(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_load_rank(unified(spark, data_dir)).select("load_rank", *UNIFIED_COLUMNS)
 
@@ -97,7 +119,7 @@ def _ranked_unified(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_schema_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bad-cell counts per feed and declared numeric column."""
     parts = [quality.raw_schema_gate(read_table(spark, data_dir, t), t,
-                                     quality.RAW_NUMERIC_COLUMNS[GATE_FEEDS[t]])
+                                     quality.RAW_NUMERIC_COLUMNS[t])
              for t in FEEDS]
     return union_parts(parts)
 
@@ -307,7 +329,7 @@ def _gate_sql(table: str, declared: dict[str, str]) -> str:
 
 
 RAW_SCHEMA_GATE_SQL = "WITH g AS (\n" + "\n  UNION ALL\n".join(
-    _gate_sql(t, quality.RAW_NUMERIC_COLUMNS[GATE_FEEDS[t]]) for t in FEEDS) + \
+    _gate_sql(t, quality.RAW_NUMERIC_COLUMNS[t]) for t in FEEDS) + \
     "\n)\nSELECT feed, column_name, bad_cells, " \
     "SUM(bad_cells) OVER (PARTITION BY feed) = 0 AS passed FROM g"
 

@@ -10,16 +10,16 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from precinct.operators import dedup, quality, reports, taxonomy
-from precinct.operators.feeds import FEEDS, UNIFIED_COLUMNS, normalize, union_feeds
+from precinct.operators.feeds import FEEDS, UNIFIED_COLUMNS, UNIFIED_SCHEMA, normalize, union_feeds
 from precinct.plans import census as census_jobs
-from precinct.plans.cleaning import GATE_FEEDS
 from precinct.plans.reports import prepare
-from precinct.session import materialize, use_utc
+from precinct.session import materialize, scratch_path, use_utc
 from precinct.sources import feeds_csv, geojson, sinks
 from precinct.sources.tables import read_table
 
@@ -44,7 +44,7 @@ def run_cleaning(spark: SparkSession, feeds: dict[str, DataFrame], taxonomy_df:
     both replacing earlier output, and returns the logged counts.
     """
     use_utc(spark)
-    gates = [quality.raw_schema_gate(raw, name, quality.RAW_NUMERIC_COLUMNS[GATE_FEEDS[name]])
+    gates = [quality.raw_schema_gate(raw, name, quality.RAW_NUMERIC_COLUMNS[name])
              for name, raw in feeds.items()]
     for gate in gates:
         try:
@@ -95,16 +95,33 @@ def run_cleaning_from_dir(spark: SparkSession, data_dir: str, out_dir: str,
                         allow_failures)
 
 
-def run_cleaning_from_files(spark: SparkSession, folder: str, taxonomy_df: DataFrame, out_dir: str,
-                            allow_failures: bool = False) -> dict:
-    """``run_cleaning`` over a folder of landed CSV files, which may hold any
-    of the feeds."""
-    feeds = feeds_csv.scan_landed_feeds(spark, folder)
+def run_cleaning_from_files(spark: SparkSession, files: DataFrame, taxonomy_df: DataFrame,
+                            out_dir: str, allow_failures: bool = False) -> dict:
+    """``run_cleaning`` over landed CSV files (``path``, ``file_id`` and
+    ``content``), which may hold any of the feeds."""
+    feeds = feeds_csv.scan_landed_feeds(files)
     if not feeds:
-        raise EmptyInputError(f"no feed files in {folder}; nothing written")
+        raise EmptyInputError("no feed files; nothing written")
     return run_cleaning(spark, feeds, taxonomy_df, out_dir, allow_failures)
 
 
+def clean_incidents_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The incident table that the cleaning job writes from the landed files.
+
+    Each run writes to a new folder.  Failed checks are logged and do not stop
+    it; without any feed file there are no rows.
+    """
+    out = scratch_path(spark, f"clean-{uuid.uuid4().hex}")
+    try:
+        run_cleaning_from_files(spark, read_table(spark, data_dir, "landed_files"),
+                                read_table(spark, data_dir, "offence_taxonomy"), out,
+                                allow_failures=True)
+    except EmptyInputError as nothing:
+        log.warning("%s", nothing)
+        return spark.createDataFrame([], UNIFIED_SCHEMA)
+    return sinks.read_csv(spark, f"{out}/unified", UNIFIED_SCHEMA)
+
+
 def export_by_year(clean: DataFrame, out_dir: str, first: int = FIRST_EXPORT_YEAR,
                    last: int | None = None) -> None:
     """Write clean incidents as one folder per occurrence year."""

@@ -1,119 +1,145 @@
-"""Landed CSV feeds: listing, header dispatch and scans.
+"""Landed CSV feeds: files told apart by name and header, each read by its own header.
 
-Files with different headers must never share one CSV scan: Spark binds
-columns by position, so a file whose columns are in another order would
-silently swap values.  Files are therefore grouped by their exact header and
-each group is read with its own scan, then the groups are unioned by name.
+Files of one feed differ in their columns and in the order of these.  Every
+record therefore keeps its cells together with the column names of its own
+file, so that any mix of files is one scan and each record can be asked what
+its file has.
 """
 
 from __future__ import annotations
 
+import csv
+import io
 import logging
-from collections import defaultdict
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyarrow import csv as arrow_csv
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from precinct.operators.feeds import FEEDS
-from precinct.operators.ranking import global_rank
+from precinct.operators.feeds import FEEDS, FILE_COLUMNS, raw_columns
+from precinct.session import materialize
 
 log = logging.getLogger(__name__)
 
-BOM = "\ufeff"
+#: Names of the files of each region.  Toronto publishes two layouts, told apart
+#: by their headers.
+FILE_NAMES = {"Durham": r"^Durham_.*\.csv$", "Halton": r"^Halton_Crime_Map_Data\.csv$",
+              "Peel": r"^Peel_Crime_Map_Data\.csv$", "Toronto": r"^Toronto_.*\.csv$",
+              "York": r"^York_.*\.csv$"}
 
-#: How the landed file names of each region begin, and the feed they hold.
-#: Toronto publishes two layouts, told apart by their headers.
-FILE_PREFIXES = {"Durham": "durham_offences", "Halton": "halton_offences",
-                 "Peel": "peel_offences", "York": "york_occurrences"}
+RECORDS = "path string, file_id bigint, row_no bigint, cells map<string,string>"
+_BLOCK_BYTES = 1 << 24      # of a file are parsed at a time; a record must fit
 
 
-def list_files(spark: SparkSession, folder: str, glob: str = "*.csv") -> list[str]:
-    """Paths of the files under ``folder`` (recursively) matching ``glob``, sorted.
+def list_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
+    """``path``, ``file_id`` and ``content`` of the files under ``folder``, in
+    any subfolder.  A file may have up to 2 GB."""
+    return (spark.read.format("binaryFile").option("pathGlobFilter", glob)
+            .option("recursiveFileLookup", True).load(folder)
+            .select("path", F.lit(0).cast("bigint").alias("file_id"), "content"))
 
-    Uses Spark's file listing (no file contents are read), so it works on any
-    file system Spark can read.
+
+def file_name(path: str = "path") -> Column:
+    """The last part of a path."""
+    return F.substring_index(path, "/", -1)
+
+
+def _cells(batch: pa.RecordBatch, names: list[str]) -> pa.MapArray:
+    """The cells of each record by column name."""
+    rows, width = batch.num_rows, len(names)
+    order = (np.arange(rows)[:, None] + rows * np.arange(width)).ravel()
+    items = pa.concat_arrays(batch.columns).take(pa.array(order))
+    keys = pa.array(names, pa.string()).take(pa.array(np.tile(np.arange(width), rows)))
+    return pa.MapArray.from_arrays(pa.array(np.arange(rows + 1) * width, pa.int32()), keys, items)
+
+
+def read_records(files: DataFrame, encoding: str = "utf-8") -> DataFrame:
+    """One row for each record of the CSV files, with its number in the file,
+    from 0, and its cells by column name.
+
+    Cells are text as landed: quotes are resolved, and line breaks, outer spaces
+    and null tokens stay.  Spaces in column names become underscores.  A
+    byte-order mark is not part of the first name.
     """
-    listing = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
-               .option("recursiveFileLookup", True).load(folder).select("path"))
-    return sorted(r.path for r in listing.collect())
-
-
-def read_header(spark: SparkSession, path: str) -> list[str]:
-    """Column names of one CSV file (its first line), without a leading BOM."""
-    cols = spark.read.option("header", True).option("inferSchema", False).csv(path).columns
-    return [c[1:] if i == 0 and c.startswith(BOM) else c for i, c in enumerate(cols)]
-
-
-def group_by_header(spark: SparkSession, paths: list[str]) -> dict[tuple[str, ...], list[str]]:
-    """Files grouped by their exact header."""
-    groups: dict[tuple[str, ...], list[str]] = defaultdict(list)
-    for p in paths:
-        groups[tuple(read_header(spark, p))].append(p)
-    return dict(groups)
-
-
-def toronto_shape(header) -> str | None:
-    """``toronto_history`` when the header has OFFENCE, else ``toronto_snapshots``
-    when it has CRIME_TYPE, else None."""
-    if "OFFENCE" in header:
-        return "toronto_history"
-    if "CRIME_TYPE" in header:
-        return "toronto_snapshots"
-    return None
-
-
-def dispatch_toronto(spark: SparkSession, paths: list[str]) -> dict[str, list[str]]:
-    """Route Toronto files to their shape by header; warn about and skip others."""
-    routed: dict[str, list[str]] = defaultdict(list)
-    for header, files in group_by_header(spark, paths).items():
-        shape = toronto_shape(header)
-        if shape is None:
-            log.warning("skipping %d file(s) with neither OFFENCE nor CRIME_TYPE: %s",
-                        len(files), files)
-            continue
-        routed[shape].extend(files)
-    return {k: sorted(v) for k, v in routed.items()}
-
-
-def scan_feed(spark: SparkSession, paths: list[str], file_col: str = "source_file",
-              multi_line: bool = False) -> DataFrame:
-    """All rows of the given CSV files as text columns.
-
-    Adds ``file_col`` (the file stem) and a ``row_id`` that rises with line
-    order inside each file.  Header spaces become underscores.  Each distinct
-    header is scanned on its own and the scans are unioned by name.
+    def run(batches):
+        for batch in batches:
+            for path, file_id, content in zip(*(batch.column(c).to_pylist()
+                                                for c in ("path", "file_id", "content"))):
+                start = io.TextIOWrapper(io.BytesIO(content or b""), newline="",
+                                         encoding="utf-8-sig" if encoding == "utf-8" else encoding)
+                names = next(csv.reader(start), None)
+                if not names:
+                    continue
+                reader = arrow_csv.open_csv(
+                    pa.BufferReader(content),
+                    arrow_csv.ReadOptions(use_threads=False, encoding=encoding,
+                                          block_size=_BLOCK_BYTES),
+                    arrow_csv.ParseOptions(newlines_in_values=True),
+                    arrow_csv.ConvertOptions(column_types={n: pa.string() for n in names},
+                                             strings_can_be_null=False))
+                done = 0
+                for block in reader:
+                    n = block.num_rows
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([path] * n, pa.string()), pa.array([file_id] * n, pa.int64()),
+                         pa.array(np.arange(done, done + n)),
+                         _cells(block, [name.replace(" ", "_") for name in names])],
+                        names=["path", "file_id", "row_no", "cells"])
+                    done += n
+    return files.select("path", "file_id", "content").mapInArrow(run, RECORDS)
+
+
+def toronto_shape(cells: Column) -> Column:
+    """The table that a Toronto record belongs to by its file's columns, or null."""
+    return (F.when(F.map_contains_key(cells, "OFFENCE"), "toronto_history")
+            .when(F.map_contains_key(cells, "CRIME_TYPE"), "toronto_snapshots"))
+
+
+def read_feed_records(files: DataFrame) -> DataFrame:
+    """The records of all feed files, each with its ``feed`` and ``region``.
+
+    Other files are skipped.  ``feed`` is null for Toronto files of neither
+    layout.
     """
-    parts = []
-    for header, files in group_by_header(spark, paths).items():
-        df = (spark.read.option("header", True).option("inferSchema", False)
-              .option("escape", '"').option("multiLine", multi_line)
-              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-              .csv(files))
-        renamed = [F.col(f"`{c}`").alias(h.replace(" ", "_")) for c, h in zip(df.columns, header)]
-        df = df.select(*renamed, F.col("_metadata.file_name").alias("_file"),
-                       F.col("_metadata.file_block_start").alias("_block"),
-                       F.monotonically_increasing_id().alias("_pos"))
-        parts.append(df)
-    if not parts:
-        raise ValueError("no CSV files to scan")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    stem = F.regexp_replace("_file", r"\.[^.]*$", "")
-    ranked = global_rank(out, [F.col("_file"), F.col("_block"), F.col("_pos")], "row_id")
-    return ranked.withColumn(file_col, stem).drop("_file", "_block", "_pos")
-
-
-def scan_landed_feeds(spark: SparkSession, folder: str,
-                      multi_line: bool = True) -> dict[str, DataFrame]:
-    """The raw rows of every feed that has CSV files under ``folder``.
-
-    Files are found by how their names begin; feeds without files are left
-    out.  Cells may hold line breaks, so each file is read by one task; turn
-    ``multi_line`` off to split large files that have no such cells.
+    name = file_name()
+    region = F.coalesce(*[F.when(name.rlike(p), r) for r, p in FILE_NAMES.items()])
+    records = read_records(files.filter(region.isNotNull()))
+    feed = F.when(region == "Toronto", toronto_shape(F.col("cells")))
+    for table, spec in FEEDS.items():
+        if spec.region != "Toronto":
+            feed = feed.when(region == spec.region, table)
+    return records.select("*", region.alias("region"), feed.alias("feed"))
+
+
+def _with_load_rank(records: DataFrame) -> DataFrame:
+    """Number all records from 1 by feed, path and place in the file, from the
+    record counts of the files alone."""
+    key = ["region", "path", "file_id"]
+    # Regions load in the alphabetical order of their names.
+    before = Window.orderBy(*key).rowsBetween(Window.unboundedPreceding, -1)
+    files = records.groupBy(*key).agg(F.count("*").alias("n")) \
+        .select(*key, F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
+    return records.join(files, key).withColumn("row_id", F.col("before") + F.col("row_no") + 1) \
+        .drop("before")
+
+
+def scan_landed_feeds(files: DataFrame) -> dict[str, DataFrame]:
+    """The raw rows of every feed that has landed files, as text columns.
+
+    Column names of a row's own file are in ``file_columns``; a column that its
+    file lacks is null.  ``row_id`` numbers the rows of all feeds in load order.
+    Toronto files of neither layout are skipped with a warning.
     """
-    found = {table: list_files(spark, folder, f"{prefix}_*.csv")
-             for prefix, table in FILE_PREFIXES.items()}
-    found |= dispatch_toronto(spark, list_files(spark, folder, "Toronto_*.csv"))
-    return {table: scan_feed(spark, paths, FEEDS[table].file_column, multi_line)
-            for table, paths in found.items() if paths}
+    records = materialize(read_feed_records(files), "records")
+    skipped = records.filter("feed is null").select("path").distinct()
+    for row in skipped.orderBy("path").limit(100).collect():
+        log.warning("skipping %s, which has neither OFFENCE nor CRIME_TYPE", row.path)
+    ranked = _with_load_rank(records.filter("feed is not null"))
+    found = {row.feed for row in records.select("feed").distinct().collect()}
+    return {table: ranked.filter(F.col("feed") == table).select(
+        "row_id", "path", "row_no", F.regexp_replace(file_name(), r"\.csv$", "").alias(spec.file_column),
+        F.map_keys("cells").alias(FILE_COLUMNS),
+        *[F.try_element_at("cells", F.lit(c)).alias(c) for c in raw_columns(table)])
+        for table, spec in FEEDS.items() if table in found}
