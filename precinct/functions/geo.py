@@ -315,7 +315,10 @@ def lonlat_to_utm(df, lon: str, lat: str, x: str = "x", y: str = "y",
 
 
 def lambert_to_lonlat_geometry(geom: Column, lc: LambertConic = STATCAN_LAMBERT) -> Column:
-    """Every vertex from Lambert metres to (x = longitude, y = latitude) degrees."""
+    """Every vertex from Lambert metres to (x = longitude, y = latitude) degrees.
+
+    The constants of ``lc`` may be columns, where each row has its own projection.
+    """
     return stage_geometry(geom, _lambert_inverse_stages(lc))
 
 

@@ -20,22 +20,22 @@ POPULATION_NAME = "Population, 2021"
 INCOME_TEXT = "Median total income in 2020 among recipients"
 
 
-def metric_filter(profile: DataFrame) -> DataFrame:
+def metric_filter(profile: DataFrame, order: str = "CHARACTERISTIC_ID") -> DataFrame:
     """Profile rows of the population and median-income characteristics.
 
-    ``(ALT_GEO_CODE, CHARACTERISTIC_ID, metric, value)``; value is the raw text.
+    ``(ALT_GEO_CODE, <order>, metric, value)``; value is the raw text.
     """
     name = F.col("CHARACTERISTIC_NAME")
     metric = (F.when(name == POPULATION_NAME, F.lit("Population"))
               .when(name.contains(INCOME_TEXT), F.lit("Median_Income")))
-    return (profile.select("ALT_GEO_CODE", "CHARACTERISTIC_ID", metric.alias("metric"),
+    return (profile.select("ALT_GEO_CODE", order, metric.alias("metric"),
                            F.col("C1_COUNT_TOTAL").alias("value"))
             .filter(F.col("metric").isNotNull()))
 
 
-def pivot(filtered: DataFrame) -> DataFrame:
+def pivot(filtered: DataFrame, order: str = "CHARACTERISTIC_ID") -> DataFrame:
     """Wide ``(ALT_GEO_CODE, Population, Median_Income)`` from the first
-    non-null raw value (lowest characteristic id) of each metric.
+    non-null raw value (lowest ``order``) of each metric.
 
     One ``groupBy``: ``min_by`` skips rows whose ordering key is null, so each
     metric's ordering is only set on its own non-null rows.
@@ -43,8 +43,8 @@ def pivot(filtered: DataFrame) -> DataFrame:
     value = nullify("value")
 
     def first_value(metric: str) -> Column:
-        order = F.when((F.col("metric") == metric) & value.isNotNull(), F.col("CHARACTERISTIC_ID"))
-        return F.min_by(value, order)
+        present = (F.col("metric") == metric) & value.isNotNull()
+        return F.min_by(value, F.when(present, F.col(order)))
 
     wide = filtered.groupBy("ALT_GEO_CODE").agg(first_value("Population").alias("_pop"),
                                                 first_value("Median_Income").alias("_inc"))

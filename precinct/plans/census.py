@@ -10,6 +10,9 @@ from precinct.operators import census
 from precinct.operators.ranking import global_rank
 from precinct.plans import sqltext
 from precinct.plans.cleaning import clean_incidents
+from precinct.sources.census_csv import PROFILE_COLUMNS
+from precinct.sources.feeds_csv import file_name, read_records
+from precinct.sources.shapefile import scan_boundary_files
 from precinct.sources.tables import read_table
 
 # Equal-count income bands of census areas.
@@ -58,12 +61,30 @@ def populated_area_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return census.populated(census_join(spark, data_dir))
 
 
-def build_census_areas(boundaries: DataFrame, profile_wide: DataFrame) -> DataFrame:
+def boundary_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every area of the landed shapefiles, in degrees."""
+    return scan_boundary_files(read_table(spark, data_dir, "landed_files"))
+
+
+def profile_from_files(files: DataFrame) -> DataFrame:
+    """Population and median income per census code from landed profile files.
+
+    Of several values, the first by path and record counts.
+    """
+    records = read_records(files.filter(file_name().rlike(r"^98-401-.*\.csv$")), "windows-1252",
+                           PROFILE_COLUMNS)
+    cells = records.select(F.struct("path", "file_id", "row_no").alias("place"),
+                           *[F.try_element_at("cells", F.lit(c)).alias(c) for c in PROFILE_COLUMNS])
+    return census.pivot(census.metric_filter(cells, "place"), "place")
+
+
+def build_census_areas(boundaries: DataFrame, profile_wide: DataFrame,
+                       in_degrees: bool = False) -> DataFrame:
     """The census job on given inputs: filter, join, keep populated areas,
     add centroids and degree geometry."""
     areas = census.prefix_filter(boundaries).select("DAUID", "geometry")
     joined = census.populated(census.join_census(areas, profile_wide))
-    degrees = census.reproject_polygons(joined)
+    degrees = joined if in_degrees else census.reproject_polygons(joined)
     return census.with_centroids(degrees).select(
         "DAUID", "Population", "Median_Income", "centroid_lat", "centroid_lon", "geometry")
 

@@ -19,7 +19,7 @@ from precinct.operators import dedup, quality, reports, taxonomy
 from precinct.operators.feeds import FEEDS, UNIFIED_COLUMNS, UNIFIED_SCHEMA, normalize, union_feeds
 from precinct.plans import census as census_jobs
 from precinct.plans.reports import prepare
-from precinct.session import materialize, scratch_path, use_utc
+from precinct.session import discard, materialize, scratch_path, use_utc
 from precinct.sources import feeds_csv, geojson, sinks
 from precinct.sources.tables import read_table
 
@@ -130,22 +130,37 @@ def export_by_year(clean: DataFrame, out_dir: str, first: int = FIRST_EXPORT_YEA
 
 
 def run_census(spark: SparkSession, out_path: str, boundaries: DataFrame | None = None,
-               profile_wide: DataFrame | None = None, data_dir: str | None = None) -> dict:
+               profile_wide: DataFrame | None = None, data_dir: str | None = None,
+               in_degrees: bool = False) -> dict:
     """The census job: areas with values, centroids and degree geometry,
-    written as GeoJSON features.  Either input may be passed in prepared;
-    otherwise it is read from ``data_dir``."""
+    written as GeoJSON features.  Either input may be passed in prepared, with
+    boundaries in national Lambert metres or ``in_degrees``; otherwise it is read
+    from ``data_dir``."""
     if boundaries is None:
         boundaries = read_table(spark, data_dir, "da_boundaries")
     if profile_wide is None:
         profile_wide = census_jobs.census_pivot(spark, data_dir)
-    areas = materialize(census_jobs.build_census_areas(boundaries, profile_wide), "census-areas")
+    areas = materialize(census_jobs.build_census_areas(boundaries, profile_wide, in_degrees),
+                        "census-areas")
     geojson.write_features(areas, out_path)
     totals = areas.agg(F.count(F.lit(1)).alias("areas"),
                        F.sum("Population").alias("total_population")).first().asDict()
     log.info("census areas written: %s", totals)
+    discard(areas)
     return totals
 
 
+def census_areas_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The map features that the census job writes from landed shapefiles and
+    landed profile files.  Each run writes to a new folder."""
+    out = scratch_path(spark, f"areas-{uuid.uuid4().hex}")
+    run_census(spark, out, census_jobs.boundary_file_scan(spark, data_dir),
+               census_jobs.profile_from_files(read_table(spark, data_dir, "landed_files")),
+               in_degrees=True)
+    return geojson.read_features(spark, out, "DAUID string, Population double, Median_Income double, "
+                                             "centroid_lat double, centroid_lon double")
+
+
 def report_cube(prepared: DataFrame) -> DataFrame:
     """Counts of prepared rows by every report dimension and the near flag.
 

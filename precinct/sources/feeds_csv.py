@@ -55,9 +55,9 @@ def _cells(batch: pa.RecordBatch, names: list[str]) -> pa.MapArray:
     return pa.MapArray.from_arrays(pa.array(np.arange(rows + 1) * width, pa.int32()), keys, items)
 
 
-def read_records(files: DataFrame, encoding: str = "utf-8") -> DataFrame:
+def read_records(files: DataFrame, encoding: str = "utf-8", only=None) -> DataFrame:
     """One row for each record of the CSV files, with its number in the file,
-    from 0, and its cells by column name.
+    from 0, and its cells by column name: of all columns, or those of ``only``.
 
     Cells are text as landed: quotes are resolved, and line breaks, outer spaces
     and null tokens stay.  Spaces in column names become underscores.  A
@@ -72,12 +72,14 @@ def read_records(files: DataFrame, encoding: str = "utf-8") -> DataFrame:
                 names = next(csv.reader(start), None)
                 if not names:
                     continue
+                wanted = [n for n in names if only is None or n in only]
                 reader = arrow_csv.open_csv(
                     pa.BufferReader(content),
                     arrow_csv.ReadOptions(use_threads=False, encoding=encoding,
                                           block_size=_BLOCK_BYTES),
                     arrow_csv.ParseOptions(newlines_in_values=True),
-                    arrow_csv.ConvertOptions(column_types={n: pa.string() for n in names},
+                    arrow_csv.ConvertOptions(include_columns=wanted,
+                                             column_types={n: pa.string() for n in wanted},
                                              strings_can_be_null=False))
                 done = 0
                 for block in reader:
@@ -85,7 +87,7 @@ def read_records(files: DataFrame, encoding: str = "utf-8") -> DataFrame:
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([path] * n, pa.string()), pa.array([file_id] * n, pa.int64()),
                          pa.array(np.arange(done, done + n)),
-                         _cells(block, [name.replace(" ", "_") for name in names])],
+                         _cells(block, [name.replace(" ", "_") for name in wanted])],
                         names=["path", "file_id", "row_no", "cells"])
                     done += n
     return files.select("path", "file_id", "content").mapInArrow(run, RECORDS)

@@ -6,10 +6,17 @@ writer of its own, reads them back through the data source and compares.
 
 from __future__ import annotations
 
+import math
 import os
 import struct
 
-from precinct.sources.shapefile import _polygons, read_boundaries
+import pytest
+
+from precinct.functions.geo import STATCAN_LAMBERT, LambertConic
+from precinct.plans import census, pipelines
+from precinct.sources.feeds_csv import list_files
+from precinct.sources.shapefile import (
+    _polygons, parse_projection, read_boundaries, scan_boundary_files)
 
 
 def _area(ring):
@@ -29,7 +36,18 @@ def _oriented(polys):
     return out
 
 
-def write_shapefile(base, rows):
+DEGREES = ('GEOGCS["NAD83",DATUM["D",SPHEROID["GRS_1980",6378137.0,298.257222101]],'
+          'PRIMEM["Greenwich",0.0],UNIT["Degree",0.0174532925199433]]')
+
+def lambert_text(lc):
+    values = {"False_Easting": lc.false_easting, "False_Northing": lc.false_northing,
+              "Central_Meridian": lc.lon0_deg, "Standard_Parallel_1": lc.lat1_deg,
+              "Standard_Parallel_2": lc.lat2_deg, "Latitude_Of_Origin": lc.lat0_deg}
+    listed = ",".join(f'PARAMETER["{name}",{value}]' for name, value in values.items())
+    return f'PROJCS["L",{DEGREES},PROJECTION["Lambert_Conformal_Conic"],{listed},UNIT["Meter",1.0]]'
+
+
+def write_shapefile(base, rows, projection=lambert_text(STATCAN_LAMBERT)):
     """rows: (dauid, cduid, polygons as lists of rings of (x, y)) or None geometry."""
     shp_records, offsets = [], []
     offset = 50  # words after the 100-byte header
@@ -78,7 +96,7 @@ def write_shapefile(base, rows):
             fh.write(b" " + dauid.encode().ljust(10) + cduid.encode().ljust(4))
         fh.write(b"\x1a")
     with open(base + ".prj", "w", encoding="utf-8") as fh:
-        fh.write('PROJCS["Lambert_Conformal_Conic"]')
+        fh.write(projection)
 
 
 def test_boundaries_round_trip(spark, tiny_dir, scratch):
@@ -107,3 +125,64 @@ def test_hole_goes_to_the_ring_that_holds_it():
     hole_a, hole_b = square(3, 3, 4, hole=True), square(22, 2, 3, hole=True)
     assert _polygons([a, b, inner, hole_a, hole_b]) == [[a, hole_a], [b, hole_b], [inner]]
     assert _polygons([hole_a]) == [[hole_a]]
+
+
+def forward(lc, lon, lat):
+    """Lambert metres of a point in degrees, after the textbook formulas."""
+    rho = lc.a * lc.big_f * lc._t(math.radians(lat)) ** lc.cone
+    theta = lc.cone * math.radians(lon - lc.lon0_deg)
+    return (lc.false_easting + rho * math.sin(theta),
+            lc.false_northing + lc.rho0 - rho * math.cos(theta))
+
+
+def test_every_file_has_its_own_projection(spark, scratch):
+    """The same areas in three coordinate systems give the same degrees."""
+    ring = [(-79.5, 43.5), (-79.5, 43.6), (-79.3, 43.62), (-79.3, 43.5), (-79.5, 43.5)]
+    hole = [(-79.45, 43.52), (-79.4, 43.52), (-79.4, 43.55), (-79.45, 43.52)]
+    provincial = LambertConic(44.5, 53.5, 0.0, -85.0, 930000.0, 6430000.0)
+    for name, lc in {"a": STATCAN_LAMBERT, "b": provincial, "c": None}.items():
+        move = (lambda p: p) if lc is None else (lambda p: forward(lc, *p))
+        write_shapefile(f"{scratch}/{name}", [("3518000001", "3518", [[[move(p) for p in r]
+                                                                      for r in (ring, hole)]]),
+                                              ("3518000002", "", None)],
+                        DEGREES if lc is None else lambert_text(lc))
+    rows = scan_boundary_files(list_files(spark, scratch)).collect()
+    assert sorted((r.path[-5:], r.DAUID, r.geometry is None) for r in rows) == [
+        (f"{n}.shp", f"351800000{i}", i == 2) for n in "abc" for i in (1, 2)]
+    for row in (r for r in rows if r.geometry):
+        got = [[(v.x, v.y) for v in r] for r in row.geometry[0]]
+        for found, expected in zip(got, (ring, hole), strict=True):
+            assert found == [pytest.approx(p, abs=1e-9) for p in expected]
+
+
+@pytest.mark.parametrize("change", [("Lambert_Conformal_Conic", "Albers"), ("Greenwich\",0", "Paris\",2"),
+                                    ("Meter\",1.0", "Foot\",0.3048"), ("Standard_Parallel_2", "Scale")])
+def test_unknown_projections_are_errors(change):
+    assert parse_projection(lambert_text(STATCAN_LAMBERT)) == STATCAN_LAMBERT
+    with pytest.raises(ValueError):
+        parse_projection(lambert_text(STATCAN_LAMBERT).replace(*change))
+
+
+def test_census_areas_from_landed_files(spark, tiny_dir):
+    """Against the landed profile read by a plain CSV reader."""
+    import csv
+    import io
+    files = spark.read.parquet(f"{tiny_dir}/landed_files.parquet").orderBy("path").collect()
+    first = {}
+    for file in files:
+        if "/98-401-" in file.path:
+            for row in csv.DictReader(io.StringIO(file.content.decode("cp1252"), newline="")):
+                name, value = row["CHARACTERISTIC_NAME"], row["C1_COUNT_TOTAL"]
+                metric = ("Population" if name == "Population, 2021" else "Income"
+                          if "Median total income in 2020 among recipients" in name else None)
+                if metric and value:
+                    first.setdefault((row["ALT_GEO_CODE"], metric), value)
+    number = lambda text: float(text) if text and text.replace(".", "", 1).isdigit() else None
+    bounds = {r.DAUID: r.geometry for r in census.boundary_file_scan(spark, tiny_dir).collect()}
+    expected = {code: (number(first.get((code, "Population"))), number(first.get((code, "Income"))), geom)
+                for code, geom in bounds.items() if code and code[:4] in
+                ("3518", "3519", "3520", "3521", "3524") and number(first.get((code, "Population")))}
+    rows = pipelines.census_areas_from_files(spark, tiny_dir).collect()
+    assert {r.DAUID: (r.Population, r.Median_Income, r.geometry) for r in rows} == expected and expected
+    for row in rows:
+        assert (row.centroid_lat is None) == (row.geometry is None)
