@@ -2,7 +2,7 @@
 
     python -m precinct clean   --data DIR --out DIR [--csv DIR] [--allow-failures]
     python -m precinct census  --data DIR --out DIR
-    python -m precinct reports --data DIR --out DIR [--name York]
+    python -m precinct reports --data DIR --out DIR
     python -m precinct export  --data DIR --out DIR [--first 2020] [--last YEAR]
 
 ``--master`` picks the Spark master when the session is not already
@@ -31,7 +31,6 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--master", default=None)
     parser.add_argument("--allow-failures", action="store_true",
                         help="go on when the raw gate fails or labels are unmapped")
-    parser.add_argument("--name", default="York", help="input name for the report folder")
     parser.add_argument("--first", type=int, default=pipelines.FIRST_EXPORT_YEAR)
     parser.add_argument("--last", type=int, default=None)
     args = parser.parse_args(argv)
@@ -46,10 +45,11 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "census":
         result = pipelines.run_census(spark, args.out, data_dir=args.data)
     elif args.command == "reports":
-        result = pipelines.run_report_suite(
+        pipelines.run_report_suite(
             spark, read_table(spark, args.data, "york_occurrences"),
             read_table(spark, args.data, "sites"), read_table(spark, args.data, "municipalities"),
-            args.out, args.name)
+            args.out)
+        result = {"written": args.out}
     else:
         pipelines.export_by_year(cleaning.clean_incidents(spark, args.data), args.out,
                                  args.first, args.last)

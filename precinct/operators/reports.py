@@ -5,9 +5,8 @@ computed for two variants: ``all`` rows and ``filtered`` rows (those not
 near a busy site).  Reports are returned in long form so their schema does
 not depend on the data; pivoting is a presentation step.
 
-The input carries a weight column ``_n`` (1 per raw row).  That lets the
-report suite aggregate the big table once into a small cube of counts and
-feed every report from it: each report then only sums the cube.
+The input carries a weight column ``_n`` (1 per raw row), so that rows may be
+counted beforehand.
 """
 
 from __future__ import annotations
@@ -71,15 +70,15 @@ def densify(counts: DataFrame, group: list[str], row_keys: list[str], col_key: s
     and add each row key's total over the columns.
 
     The counts are few and are written once, so that the rows behind them are
-    read once.  Each group's column values, a small domain such as years or
-    statuses, are found by one aggregate and given to each of its row keys.
+    read once.  Each group's column values, such as years or statuses, are found
+    by one aggregate and given to each of its row keys.
     """
     counts = materialize(counts, "report-counts")
     cells = counts.groupBy(*group, *row_keys).agg(
         F.map_from_entries(F.collect_list(F.struct(col_key, value))).alias("_cells"),
         F.sum(value).cast("long").alias(total))
     values = counts.groupBy(*group).agg(F.array_sort(F.collect_set(col_key)).alias("_vals"))
-    return (cells.join(F.broadcast(values), group)
+    return (cells.join(values, group)
             .select(*group, *row_keys, F.explode("_vals").alias(col_key), "_cells", total)
             .select(*group, *row_keys, col_key,
                     F.coalesce(F.try_element_at("_cells", F.col(col_key)), F.lit(0))
@@ -180,57 +179,6 @@ def _near_grid(counts: DataFrame) -> DataFrame:
                        F.col("total").alias("near_total"))
 
 
-# ---------------------------------------------------------------------------
-# The whole suite in one pass.
-# ---------------------------------------------------------------------------
-
-def suite_cells(df: DataFrame) -> DataFrame:
-    """Dense cells of every cross-tab report at once:
-    ``(report, variant, municipality, key, col, incidents, total)``.
-
-    Each row (or cube cell) is exploded into the reports it counts for,
-    tagged with its variants, and one aggregate plus one densify pass build
-    every report's grid: a handful of shuffles for the whole suite instead
-    of several per report.  ``col`` is the report's column value as text
-    (a year, a status or a location code).
-    """
-    df = weighted(df).filter(F.col("municipality").isNotNull())
-    year = F.col("year").cast("string")
-    dated = F.col("year").isNotNull()
-    none = F.lit(None).cast("string")
-
-    def entry(report: str, cond, key, col):
-        return F.when(cond, F.struct(F.lit(report).alias("report"), key.alias("key"),
-                                     col.alias("col")))
-
-    entries = F.array_compact(F.array(
-        entry("by_municipality", dated, none, year),
-        entry("by_type", dated & F.col("occurrence_type").isNotNull(), F.col("occurrence_type"),
-              year),
-        entry("violent", dated & (F.col("special_grouping") == VIOLENT), none, year),
-        entry("group", dated, offence_group(F.col("occurrence_type")), year),
-        entry("shootings", dated & (F.col("shooting") == SHOOTING), none, year),
-        entry("hate", dated & (F.col("hate_crime") == HATE_CRIME), none, year),
-        entry("status", F.col("status").isNotNull(), none, F.col("status")),
-        entry("location", F.col("location_code").isNotNull(), none, F.col("location_code")),
-        entry("near", dated & F.col("near_site"), none, year),
-    ))
-    rows = df.select("municipality", "near_site", "_n", F.explode(entries).alias("e"))
-    only_all = F.col("near_site") | (F.col("e.report") == "near")
-    variants = F.when(only_all, F.array(F.lit(ALL))).otherwise(F.array(F.lit(ALL), F.lit(FILTERED)))
-    tagged = rows.select("municipality", "_n", "e.*", F.explode(variants).alias("variant"))
-    counts = (tagged.groupBy("report", "variant", "municipality", "key", "col")
-              .agg(F.sum("_n").cast("long").alias("incidents")))
-    return densify(counts, ["report", "variant"], ["municipality", "key"], "col")
-
-
-def _yearly_from(cells: DataFrame, report: str, key_name: str | None = None) -> DataFrame:
-    part = cells.filter(F.col("report") == report)
-    keys = [F.col("key").alias(key_name)] if key_name else []
-    return part.select("variant", "municipality", *keys, F.col("col").cast("int").alias("year"),
-                       "incidents", "total")
-
-
 def _solved_share(grid: DataFrame) -> DataFrame:
     per_muni = Window.partitionBy("variant", "municipality")
     per_variant = Window.partitionBy("variant")
@@ -238,33 +186,3 @@ def _solved_share(grid: DataFrame) -> DataFrame:
     has_solved = F.max((F.col("status") == SOLVED).cast("int")).over(per_variant) == 1
     return grid.select("variant", "municipality", "status", "incidents", "total",
                        F.when(has_solved, percent(solved, F.col("total"))).alias("solved_pct"))
-
-
-def suite_reports(cells: DataFrame, populations: DataFrame) -> dict[str, DataFrame]:
-    """Every report of the suite from ``suite_cells``, keyed by output name."""
-    by_muni = _yearly_from(cells, "by_municipality")
-    violent = _yearly_from(cells, "violent")
-    status = (cells.filter(F.col("report") == "status")
-              .select("variant", "municipality", F.col("col").alias("status"), "incidents", "total"))
-    near = (cells.filter(F.col("report") == "near")
-            .select("municipality", F.col("col").cast("int").alias("year"),
-                    F.col("incidents").alias("near_incidents"), F.col("total").alias("near_total")))
-    all_totals = (by_muni.filter(F.col("variant") == ALL)
-                  .groupBy("municipality").agg(F.max("total").alias("_all_total")))
-    return {
-        "1_incidents_by_municipality": by_muni,
-        "2_incidents_by_municipality_crime_type": _yearly_from(cells, "by_type", "occurrence_type"),
-        "3_per_capita_rate": with_rates(by_muni, populations),
-        "4a_violent_crime_counts": violent,
-        "4b_violent_crime_per_1k": with_rates(violent, populations),
-        "5_property_vs_person": _yearly_from(cells, "group", "crime_group"),
-        "6_yoy_change": yoy_change(by_muni),
-        "7_status_breakdown": _solved_share(status),
-        "8_location_type": cells.filter(F.col("report") == "location").select(
-            "variant", "municipality", F.col("col").alias("location_code"), "incidents", "total"),
-        "9a_shootings": _yearly_from(cells, "shootings"),
-        "9b_hate_crimes": _yearly_from(cells, "hate"),
-        "10_anomaly_adjacent_summary": near.join(all_totals, "municipality", "left").select(
-            "municipality", "year", "near_incidents", "near_total",
-            percent(F.col("near_total"), F.col("_all_total")).alias("pct_of_all")),
-    }

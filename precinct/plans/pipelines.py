@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from precinct.operators import dedup, quality, reports, taxonomy
+from precinct.operators import dedup, quality, report_suite, taxonomy
 from precinct.operators.feeds import FEEDS, UNIFIED_COLUMNS, UNIFIED_SCHEMA, normalize, union_feeds
 from precinct.plans import census as census_jobs
 from precinct.plans.reports import prepare
@@ -161,76 +161,38 @@ def census_areas_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
                                              "centroid_lat double, centroid_lon double")
 
 
-def report_cube(prepared: DataFrame) -> DataFrame:
-    """Counts of prepared rows by every report dimension and the near flag.
+def run_report_suite(spark: SparkSession, occurrences: DataFrame, sites: DataFrame,
+                     populations: DataFrame, out_dir: str) -> DataFrame:
+    """Write every municipal report of each input file, for all incidents and for
+    those away from busy sites.
 
-    The one full-data aggregate of the report suite; every report sums it.
+    Each ``source_file`` is reported on alone and gets a folder ``results=<file>``
+    with a folder ``table=<variant>_<report>`` for each report, which holds one CSV
+    table.  All values are returned in long form.
     """
-    dims = ["municipality", "year", "occurrence_type", "special_grouping", "shooting",
-            "hate_crime", "status", "location_code", "near_site"]
-    return prepared.groupBy(*dims).agg(F.count(F.lit(1)).alias("_n"))
+    use_utc(spark)
+    by = ["source_file"]
+    values = report_suite.report_suite(prepare(occurrences, sites, keep=by), populations, by)
+    lines = report_suite.cross_tabs(values, by).withColumnRenamed("source_file", "results")
+    sinks.write_tables(lines, out_dir, ["results", "table"], "position", "line")
+    return values.select(*by, *report_suite.VALUE)
 
 
-def all_reports(prepared: DataFrame, populations: DataFrame) -> dict[str, DataFrame]:
-    """Every municipal report, in long form, keyed by its output name.
+def _run_report_suite(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    return run_report_suite(spark, *(read_table(spark, data_dir, name) for name in
+                                     ("york_occurrences", "sites", "municipalities")), out_dir)
 
-    The occurrences are aggregated once into the cube, every report's cells
-    are built from it in one pass and written once; each report then reads
-    its own slice of those cells.
-    """
-    cube = report_cube(prepared)
-    cells = materialize(reports.suite_cells(cube), "report-cells")
-    return reports.suite_reports(cells, populations)
 
+def report_suite_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value of every municipal report, for each input file on its own."""
+    return _run_report_suite(spark, data_dir, scratch_path(spark, f"reports-{uuid.uuid4().hex}"))
 
-def run_report_suite(spark: SparkSession, occurrences: DataFrame, sites: DataFrame,
-                     populations: DataFrame, out_dir: str, input_stem: str) -> list[str]:
-    """Write every report for both variants (and the near-site summary) into
-    ``out_dir/results_<input_stem>/<variant>_<report>``."""
-    use_utc(spark)
-    folder = f"{out_dir.rstrip('/')}/results_{input_stem}"
-    written = []
-    for name, df in all_reports(prepare(occurrences, sites), populations).items():
-        if "variant" not in df.columns:
-            sinks.write_report(df, folder, f"all_{name}")
-            written.append(f"all_{name}")
-            continue
-        for variant in (reports.ALL, reports.FILTERED):
-            sinks.write_report(df.filter(F.col("variant") == variant).drop("variant"),
-                               folder, f"{variant}_{name}")
-            written.append(f"{variant}_{name}")
-    return written
-
-
-def report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All reports of the suite as one long table
-    ``(report, variant, municipality, key, year, measure, value)``, built
-    from one shared aggregate of the occurrences."""
-    use_utc(spark)
-    prepared = prepare(read_table(spark, data_dir, "york_occurrences"),
-                       read_table(spark, data_dir, "sites"))
-    outs = all_reports(prepared, read_table(spark, data_dir, "municipalities"))
-    measures = ("incidents", "total", "rate", "total_rate", "change_pct", "solved_pct",
-                "near_incidents", "near_total", "pct_of_all")
-    long_parts = []
-    for name, df in outs.items():
-        variant = F.col("variant") if "variant" in df.columns else F.lit(reports.ALL)
-        key_cols = [c for c in ("occurrence_type", "crime_group", "status", "location_code")
-                    if c in df.columns]
-        key = F.col(key_cols[0]) if key_cols else F.lit(None).cast("string")
-        year_col = "year" if "year" in df.columns else ("from_year" if "from_year" in df.columns
-                                                        else None)
-        year = F.col(year_col).cast("int") if year_col else F.lit(None).cast("int")
-        values = [c for c in df.columns if c in measures]
-        ids = df.select(F.lit(name).alias("report"), variant.alias("variant"), "municipality",
-                        key.alias("key"), year.alias("year"),
-                        *[F.col(v).cast("double").alias(v) for v in values])
-        long_parts.append(ids.unpivot(["report", "variant", "municipality", "key", "year"],
-                                      values, "measure", "value"))
-    out = long_parts[0]
-    for p in long_parts[1:]:
-        out = out.unionByName(p)
-    return out
+
+def report_suite_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the tables that the report job writes for each input file."""
+    out = scratch_path(spark, f"reports-{uuid.uuid4().hex}")
+    _run_report_suite(spark, data_dir, out)
+    return spark.read.schema("line string, results string, table string").text(out)
 
 
 def upsert_snapshots(spark: SparkSession, normalized: DataFrame, table_dir: str) -> list[str]:

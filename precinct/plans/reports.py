@@ -32,12 +32,14 @@ REPORT_COLUMNS = {
 }
 
 
-def prepare(raw: DataFrame, sites: DataFrame, radius: float = NEAR_SITE_RADIUS) -> DataFrame:
+def prepare(raw: DataFrame, sites: DataFrame, radius: float = NEAR_SITE_RADIUS,
+            keep=()) -> DataFrame:
     """York rows with ``year``, stripped ``municipality``, numeric ``x``/``y``,
-    the near-site flag and the report columns (null tokens read as null)."""
+    the near-site flag and the report columns (null tokens read as null), and the
+    columns of ``keep`` as they are."""
     cols = {k: nullify(F.col(v)) for k, v in REPORT_COLUMNS.items() if v in raw.columns}
     df = raw.select(
-        "row_id",
+        "row_id", *keep,
         F.year(date_from_text("Occurrence_Date")).cast("int").alias("year"),
         strip(nullify("Municipality")).alias("municipality"),
         parse_double(nullify("x")).alias("x"),

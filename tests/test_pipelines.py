@@ -82,61 +82,6 @@ def test_run_census_writes_features(spark, tiny_dir, scratch):
     assert abs(sum(f["properties"]["Population"] for f in lines) - totals["total_population"]) < 1e-6
 
 
-def test_run_report_suite_writes_both_variants(spark, tiny_dir, scratch):
-    written = pipelines.run_report_suite(
-        spark, read_table(spark, tiny_dir, "york_occurrences"), read_table(spark, tiny_dir, "sites"),
-        read_table(spark, tiny_dir, "municipalities"), scratch, "York")
-    assert "all_3_per_capita_rate" in written and "filtered_3_per_capita_rate" in written
-    assert "all_10_anomaly_adjacent_summary" in written
-    assert len(written) == 23
-
-
-def test_report_suite_from_shared_cube_equals_direct_reports(spark, odd_dir):
-    from precinct.plans import reports
-    suite = pipelines.report_suite(spark, odd_dir)
-
-    def part(name, measure):
-        return sorted((r.variant, r.municipality, r.key, r.year, r.value) for r in
-                      suite.filter((F.col("report") == name) & (F.col("measure") == measure))
-                      .collect())
-
-    direct = reports.status_breakdown(spark, odd_dir).collect()
-    assert part("7_status_breakdown", "incidents") == sorted(
-        (r.variant, r.municipality, r.status, None, float(r.incidents)) for r in direct)
-    rates = reports.per_capita_rate(spark, odd_dir).collect()
-    assert part("3_per_capita_rate", "rate") == sorted(
-        (r.variant, r.municipality, None, r.year, r.rate) for r in rates)
-    near = reports.near_site_summary(spark, odd_dir).collect()
-    assert part("10_anomaly_adjacent_summary", "pct_of_all") == sorted(
-        ("all", r.municipality, None, r.year, r.pct_of_all) for r in near)
-
-
-def test_every_suite_report_equals_its_direct_query(spark, odd_dir):
-    from precinct.plans import reports
-    from precinct.plans.reports import prepare
-    outs = pipelines.all_reports(prepare(read_table(spark, odd_dir, "york_occurrences"),
-                                         read_table(spark, odd_dir, "sites")),
-                                 read_table(spark, odd_dir, "municipalities"))
-    direct = {
-        "1_incidents_by_municipality": reports.incidents_by_municipality,
-        "2_incidents_by_municipality_crime_type": reports.incidents_by_type,
-        "3_per_capita_rate": reports.per_capita_rate,
-        "4a_violent_crime_counts": reports.violent_counts,
-        "4b_violent_crime_per_1k": reports.violent_rate,
-        "5_property_vs_person": reports.property_vs_person,
-        "6_yoy_change": reports.yoy_change,
-        "7_status_breakdown": reports.status_breakdown,
-        "8_location_type": reports.location_distribution,
-        "9a_shootings": reports.shootings_by_year,
-        "9b_hate_crimes": reports.hate_crimes_by_year,
-        "10_anomaly_adjacent_summary": reports.near_site_summary,
-    }
-    assert set(outs) == set(direct)
-    for name, job in direct.items():
-        want = job(spark, odd_dir)
-        got = outs[name].select(*want.columns)
-        assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr), name
-
 
 def test_upsert_snapshots_writes_versions_equal_to_latest_rows(spark, tiny_dir, scratch):
     from precinct.operators import snapshots

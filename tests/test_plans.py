@@ -6,7 +6,9 @@ from __future__ import annotations
 import contextlib
 import io
 
+from precinct.operators.reports import variant_counts
 from precinct.plans import cleaning, reports
+from precinct.sources.tables import read_table
 
 
 def plan_of(df) -> str:
@@ -36,6 +38,8 @@ def test_site_flag_broadcasts_the_cell_table(spark, tiny_dir):
 
 
 def test_reports_scan_the_occurrences_once(spark, tiny_dir):
-    plan = plan_of(reports.incidents_by_municipality(spark, tiny_dir))
+    prepared = reports.prepare(read_table(spark, tiny_dir, "york_occurrences"),
+                               read_table(spark, tiny_dir, "sites"))
+    plan = plan_of(variant_counts(prepared, ["municipality", "year"]))
     scans = [line for line in plan.splitlines() if "FileScan" in line and "york_occurrences" in line]
     assert len(scans) == 1
