@@ -102,3 +102,10 @@ def is_blank_or_nan(c: Column | str) -> Column:
     """Null, empty after stripping, or the text 'nan' in any case."""
     s = strip(c)
     return s.isNull() | (s == "") | (F.lower(s) == "nan")
+
+
+def csv_line(cells: Column) -> Column:
+    """An array of texts as one line of a CSV file; null is an empty cell."""
+    quoted = lambda c: F.when(c.rlike('[",\\r\\n]'), F.concat(
+        F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(c)
+    return F.array_join(F.transform(cells, quoted), ",", "")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from precinct.functions.rates import percent, rate_per_1k
+from precinct.functions.text import csv_line
 from precinct.operators.dimensions import bounded_broadcast
 from precinct.operators.reports import (
     ALL, FILTERED, HATE_CRIME, SHOOTING, SOLVED, VIOLENT, densify, offence_group, weighted)
@@ -130,12 +131,6 @@ def suite_values(cells: DataFrame, populations: DataFrame, by: list[str]) -> Dat
     return out.select(*by, *VALUE, "row_total")
 
 
-def _csv_line(cells):
-    quoted = lambda c: F.when(c.rlike('[",\r\n]'), F.concat(
-        F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(c)
-    return F.array_join(F.transform(cells, quoted), ",")
-
-
 def cross_tabs(values: DataFrame, by: list[str]) -> DataFrame:
     """The lines of every report laid out as a table: ``(*by, table, position, line)``.
 
@@ -150,8 +145,8 @@ def cross_tabs(values: DataFrame, by: list[str]) -> DataFrame:
         F.when(total.isNull(), 0).when(total == "Total", 1).otherwise(2).alias("rank"),
         F.coalesce(total, F.col("year").cast("string"), F.col("key")).alias("name"))
     whole = F.col("measure").isin("incidents", "total", "near_incidents", "near_total")
-    text = F.coalesce(F.when(whole, F.col("value").cast("bigint").cast("string"))
-                      .otherwise(F.col("value").cast("string")), F.lit(""))
+    text = F.when(whole, F.col("value").cast("bigint").cast("string")) \
+        .otherwise(F.col("value").cast("string"))
     table = [*by, "report", "variant"]
     cells = values.select(*table, "municipality", F.when(labelled, F.col("key")).alias("label"),
                           "row_total", column.alias("column"), text.alias("text"))
@@ -161,7 +156,7 @@ def cross_tabs(values: DataFrame, by: list[str]) -> DataFrame:
         F.map_from_entries(F.collect_list(F.struct("column", "text"))).alias("texts"))
 
     heading = F.coalesce(*[F.when(F.col("report") == r, h) for r, (_, h) in TABLES.items() if h])
-    names = lambda first, second, rest: _csv_line(F.concat(F.array_compact(F.array(first, second)), rest))
+    names = lambda first, second, rest: csv_line(F.concat(F.array_compact(F.array(first, second)), rest))
     head = columns.select(*table, F.lit(None).alias("position"), names(
         F.lit("Municipality"), heading, F.transform("columns", lambda c: c["name"])).alias("line"))
     largest_first = F.col("report").isin("incidents_by_municipality", "per_capita_rate", "yoy_change")
@@ -171,7 +166,7 @@ def cross_tabs(values: DataFrame, by: list[str]) -> DataFrame:
         F.col("label").alias("label"))
     body = rows.join(columns, table).select(*table, place.alias("position"), names(
         F.col("municipality"), F.col("label"),
-        F.transform("columns", lambda c: F.coalesce(F.try_element_at("texts", c), F.lit(""))))
+        F.transform("columns", lambda c: F.try_element_at("texts", c)))
         .alias("line"))
     name = F.coalesce(*[F.when(F.col("report") == r, n) for r, (n, _) in TABLES.items()])
     return body.unionByName(head.withColumn("position", F.col("position").cast(
