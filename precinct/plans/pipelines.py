@@ -193,38 +193,3 @@ def report_suite_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     out = scratch_path(spark, f"reports-{uuid.uuid4().hex}")
     _run_report_suite(spark, data_dir, out)
     return spark.read.schema("line string, results string, table string").text(out)
-
-
-def upsert_snapshots(spark: SparkSession, normalized: DataFrame, table_dir: str) -> list[str]:
-    """Merge snapshots into the current offence table one at a time.
-
-    Snapshots are applied in ascending name order.  Each application reads
-    the table as left by the previous snapshot, replaces the rows of every
-    event the snapshot carries, and is written as the table's next version
-    (``table_dir/version=<snapshot>``), so a reader never sees a half-applied
-    snapshot and re-applying a snapshot rewrites the same version.  Only the
-    snapshot names reach the driver.
-    """
-    from precinct.operators import snapshots
-
-    names = [r[0] for r in normalized.select("source_file_name").distinct()
-             .orderBy("source_file_name").collect()]
-    current = None
-    for name in names:
-        incoming = normalized.filter(F.col("source_file_name") == name)
-        merged = (snapshots.apply_snapshot(current, incoming) if current is not None
-                  else incoming.filter(F.col("source_identifier").isNotNull())
-                  .select(*snapshots.SNAPSHOT_COLUMNS))
-        path = f"{table_dir.rstrip('/')}/version={name}"
-        merged.write.mode("overwrite").parquet(path)
-        current = spark.read.parquet(path)
-    return names
-
-
-def read_current_snapshot_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The latest version written by ``upsert_snapshots``."""
-    from precinct.operators import snapshots
-
-    versions = spark.read.parquet(table_dir)
-    latest = versions.agg(F.max("version").alias("version"))
-    return versions.join(latest, "version").select(*snapshots.SNAPSHOT_COLUMNS)

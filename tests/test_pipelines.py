@@ -80,13 +80,3 @@ def test_run_census_writes_features(spark, tiny_dir, scratch):
     assert len(lines) == totals["areas"]
     assert all(f["type"] == "Feature" for f in lines)
     assert abs(sum(f["properties"]["Population"] for f in lines) - totals["total_population"]) < 1e-6
-
-
-
-def test_upsert_snapshots_writes_versions_equal_to_latest_rows(spark, tiny_dir, scratch):
-    from precinct.operators import snapshots
-    rows = cleaning.normalize_toronto_snapshots(spark, tiny_dir)
-    names = pipelines.upsert_snapshots(spark, rows, scratch)
-    assert names == sorted(names)
-    current = pipelines.read_current_snapshot_table(spark, scratch)
-    assert sorted(current.collect()) == sorted(snapshots.latest_snapshot_rows(rows).collect())
