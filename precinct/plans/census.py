@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from precinct.functions.rates import rate_per_1k
 from precinct.operators import census
+from precinct.operators.hot_spots import adjoining_areas, hot_spots
 from precinct.operators.ranking import global_rank
 from precinct.plans import sqltext
 from precinct.plans.cleaning import clean_incidents
@@ -106,6 +107,12 @@ def incidents_per_area(spark: SparkSession, data_dir: str) -> DataFrame:
                                      census_areas(spark, data_dir))
 
 
+def area_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unusual the incident rate of each area and its neighbours is."""
+    return hot_spots(incidents_per_area(spark, data_dir),
+                     adjoining_areas(read_table(spark, data_dir, "da_boundaries")))
+
+
 def incidents_by_area_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean incidents per census area and occurrence year, with a rate per
     1,000 residents; only areas and years with incidents."""

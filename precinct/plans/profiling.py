@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from precinct.functions.dates import date_from_text
 from precinct.functions.text import nullify, parse_double, strip
 from precinct.operators import profile, quality
+from precinct.operators.near_pairs import pairs_within
 from precinct.plans.cleaning import clean_incidents, unified
 from precinct.plans import cleaning as cleaning_sql
 from precinct.plans import sqltext
-from precinct.session import use_utc
+from precinct.session import materialize, use_utc
 from precinct.sources.tables import read_table
 
 EARLY_CUTOFF = dt.date(2010, 1, 1)
@@ -66,6 +67,19 @@ def cross_region_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.cross_region_id_collisions(quality.filter_valid(unified(spark, data_dir)))
 
 
+def cross_service_duplicates(spark: SparkSession, data_dir: str, metres: float = 250.0) -> DataFrame:
+    """Clean incidents of two regions on one day and at almost the same place,
+    which both services may have recorded."""
+    columns = {"source_identifier": "source_identifier", "region": "region",
+               "mapped_crime_category": "category"}
+    points = clean_incidents(spark, data_dir).filter("occurrence_date is not null").select(
+        "occurrence_date", "lat", "lon", *[F.col(c).alias(name) for c, name in columns.items()])
+    pairs = pairs_within(materialize(points, "dated-incidents"), metres, ["occurrence_date"],
+                         "region", list(columns.values()))
+    return pairs.select(*[f"{c}_{side}" for c in columns.values() for side in "ab"],
+                        "occurrence_date", "distance_m")
+
+
 def report_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reporting delay of Toronto offences per occurrence year."""
     raw = read_table(spark, data_dir, "toronto_history")
