@@ -10,7 +10,6 @@ from precinct.functions.geo import (
     lonlat_to_utm_geometry, planar_centroid, utm_to_lonlat)
 from precinct.functions.rates import rate_per_1k
 from precinct.functions.text import nullify, parse_double
-from precinct.operators.dimensions import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 from precinct.session import materialize
 
 # Census divisions of the study area (first four digits of an area code).
@@ -95,38 +94,48 @@ def totals(areas: DataFrame) -> DataFrame:
 
 
 def area_cells(areas: DataFrame, cell_deg: float, geometry: str = "geometry") -> DataFrame:
-    """One row per grid cell: the areas whose bounding box covers it, sorted
-    by DAUID, as ``(_cx, _cy, _areas array<struct<DAUID, bbox, edges>>)``.
+    """One row per grid cell: the areas that may reach into it, sorted by DAUID,
+    as ``(_cx, _cy, _areas array<struct<DAUID, bbox, edges>>)``.
 
-    Each area's edges and bounding box are computed once, before the area is
-    copied to the cells it covers.
+    A cell has only the edges that a line from one of its points to the right can
+    meet, so a large area is not copied whole into all its cells.  They are first
+    divided by rows of cells, then by cells.
     """
     s = F.lit(float(cell_deg))
+    box = lambda low, high: F.explode(F.sequence(F.floor(F.col(f"bb.{low}") / s),
+                                                 F.floor(F.col(f"bb.{high}") / s)))
+    # A cell's border belongs to it on all sides, and rounding may not lose an edge.
+    slack = float(cell_deg) * 1e-6
+
+    def meeting(keep):
+        return F.filter(F.transform("edges", lambda poly: F.transform(
+            poly, lambda ring: F.filter(ring, keep))), lambda poly: F.size(poly[0]) > 0)
+
+    low_y, low_x = F.col("_cy") * s - slack, F.col("_cx") * s - slack
+    in_row = lambda e: ((F.greatest(e["y1"], e["y2"]) >= low_y)
+                        & (F.least(e["y1"], e["y2"]) <= low_y + s + 2 * slack))
     df = (areas.filter(F.col(geometry).isNotNull())
           .select("DAUID", geometry_bbox(F.col(geometry)).alias("bb"),
-                  geometry_edges(F.col(geometry)).alias("edges"))
+                  F.filter(geometry_edges(F.col(geometry)), lambda poly: F.size(poly) > 0).alias("edges"))
           .filter(F.col("bb.min_x").isNotNull()))
-    cx = F.explode(F.sequence(F.floor(F.col("bb.min_x") / s), F.floor(F.col("bb.max_x") / s)))
-    cy = F.explode(F.sequence(F.floor(F.col("bb.min_y") / s), F.floor(F.col("bb.max_y") / s)))
-    cells = (df.select("DAUID", "bb", "edges", cx.alias("_cx"))
-             .select("DAUID", "bb", "edges", "_cx", cy.alias("_cy")))
-    return cells.groupBy("_cx", "_cy").agg(
+    rows = df.select("*", box("min_y", "max_y").alias("_cy")).withColumn("edges", meeting(in_row))
+    cells = rows.select("*", box("min_x", "max_x").alias("_cx")).withColumn(
+        "edges", meeting(lambda e: F.greatest(e["x1"], e["x2"]) >= low_x))
+    return cells.filter(F.size("edges") > 0).groupBy("_cx", "_cy").agg(
         F.array_sort(F.collect_list(F.struct("DAUID", "bb", "edges"))).alias("_areas"))
 
 
 def locate_points(points: DataFrame, areas: DataFrame, lon: str = "lon", lat: str = "lat",
-                  cell_deg: float = 0.01,
-                  max_broadcast_cells: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                  cell_deg: float = 0.01) -> DataFrame:
     """Add ``DAUID``: the smallest area id whose polygon contains (lon, lat).
 
     Points look up only the areas of their own grid cell, skip areas whose
     bounding box misses them, and run the edge test on the rest; edges and
     vertices count as inside, holes' interiors do not.  Points in no area
-    get null.  The cell table is written once to the shared checkpoint folder
-    before its size check, so it is computed once.
+    get null.  The cell table is written once, so that Spark knows its size and
+    broadcasts it only where it is small.
     """
     cells = materialize(area_cells(areas, cell_deg), "area-cells")
-    cells = bounded_broadcast(cells, max_broadcast_cells)
     s = F.lit(float(cell_deg))
     keyed = (points.withColumn("_cx", F.floor(F.col(lon) / s))
              .withColumn("_cy", F.floor(F.col(lat) / s)))

@@ -60,17 +60,12 @@ def deduplicate_incidents(df: DataFrame, keys=("source_identifier",),
     return grouped.select(*out)
 
 
-def dedup_summary(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Rows before and after, rows removed and the MULTIPLE count (one row)."""
-    tagged = (before.select(F.lit(1).alias("_b"), F.lit(0).alias("_a"), F.lit(0).alias("_m"))
-              .unionByName(after.select(
-                  F.lit(0).alias("_b"), F.lit(1).alias("_a"),
-                  F.when(F.col("mapped_crime_category") == MULTIPLE, 1).otherwise(0).alias("_m"))))
-    sums = tagged.agg(F.sum("_b").cast("long").alias("rows_before"),
-                      F.sum("_a").cast("long").alias("rows_after"),
-                      F.sum("_m").cast("long").alias("multiple"))
-    return sums.select(F.coalesce("rows_before", F.lit(0)).alias("rows_before"),
-                       F.coalesce("rows_after", F.lit(0)).alias("rows_after"),
-                       F.coalesce(F.col("rows_before") - F.col("rows_after"), F.lit(0))
-                       .alias("rows_removed"),
-                       F.coalesce("multiple", F.lit(0)).alias("multiple"))
+def dedup_summary(df: DataFrame, keys=("source_identifier",),
+                  label: str = "original_crime_type") -> DataFrame:
+    """Rows before and after deduplication, rows removed and the number of keys
+    that become ``MULTIPLE`` (one row), from one count by key."""
+    groups = df.groupBy(*keys).agg(F.count("*").alias("n"),
+                                   (F.min(label) < F.max(label)).alias("several"))
+    before, after = F.coalesce(F.sum("n"), F.lit(0)).cast("bigint"), F.count("*")
+    return groups.agg(before.alias("rows_before"), after.alias("rows_after"),
+                      (before - after).alias("rows_removed"), F.count_if("several").alias("multiple"))

@@ -8,6 +8,8 @@ forecast fits one least-squares line per municipality with the built-in
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -85,13 +87,14 @@ def kmeans_hotspots(points: DataFrame, k: int = 8, seed: int = 7,
                     tol: float = 1e-6) -> DataFrame:
     """Assign located points to k spatial clusters (Spark MLlib k-means).
 
-    Iterates until the centres move less than ``tol``.  Returns ``(row_id, cluster, centre_x, centre_y, distance_m,
-    iterations)``.
+    Iterates until the centres move less than ``tol``.  Points that are null or
+    infinite are left out.  Returns ``(row_id, cluster, centre_x, centre_y,
+    distance_m, iterations)``.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
-    located = points.filter(F.col("x").isNotNull() & F.col("y").isNotNull())
+    located = points.filter((F.abs("x") < math.inf) & (F.abs("y") < math.inf))
     features = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(located)
     model = KMeans(k=k, seed=seed, maxIter=2 ** 31 - 1, tol=tol, featuresCol="features",
                    predictionCol="cluster").fit(features)

@@ -225,13 +225,14 @@ def repeat_location_incidents(points: DataFrame, cell_m: float = 100.0,
 def spelling_variants(raw_values: DataFrame, municipalities: DataFrame) -> DataFrame:
     """Raw municipality spellings with their folded form and canonical name.
 
-    ``raw_values`` has one column ``raw_value`` (one row per source row).
+    ``raw_values`` has one column ``raw_value`` (one row per source row).  Upper
+    case first, so that letters such as ß fold like their capitals.
     """
     counts = raw_values.groupBy("raw_value").agg(F.count(F.lit(1)).alias("rows"))
-    folded = F.lower(strip("raw_value"))
+    fold = lambda c: F.lower(F.upper(strip(c)))
     canon = municipalities.select(F.col("municipality").alias("canonical"),
-                                  F.lower(strip("municipality")).alias("folded"))
-    return (counts.withColumn("folded", folded)
+                                  fold("municipality").alias("folded"))
+    return (counts.withColumn("folded", fold("raw_value"))
             .join(bounded_broadcast(canon), "folded", "left")
             .select("raw_value", "folded", "canonical",
                     F.coalesce(F.col("raw_value") == F.col("canonical"), F.lit(False)).alias("exact"),

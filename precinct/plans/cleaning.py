@@ -171,8 +171,7 @@ def clean_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts before and after deduplication and the MULTIPLE count."""
-    valid = quality.filter_valid(unified(spark, data_dir))
-    return dedup.dedup_summary(valid, dedup.deduplicate_incidents(valid))
+    return dedup.dedup_summary(quality.filter_valid(unified(spark, data_dir)))
 
 
 def unmapped_types(spark: SparkSession, data_dir: str) -> DataFrame:

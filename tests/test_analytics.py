@@ -8,10 +8,12 @@ import datetime as dt
 import json
 import math
 import os
+import random
 import time
 
 from pyspark.sql import functions as F
 
+from precinct.functions import geo
 from precinct.operators import census, clusters, models, profile, snapshots
 from precinct.operators.feeds import TORONTO_SNAPSHOTS, UNIFIED_COLUMNS, normalize
 from precinct.sources.geojson import flatten_feature_pages
@@ -151,6 +153,31 @@ def test_locate_points_matches_direct_containment(spark):
     assert per_area == {"A": (2, 20.0), "B": (2, 40.0)}
 
 
+def test_large_area_among_small_ones(spark):
+    """A jagged ring with a hole over thousands of cells, around small squares."""
+    rng = random.Random(8)
+    ring = [(math.cos(t / 100 * math.pi) * r, math.sin(t / 100 * math.pi) * r)
+            for t in range(200) for r in [rng.uniform(0.5, 1)]]
+    hole = [(-0.2, -0.2), (0.2, -0.2), (0.2, 0.2), (-0.2, 0.2)]
+    small = [[(x, x), (x + 0.03, x), (x + 0.03, x + 0.03), (x, x + 0.03)] for x in (-0.1, 0.0, 0.1)]
+    shapes = {"Z": [[ring, hole]], "A": [[small[0]]], "B": [[small[1]], [small[2]]]}
+    rows = [(name, [[[{"x": x, "y": y} for x, y in (*r, r[0])] for r in poly] for poly in polys])
+            for name, polys in shapes.items()]
+    areas = spark.createDataFrame(rows, "DAUID string, geometry array<array<array<struct<x:double,y:double>>>>")
+    points = [(rng.uniform(-1.1, 1.1), rng.uniform(-1.1, 1.1)) for _ in range(1500)] + ring + hole \
+        + [(rng.uniform(-0.25, 0.25), rng.uniform(-0.25, 0.25)) for _ in range(500)] + small[1]
+    table = spark.createDataFrame(points, "lon double, lat double")
+    direct = table.join(areas, geo.geometry_contains(F.col("geometry"), F.col("lon"), F.col("lat")), "left") \
+        .groupBy("lon", "lat").agg(F.min("DAUID").alias("DAUID"))
+    found = census.locate_points(table, areas, cell_deg=0.02).distinct()
+    assert sorted(map(tuple, found.select("lon", "lat", "DAUID").collect()), key=str) \
+        == sorted(map(tuple, direct.collect()), key=str)
+    cells = census.area_cells(areas, 0.02)
+    edges = cells.select(F.explode("_areas").alias("a")).select(
+        F.size(F.flatten(F.flatten("a.edges"))).alias("n")).agg(F.max("n"), F.avg("n")).first()
+    assert edges[1] < 30 < len(ring)
+
+
 def test_flatten_feature_pages(spark):
     # A made-up page: point, null geometry, polygon, a property only on a later feature.
     body = {"type": "FeatureCollection", "exceededTransferLimit": False, "features": [
