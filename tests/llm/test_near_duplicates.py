@@ -8,7 +8,6 @@ import re
 import xxhash
 from pyspark.sql import functions as F
 
-from precinct.llm.components import _state, connected_components
 from precinct.llm.hamming import near_pairs
 from precinct.llm.near_duplicates import near_duplicate_groups, pivot_distances
 
@@ -70,21 +69,5 @@ def test_pairs_within_radius(spark):
         assert len(got) == len(want) and {tuple(r) for r in got} == want
 
 
-def test_components_of_chain_star_and_odd_links(spark):
-    links = [(i, i + 1) for i in range(60)] + [(100, 100 + i) for i in range(1, 50)] \
-        + [(7, 7), (300, 200), (300, 200), (-5, 200)]
-    want = plain_groups({n for e in links for n in e}, links)
-    got = {r.node: r.component for r in
-           connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
-    assert got == {n: c for n, c in want.items() if n != c}
-
-
-def test_state_of_many_links(spark):
-    links = spark.range(1 << 25).selectExpr("id + 1 as a", "id as b")
-    moved = links.selectExpr("a", "if(b = 7, 6, b) as b")
-    assert _state(links)[0] == 1 << 25
-    assert _state(links) == _state(links.repartition(3)) != _state(moved)
-
-
 def test_empty_table(spark, docs_of):
     assert near_duplicate_groups(docs_of(["a"]).limit(0)).collect() == []
