@@ -48,6 +48,9 @@ def _inside(first: np.ndarray, at: np.ndarray, n: int) -> np.ndarray:
     """Whether the ``n`` words from each position lie in one text."""
     return at + n <= first[np.searchsorted(first, at, "right")]
 
+#: Columns for what earlier blocks of the benchmark hit.
+MASK_BEFORE, ITEMS_BEFORE = "hit_mask of earlier blocks", "hit_items of earlier blocks"
+
 
 class BenchmarkIndex:
     """Kept hashes of long items, and whole-item hashes of items that are
@@ -134,10 +137,10 @@ def _marker(index):
             masks, names = [], []
             for i, (a, b) in enumerate(zip(words.first, words.first[1:])):
                 mine, items = hit[a:b], found.get(i, set())
-                if "_mask" in piece.schema.names:
-                    before = np.frombuffer(piece.column("_mask")[i].as_py(), np.uint8)
+                if MASK_BEFORE in piece.schema.names:
+                    before = np.frombuffer(piece.column(MASK_BEFORE)[i].as_py(), np.uint8)
                     mine = mine | np.unpackbits(before, count=b - a).astype(bool)
-                    items = items | set(piece.column("_items")[i].as_py())
+                    items = items | set(piece.column(ITEMS_BEFORE)[i].as_py())
                 hit[a:b] = mine
                 masks.append(np.packbits(mine).tobytes())
                 names.append(sorted(items))
@@ -169,9 +172,9 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, text_col: str = "t
             shared.destroy()
             if before is not None:
                 discard(before)
-            docs = written.withColumnsRenamed({"hit_mask": "_mask", "hit_items": "_items"})
+            docs = written.withColumnsRenamed({"hit_mask": MASK_BEFORE, "hit_items": ITEMS_BEFORE})
         shared = context.broadcast(block)
-        marked = add_columns(docs, text_col, schema, _marker(shared)).drop("_mask", "_items")
+        marked = add_columns(docs, text_col, schema, _marker(shared)).drop(MASK_BEFORE, ITEMS_BEFORE)
     return marked
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -37,3 +39,16 @@ def test_near_duplicates_without_ids(spark, docs_of, scratch):
     docs = unnamed.union(docs_of([two.title(), three, three.upper()], start=7))
     rows = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, scratch).collect()
     assert sorted((r.doc_id or 0, r.text.lower()) for r in rows) == [(0, one), (7, two), (8, three)]
+
+
+def test_stages_keep_columns_that_have_their_names(spark, tiny_dir):
+    """Made-up columns named like those that the stages add on their way."""
+    names = ["toxicity", "evidence", "row_key", "n_words", "n_hit", "hit_mask", "hit_items", "_mask",
+             "strict", "spans"]
+    docs = spark.read.parquet(f"{tiny_dir}/documents.parquet").limit(60)
+    docs = docs.select("*", *[F.concat(F.lit(n), F.col("doc_id")).alias(n) for n in names])
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, tiny_dir)
+        assert kept.columns == docs.columns
+        rows = kept.select("doc_id", *names).collect()
+        assert rows and all(row[n] == f"{n}{row.doc_id}" for row in rows for n in names)
