@@ -6,6 +6,8 @@ documents that it keeps, with the same columns; the last returns their tokens.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,10 +23,19 @@ from precinct.sources.tables import read_table
 TOXIC_FROM = 0.7
 
 
+def _beside(docs: DataFrame, made: str, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``step``, which adds the columns ``made`` on its way, on documents that may
+    have columns of these names; returns the columns of ``docs``."""
+    given = {c: f"{c} of the documents" for c in docs.columns if c.lower() in made.split()}
+    done = step(docs.withColumnsRenamed(given))
+    return done.select(*[F.col(f"`{given.get(c, c)}`").alias(c) for c in docs.columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents whose toxicity is below ``TOXIC_FROM``."""
     model = fit_toxicity(docs, read_table(spark, sf_dir, "labels"))
-    return score_toxicity(docs, model).filter(F.col("toxicity") < TOXIC_FROM).select(docs.columns)
+    return _beside(docs, "toxicity evidence",
+                   lambda d: score_toxicity(d, model).filter(F.col("toxicity") < TOXIC_FROM))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,24 +45,31 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     key = F.struct(F.col("doc_id").isNull().alias("unnamed"),
                    F.coalesce("doc_id", F.lit(0)).alias("id"),
                    F.xxhash64("text").alias("hash"))
-    keyed = docs.withColumn("row_key", key)
-    chosen = near_duplicate_groups(keyed, id_col="row_key").filter("row_key = component_id") \
-        .select(F.col("row_key").alias("kept")).distinct()
-    return keyed.join(chosen, keyed.row_key == chosen.kept, "left_semi") \
-        .drop("row_key").dropDuplicates(["doc_id", "text"])
+
+    def keep_one(docs: DataFrame) -> DataFrame:
+        keyed = docs.withColumn("row_key", key)
+        chosen = near_duplicate_groups(keyed.select("row_key", "text"), id_col="row_key") \
+            .filter("row_key = component_id").select(F.col("row_key").alias("kept")).distinct()
+        return keyed.join(chosen, keyed.row_key == chosen.kept, "left_semi") \
+            .dropDuplicates(["doc_id", "text"])
+    return _beside(docs, "row_key", keep_one)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that hold next to nothing of the benchmark."""
-    marked = mark_contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    return marked.filter(~is_contaminated()).select(docs.columns)
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    return _beside(docs, "n_words n_hit hit_mask hit_items",
+                   lambda d: mark_contamination(d, benchmark).filter(~is_contaminated()))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data in every text by its kind."""
-    found = add_spans(docs, fit_span_model(docs))
-    masked = found.withColumn("text", mask_spans(F.col("text"), F.col("spans")))
-    return masked.withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
+    model = fit_span_model(docs)
+
+    def mask(docs: DataFrame) -> DataFrame:
+        masked = add_spans(docs, model).withColumn("text", mask_spans(F.col("text"), F.col("spans")))
+        return masked.withColumn("n_chars", F.length("text").cast("bigint"))
+    return _beside(docs, "strict spans", mask)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
