@@ -8,7 +8,6 @@ import os
 
 import duckdb
 import pytest
-from pyspark.sql import functions as F
 
 from precinct.operators import proximity, reports as rep
 from precinct.plans import reports
