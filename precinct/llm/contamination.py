@@ -4,7 +4,8 @@ Every 7-word gram is hashed, and from each 7 consecutive grams the smallest
 hash is kept.  Two texts that share 13 consecutive words share one such set of
 grams and so keep the same hash from it: looking the kept hashes of a document
 up among those of the benchmark misses no shared span of 13 words.  Each hit is
-then extended over the whole item and only runs of 13 equal words count.
+then extended to the windows of 13 words around it, and those count whose words
+all equal a window of the benchmark.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from precinct.llm.words import ALNUM, Words, add_columns, ngram_hashes, split_words
+from precinct.llm.words import ALNUM, Words, add_columns, combine, ngram_hashes, split_words
 from precinct.session import discard, materialize
 
 WINDOW_WORDS = 13
@@ -48,71 +49,92 @@ def _inside(first: np.ndarray, at: np.ndarray, n: int) -> np.ndarray:
     """Whether the ``n`` words from each position lie in one text."""
     return at + n <= first[np.searchsorted(first, at, "right")]
 
+
 #: Columns for what earlier blocks of the benchmark hit.
 MASK_BEFORE, ITEMS_BEFORE = "hit_mask of earlier blocks", "hit_items of earlier blocks"
 
 
+class Windows:
+    """The distinct windows of ``n`` words among the items: a place where each
+    stands, and the items that have it (``owner[first[i]:first[i + 1]]``)."""
+
+    def __init__(self, words: np.ndarray, at: np.ndarray, owner: np.ndarray, n: int):
+        self.words, self.n = words, n
+        keys = self._keys(words, at)
+        order = np.lexsort((owner, keys))
+        keys, owner, at = keys[order], owner[order], at[order]
+        new = np.append(True, keys[1:] != keys[:-1])[:len(keys)]
+        other = new | np.append(True, owner[1:] != owner[:-1])[:len(keys)]
+        self.key, self.at, self.owner = keys[new], at[new], owner[other]
+        self.first = np.append(np.flatnonzero(new[other]), len(self.owner))
+
+    def _keys(self, words: np.ndarray, at: np.ndarray) -> np.ndarray:
+        return combine((words[at + k] for k in range(self.n)), len(at))
+
+    def find(self, words: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Those positions of ``at`` where one of the windows begins, and which."""
+        keys = self._keys(words, at)
+        window = np.minimum(np.searchsorted(self.key, keys), len(self.key) - 1)
+        same = self.key[window] == keys
+        at, window = at[same], window[same]
+        same = np.ones(len(at), bool)
+        for k in range(self.n):
+            same &= words[at + k] == self.words[self.at[window] + k]
+        return at[same], window[same]
+
+
 class BenchmarkIndex:
-    """Kept hashes of long items, and whole-item hashes of items that are
-    shorter than a window."""
+    """Kept hashes of the items, and their windows by length: 13 words, or all
+    words of a shorter item."""
 
     def __init__(self, ids: list, texts: list):
         words = split_words(pa.array(texts, pa.string()), ALNUM)
         self.ids = np.array(["" if x is None else str(x) for x in ids], object)
-        self.hash, self.first = words.hash, words.first
-        grams = ngram_hashes(self.hash, GRAM_WORDS)
+        grams = ngram_hashes(words.hash, GRAM_WORDS)
         at = winnow(grams)
-        at = at[_inside(self.first, at, GRAM_WORDS)]
-        order = np.argsort(grams[at], kind="stable")
-        self.position, self.key = at[order], grams[at][order]
+        self.key = np.unique(grams[at[_inside(words.first, at, GRAM_WORDS)]])
         self.seen = np.zeros(1 << 16, bool)
         self.seen[self.key >> np.uint64(48)] = True
-        sizes = np.diff(self.first)
-        self.short: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-        for n in np.unique(sizes[(sizes > 0) & (sizes < WINDOW_WORDS)]):
-            items = np.flatnonzero(sizes == n)
-            keys = ngram_hashes(self.hash, int(n))[self.first[items]]
-            order = np.argsort(keys, kind="stable")
-            self.short[int(n)] = keys[order], items[order]
-
-    def _matches(self, keys: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Indices into ``found`` and into the sorted ``keys`` of equal hashes."""
-        low, high = np.searchsorted(keys, found), np.searchsorted(keys, found, "right")
-        count = high - low
-        left = np.repeat(np.arange(len(found)), count)
-        return left, np.arange(len(left)) - np.repeat(np.cumsum(count) - count - low, count)
+        sizes = np.diff(words.first)
+        self.windows = []
+        for n in np.unique(np.minimum(sizes[sizes > 0], WINDOW_WORDS)):
+            items = np.flatnonzero(sizes == n if n < WINDOW_WORDS else sizes >= n)
+            count = sizes[items] - n + 1
+            at = np.arange(count.sum()) + np.repeat(words.first[items] - np.cumsum(count) + count,
+                                                    count)
+            self.windows.append(Windows(words.hash, at, np.repeat(items, count), int(n)))
+
+    def _near_kept(self, h: np.ndarray) -> np.ndarray:
+        """Where a window begins that holds a kept hash of the benchmark."""
+        grams = ngram_hashes(h, GRAM_WORDS)
+        at = winnow(grams)
+        at = at[self.seen[grams[at] >> np.uint64(48)]]
+        at = at[np.isin(grams[at], self.key)]
+        begins = np.zeros(len(h), bool)
+        for k in range(GRAMS_PER_WINDOW):
+            begins[at[at >= k] - k] = True
+        return np.flatnonzero(begins)
 
     def mark(self, words: Words) -> tuple[np.ndarray, dict[int, set]]:
-        """Which words lie in a shared window, and the items found per text."""
+        """Which words lie in a shared window, and the items found per text.
+
+        A kept hash is extended to all windows around it.  Each is looked up
+        once, however often it stands in the benchmark, so that the time grows
+        with the length of the text also where one passage repeats.
+        """
         h, first = words.hash, words.first
         hit, items = np.zeros(len(h), bool), {}
-        if not len(h) or not len(self.hash):
-            return hit, items
-        grams = ngram_hashes(h, GRAM_WORDS)
-        at = winnow(grams)
-        at = at[self.seen[grams[at] >> np.uint64(48)]]
-        at = at[_inside(first, at, GRAM_WORDS)]
-        left, right = self._matches(self.key, grams[at])
-        at, theirs = at[left], self.position[right]
-        text = np.searchsorted(first, at, "right") - 1
-        item = np.searchsorted(self.first, theirs, "right") - 1
-        for d, i, shift in np.unique(np.stack([text, item, at - theirs]), axis=1).T:
-            a = max(self.first[i], first[d] - shift)
-            b = min(self.first[i + 1], first[d + 1] - shift)
-            same = np.concatenate([[False], self.hash[a:b] == h[a + shift:b + shift], [False]])
-            ends = np.flatnonzero(same[1:] != same[:-1]).reshape(-1, 2)
-            for s, e in ends[ends[:, 1] - ends[:, 0] >= WINDOW_WORDS]:
-                hit[a + shift + s:a + shift + e] = True
-                items.setdefault(int(d), set()).add(self.ids[i])
-        for n, (keys, owners) in self.short.items():
-            grams = ngram_hashes(h, n)
-            at = np.flatnonzero(np.isin(grams, keys))
-            at = at[_inside(first, at, n)]
-            left, right = self._matches(keys, grams[at])
-            for p, i in zip(at[left], owners[right]):
-                hit[p:p + n] = True
-                items.setdefault(int(np.searchsorted(first, p, "right") - 1),
-                                 set()).add(self.ids[i])
+        for windows in self.windows:
+            at = (self._near_kept(h) if windows.n == WINDOW_WORDS
+                  else np.arange(max(0, len(h) - windows.n + 1)))
+            at, window = windows.find(h, at[_inside(first, at, windows.n)])
+            for k in range(windows.n):
+                hit[at + k] = True
+            text = np.searchsorted(first, at, "right") - 1
+            for pair in np.unique(text * len(windows.key) + window):
+                d, i = divmod(int(pair), len(windows.key))
+                owners = windows.owner[windows.first[i]:windows.first[i + 1]]
+                items.setdefault(d, set()).update(self.ids[owners])
         return hit, items
 
 

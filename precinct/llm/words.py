@@ -8,7 +8,7 @@ ASCII part is a character class.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -129,16 +129,21 @@ def split_words(texts: pa.Array, pattern: Pattern, heads: tuple[int, ...] = ())
     return Words(data, start, end, mix(hashes), np.searchsorted(start, bounds), begun)
 
 
-def ngram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
-    """A hash of each ``n`` consecutive entries; texts' borders are not looked at."""
-    size = max(0, len(hashes) - n + 1)
+def combine(parts: Iterable[np.ndarray], size: int) -> np.ndarray:
+    """A hash of the entries that stand at the same place in each of ``parts``."""
     out = np.zeros(size, np.uint64)
-    for k in range(n):
+    for part in parts:
         out *= np.uint64(_BASE)
-        out += hashes[k:k + size]
+        out += part
     return mix(out)
 
 
+def ngram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
+    """A hash of each ``n`` consecutive entries; texts' borders are not looked at."""
+    size = max(0, len(hashes) - n + 1)
+    return combine((hashes[k:k + size] for k in range(n)), size)
+
+
 def slices(batch: pa.RecordBatch, ends: np.ndarray, limit: int) -> Iterator[pa.RecordBatch]:
     """Slices of a batch in which a column, row i of which takes the range
     ``ends[i]:ends[i + 1]``, has about ``limit`` units; a longer row is a slice
