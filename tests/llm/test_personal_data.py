@@ -8,7 +8,7 @@ import re
 from pyspark.sql import functions as F
 
 from precinct.llm.personal_data import (SpanModel, add_spans, fit_span_model, lowest_rating,
-                                        mask_spans)
+                                        mask_spans, span_examples)
 
 RULES = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -66,10 +66,18 @@ def test_fitted_model_keeps_strict_spans_and_leaves_prose_alone(spark, docs_of):
     assert fit_span_model(docs.limit(0)).trees == ()
 
 
+def test_every_proposal_is_an_example(spark):
+    # Made-up addresses, one in three of them not a valid one.
+    docs = spark.range(30_000).selectExpr("if(id % 3 = 0, 'to x@y', concat('to a', id, '@b.example')) as text")
+    found = {r.label: r.n for r in span_examples(docs).groupBy("label").agg(F.sum("n").alias("n")).collect()}
+    assert found == {0.0: 10_000, 1.0: 20_000}
+
+
 def test_threshold_needs_confirmed_spans():
     assert lowest_rating([]) == lowest_rating([(3.0, 0.0), (2.0, 1.0)]) == float("inf")
     assert lowest_rating([(1.0, 0.0), (2.0, 1.0), (3.0, 1.0)]) == 2.0
     assert lowest_rating([(2.0, 1.0), (2.0, 0.0), (3.0, 1.0)]) == 3.0       # equal ratings go together
+    assert lowest_rating([(1.0, 90.0, 100), (2.0, 99.0, 100), (3.0, 5.0, 5)]) == 2.0
 
 
 def test_overlapping_spans_are_masked_once(spark):
