@@ -36,6 +36,19 @@ def test_near_pairs_equal_all_pairs(spark, monkeypatch, metres, crowded):
     assert {(r.id_a, r.id_b): r.distance_m for r in found} == pytest.approx(expected, abs=1e-6)
 
 
+def test_only_the_pairs_themselves_need_a_large_join(spark):
+    points = spark.range(20_000).selectExpr("id", "cast(id % 3 as string) as region", "id % 50 as day",
+                                            "43 + id / 1e5 as lat", "-79 - id / 1e5 as lon")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "50k")
+    try:
+        pairs = near_pairs.pairs_within(points, 250.0, ["day"], "region", ["id"])
+        plan = pairs._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("SortMergeJoin") == 1 and plan.count("BroadcastHashJoin") == 2
+
+
 def square(x, y, size=1.0):
     return [[{"x": x + a * size, "y": y + b * size} for a, b in ((0, 0), (0, 1), (1, 1), (1, 0), (0, 0))]]
 
