@@ -36,13 +36,13 @@ def multi_offence_labels(df: DataFrame, keys=("source_identifier",),
 
 
 def deduplicate_incidents(df: DataFrame, keys=("source_identifier",),
-                          order: str = ORDER_COLUMN) -> DataFrame:
+                          order: str = ORDER_COLUMN, columns=UNIFIED_COLUMNS) -> DataFrame:
     """One row per key: the first row, relabelled ``MULTIPLE`` with the joined
     label when the key carries several distinct offences.
 
-    A single shuffle: both aggregates share one ``groupBy``.
+    A single shuffle: both aggregates share one ``groupBy``.  It carries only the
+    ``columns`` that are asked for.
     """
-    columns = [c for c in UNIFIED_COLUMNS]
     first = F.min_by(F.struct(*columns), F.col(order)).alias("_first")
     labels = F.array_sort(F.collect_set("original_crime_type")).alias("_labels")
     grouped = df.groupBy(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]).agg(first, labels)

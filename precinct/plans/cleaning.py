@@ -153,20 +153,22 @@ def multi_offence_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup.multi_offence_labels(valid)
 
 
-def deduplicate_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+def deduplicate_incidents(spark: SparkSession, data_dir: str,
+                          columns=UNIFIED_COLUMNS) -> DataFrame:
     """One row per identifier, MULTIPLE where several offences share it."""
     valid = quality.filter_valid(unified(spark, data_dir))
-    return dedup.deduplicate_incidents(valid)
+    return dedup.deduplicate_incidents(valid, columns=columns)
 
 
-def clean_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole cleaning job's rows: union, validate, deduplicate.
+def clean_incidents(spark: SparkSession, data_dir: str, columns=UNIFIED_COLUMNS) -> DataFrame:
+    """The whole cleaning job's rows: union, validate, deduplicate.  Jobs that read
+    few of the ``columns`` name them, so that no others are shuffled.
 
     The failing checks (raw gate, unmapped labels) are reported by
     :func:`precinct.plans.pipelines.run_cleaning`; this view lets the run go
     on, with bad cells read as null.
     """
-    return deduplicate_incidents(spark, data_dir)
+    return deduplicate_incidents(spark, data_dir, columns)
 
 
 def dedup_summary(spark: SparkSession, data_dir: str) -> DataFrame:

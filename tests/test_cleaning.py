@@ -169,3 +169,12 @@ def test_halton_uses_latitude_columns(spark):
     assert union_feeds([normalize(spark.createDataFrame(rows, schema), HALTON, _tax(spark))]).count() == 1
     assert with_load_rank(normalize(spark.createDataFrame(rows, schema), HALTON, _tax(spark))) \
         .first().load_rank == 1
+
+
+def test_clean_incidents_shuffle_only_wanted_columns(spark, tiny_dir):
+    from precinct.plans import cleaning
+    places = cleaning.clean_incidents(spark, tiny_dir, ["lat", "lon"])
+    whole = cleaning.clean_incidents(spark, tiny_dir).select("lat", "lon")
+    assert sorted(places.collect()) == sorted(whole.collect())
+    grouped = places._jdf.queryExecution().optimizedPlan().toString().split("Union")[0]
+    assert "lat" in grouped and "municipality" not in grouped
