@@ -152,3 +152,20 @@ def test_point_in_polygon_edges_and_holes(spark):
     got = [r[0] for r in df.select(geo.geometry_contains(F.col("g"), F.col("px"), F.col("py")))
            .collect()]
     assert got == [c[2] for c in cases]
+
+
+def _plan(spark, expr):
+    df = spark.createDataFrame([("x",)], "s string").select(expr)
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_null_tokens_are_looked_up_in_a_set(spark):
+    plan = _plan(spark, text.nullify("s"))
+    assert "INSET" in plan and "array_contains" not in plan
+
+
+def test_text_dates_are_parsed_once(spark):
+    assert _plan(spark, dates.date_from_text("s")).count("regexp_replace") == 1
+    rows = [("0000-01-02",), ("1/2/0000",), ("2020-2-30",), ("2020/2/3 4:05",), ("a\n2020-02-03",), ("",)]
+    assert _one(spark, dates.date_from_text("s"), rows, "s string") == [
+        None, None, None, dt.date(2020, 2, 3), None, None]
