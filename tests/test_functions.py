@@ -155,7 +155,7 @@ def test_point_in_polygon_edges_and_holes(spark):
 
 
 def _plan(spark, expr):
-    df = spark.createDataFrame([("x",)], "s string").select(expr)
+    df = spark.createDataFrame([("x",)], "s string").select(expr.alias("v"))
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
