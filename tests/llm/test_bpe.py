@@ -31,6 +31,13 @@ def test_tokens_and_text_equal_library(spark, docs_of, path, monkeypatch):
     assert bpe.encode_tokens(docs.limit(0), path).count() == 0
 
 
+def test_one_python_step_encodes_and_decodes(docs_of, path):
+    tokens = bpe.decode_tokens(bpe.encode_tokens(docs_of(ODD), path), path)
+    plan = tokens._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1
+    assert "from_json" not in plan      # the vocabulary is read once, not for each text
+
+
 @settings(max_examples=25, deadline=None)
 @given(texts=st.lists(st.text(alphabet=st.characters(max_codepoint=0x2FF), max_size=40),
                       min_size=1, max_size=5))
