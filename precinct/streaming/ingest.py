@@ -98,14 +98,16 @@ def read_daily_counts(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def first_seen_pairs(spark: SparkSession, landing_dir: str, schema: StructType, output_dir: str,
-                     checkpoint: str, file_col: str = "snapshot_file") -> None:
+                     checkpoint: str, file_col: str = "snapshot_file",
+                     max_files_per_trigger: int = 1) -> None:
     """Each (event, offence) pair once, with the snapshot that first carried it.
 
     One landed snapshot file per micro-batch, in arrival order, and the seen
     pairs are kept in checkpointed deduplication state, so a restart emits
-    no pair twice.
+    no pair twice.  A snapshot that landed as many files can be one batch with a
+    higher ``max_files_per_trigger``, if no other snapshot waits beside it.
     """
-    pairs = (_stream(spark, landing_dir, schema, 1)
+    pairs = (_stream(spark, landing_dir, schema, max_files_per_trigger)
              .select(nullify("EVENT_UNIQUE_ID").alias("event_unique_id"),
                      F.col("CRIME_TYPE").alias("crime_type"),
                      F.col(file_col).alias("first_snapshot"))
