@@ -57,3 +57,25 @@ def test_repeated_and_missing_ids(spark, docs_of):
     rows = [(r.doc_id, r.n_removed) for r in remove_shared_bytes(docs).collect()]
     assert sorted(rows, key=str) == [(1, 0), (1, 0), (2, len(text)), (None, len(text))]
     assert remove_shared_bytes(docs_of([])).count() == 0
+
+
+def test_rows_that_come_twice_lose_the_same_bytes(docs_of):
+    texts = texts_with_copies(random.Random(7))
+    docs = docs_of(texts)
+    found = sorted((r.doc_id, r.n_removed, r.n_spans, bytes(r.kept))
+                   for r in remove_shared_bytes(docs.unionByName(docs)).collect())
+    expected = [(i, *row[1:]) for i, row in enumerate(directly(texts))]
+    assert found == sorted(expected * 2)
+
+
+def test_phrases_are_shuffled_once_and_only_edges_are_compared(spark):
+    phrases = spark.createDataFrame(
+        [(1, 0, 9, 1, 10), (2, 5, 9, 1, 10),                        # one phrase in two documents
+         (1, 9, 9, 2, 20), (3, 7, 8, 2, 21), (4, 7, 8, 2, 21),      # two phrases in several
+         (1, 18, 9, 3, 30), (1, 50, 9, 3, 31)],                     # one document alone
+        "id bigint, start bigint, count bigint, context bigint, name bigint")
+    known = shared_bytes._repeats_and_edges(phrases)
+    plan = known._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == plan.count("Sort [") == 1
+    assert sorted(map(tuple, known.collect()), key=str) == [
+        (1, 9, 9, 2), (2, 5, 9, None), (3, 7, 8, 2), (4, 7, 8, None)]
