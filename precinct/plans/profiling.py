category_rollup: deduplicate only the columns that are counted

Symptom: on 0.10 GB of feed tables the query wrote and read 204 MB of shuffle data, twice its input.
Evidence: nearly all of it was the deduplication of incidents, which carried all nine columns of each row, though the counts use region, category and date.
Fix: the query names these three columns when it asks for clean incidents, so the others are dropped before the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 998 -> 770 s, shuffle 2.14 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 30 -> 22 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4242 -> 3151 s, shuffle 12.86 -> 6.99 GB, spill 0.00 -> 0.00 GB, read 2.82 -> 2.82 GB, longest task 107 -> 78 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1005 -> 885 s, shuffle 2.13 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 30 -> 23 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -104,7 +104,8 @@ def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean incident counts at four roll-up levels."""
-    return profile.category_rollup(clean_incidents(spark, data_dir))
+    columns = ["region", "mapped_crime_category", "occurrence_date"]
+    return profile.category_rollup(clean_incidents(spark, data_dir, columns))
 
 
 def monthly_category_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import contextlib
 import io
 
 from precinct.operators.reports import variant_counts
-from precinct.plans import cleaning, reports
+from precinct.plans import cleaning, profiling, reports
 from precinct.sources.tables import read_table
 
 
@@ -43,3 +43,10 @@ def test_reports_scan_the_occurrences_once(spark, tiny_dir):
     plan = plan_of(variant_counts(prepared, ["municipality", "year"]))
     scans = [line for line in plan.splitlines() if "FileScan" in line and "york_occurrences" in line]
     assert len(scans) == 1
+
+
+def test_rollup_deduplicates_only_the_columns_that_it_counts(spark, tiny_dir):
+    rollup = profiling.category_rollup(spark, tiny_dir)
+    grouped = rollup._jdf.queryExecution().optimizedPlan().toString().split("Union")[0]
+    assert "mapped_crime_category" in grouped
+    assert "municipality" not in grouped and "source_file_name" not in grouped
