@@ -215,6 +215,22 @@ def test_rollup_levels_and_rolling_sum(spark):
     assert len([k for k in rolling if k[0] == "Peel"]) == 3
 
 
+def test_rolling_sum_over_long_gaps_and_missing_values(spark):
+    rows = [("Peel", dt.date(2022, 11, 30)), ("Peel", dt.date(2022, 11, 30)), ("Peel", None),
+            ("Peel", dt.date(2024, 1, 1)), (None, dt.date(2024, 1, 5)), (None, dt.date(2024, 3, 5)),
+            ("York", None)]
+    counts = profile.rolling_twelve_month_counts(
+        spark.createDataFrame(rows, "region string, occurrence_date date"))
+    assert dict(counts.dtypes) == {"region": "string", "month": "date", "incidents": "bigint",
+                                   "rolling_12": "bigint"}
+    found = sorted(map(tuple, counts.collect()), key=str)
+    months = [dt.date(2022 + m // 12, m % 12 + 1, 1) for m in range(10, 25)]
+    expected = [("Peel", m, {0: 2, 14: 1}.get(i, 0), 2 if i < 12 else int(i == 14))
+                for i, m in enumerate(months)]
+    expected += [(None, dt.date(2024, m, 1), 0, 0) for m in (1, 2, 3)]
+    assert found == sorted(expected, key=str)
+
+
 def test_approximate_aggregates_within_bounds(spark, tiny_dir):
     from precinct.plans import cleaning, profiling
     approx = {(r.region, r.year): r.approx_identifiers

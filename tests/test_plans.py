@@ -50,3 +50,9 @@ def test_rollup_deduplicates_only_the_columns_that_it_counts(spark, tiny_dir):
     grouped = rollup._jdf.queryExecution().optimizedPlan().toString().split("Union")[0]
     assert "mapped_crime_category" in grouped
     assert "municipality" not in grouped and "source_file_name" not in grouped
+
+
+def test_rolling_counts_read_the_incidents_once(spark, tiny_dir):
+    rolling = profiling.rolling_twelve_month_counts(spark, tiny_dir)
+    plan = rolling._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Union") == 1
