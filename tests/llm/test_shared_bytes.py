@@ -1,6 +1,7 @@
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
 from precinct.llm import shared_bytes
@@ -68,14 +69,8 @@ def test_rows_that_come_twice_lose_the_same_bytes(docs_of):
     assert found == sorted(expected * 2)
 
 
-def test_phrases_are_shuffled_once_and_only_edges_are_compared(spark):
-    phrases = spark.createDataFrame(
-        [(1, 0, 9, 1, 10), (2, 5, 9, 1, 10),                        # one phrase in two documents
-         (1, 9, 9, 2, 20), (3, 7, 8, 2, 21), (4, 7, 8, 2, 21),      # two phrases in several
-         (1, 18, 9, 3, 30), (1, 50, 9, 3, 31)],                     # one document alone
-        "id bigint, start bigint, count bigint, context bigint, name bigint")
-    known = shared_bytes._repeats_and_edges(phrases)
-    plan = known._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange hashpartitioning") == plan.count("Sort [") == 1
-    assert sorted(map(tuple, known.collect()), key=str) == [
-        (1, 9, 9, 2), (2, 5, 9, None), (3, 7, 8, 2), (4, 7, 8, None)]
+def test_neighbouring_repeated_strings_are_one_row():
+    passage = bytes(range(60))
+    phrases = pa.table({"id": [1, 2], "start": [0, 7], "context": [5, 5],
+                        "phrase": pa.array([passage + b"x", b"y" + passage], pa.binary())})
+    assert shared_bytes._later_strings(phrases).to_pylist() == [{"id": 2, "start": 8, "count": 11}]
